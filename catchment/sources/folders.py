@@ -1,0 +1,129 @@
+"""Folders on any file system that Spark can reach.
+
+The library deletes nothing but an :class:`OwnedFolder`, which it named and made itself in the same run.
+Whatever else stands in the way is renamed and kept, for its owner to dispose of.
+"""
+
+import logging
+import time
+from collections.abc import Iterator
+from contextlib import contextmanager
+from uuid import uuid4
+
+from pyspark.sql import SparkSession
+
+_log = logging.getLogger(__name__)
+
+
+def _locate(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    system, location = _locate(spark, path)
+    return system.exists(location)
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` as an absolute address that names its file system."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """The names directly inside a folder; none if the folder is missing."""
+    system, location = _locate(spark, path)
+    if not system.exists(location):
+        return []
+    return [status.getPath().getName() for status in system.listStatus(location)]
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Move ``source`` to ``target``, which must not exist."""
+    system, destination = _locate(spark, target)
+    if system.exists(destination):
+        raise FileExistsError(f"{target} already exists")
+    if not system.rename(_locate(spark, source)[1], destination):
+        raise OSError(f"could not rename {source} to {target}")
+
+
+def read_note(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
+    system, location = _locate(spark, path)
+    stream = system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small text file that readers see either whole or not at all."""
+    draft = f"{path}.{uuid4().hex}"
+    system, location = _locate(spark, draft)
+    stream = system.create(location, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    rename(spark, draft, path)
+
+
+def refuse_existing(spark: SparkSession, path: str) -> None:
+    """Raise :class:`FileExistsError` if something is at ``path``."""
+    if exists(spark, path):
+        raise FileExistsError(f"{path} already exists; choose another folder or ask to replace it")
+
+
+def set_aside(spark: SparkSession, path: str) -> None:
+    """Free ``path`` by renaming what is there, if anything, to ``<path>.replaced-<time>``."""
+    if exists(spark, path):
+        stamp = time.strftime("%Y%m%dT%H%M%SZ", time.gmtime())
+        kept = f"{qualified(spark, path)}.replaced-{stamp}-{uuid4().hex[:8]}"
+        rename(spark, path, kept)
+        _log.warning("The earlier content of %s is kept in %s", path, kept)
+
+
+class OwnedFolder:
+    """A new folder whose name is ``prefix`` plus a random part, so nobody else's data can be in it."""
+
+    def __init__(self, spark: SparkSession, prefix: str):
+        self._spark = spark
+        self.path = f"{prefix}-{uuid4().hex}"
+
+    def create(self) -> None:
+        """Make the folder, empty. Writing to :attr:`path` makes it too."""
+        system, location = _locate(self._spark, self.path)
+        system.mkdirs(location)
+
+    def remove(self) -> None:
+        """Delete the folder now."""
+        system, location = _locate(self._spark, self.path)
+        system.delete(location, True)
+
+    def remove_at_exit(self) -> None:
+        """Delete the folder, which must exist by now, when the application ends."""
+        system, location = _locate(self._spark, self.path)
+        system.deleteOnExit(location)
+
+
+@contextmanager
+def publishing(spark: SparkSession, path: str, *, replace: bool = False) -> Iterator[str]:
+    """Yield a draft folder to write to, which becomes ``path`` if the block succeeds.
+
+    An existing ``path`` is refused before the block starts, unless ``replace`` is set. A block that fails
+    leaves no output, and leaves an earlier output as it was.
+    """
+    if not replace:
+        refuse_existing(spark, path)
+    draft = OwnedFolder(spark, f"{qualified(spark, path)}.draft")
+    try:
+        yield draft.path
+    except BaseException:
+        draft.remove()
+        raise
+    if replace:
+        set_aside(spark, path)
+    rename(spark, draft.path, path)
