@@ -28,9 +28,9 @@ def validate_lines(datasets: Mapping[str, DataFrame], quarantine: str, *, replac
     ``dataset``, ``file_id``, ``verdict``, the number ``n`` of such lines and their ``first_line_no``.
     """
     is_faulty = F.col("verdict") != layouts.OK
-    located = ["file_id", "line_no", "verdict", F.when(is_faulty, F.col("line")).alias("line")]
-    each = (LAYOUTS[name].check(lines).select(F.lit(name).alias("dataset"), *located) for name, lines in datasets.items())
-    verdicts = reduce(DataFrame.union, each)
+    located = ["dataset", "file_id", "line_no", "verdict", F.when(is_faulty, F.col("line")).alias("line")]
+    checked = (LAYOUTS[name].check(lines).withColumn("dataset", F.lit(name)) for name, lines in datasets.items())
+    verdicts = reduce(DataFrame.union, (lines.select(*located) for lines in checked))
     with publishing(verdicts.sparkSession, quarantine, replace=replace) as draft, cached(verdicts):
         verdicts.where(is_faulty).write.parquet(draft)
         report = verdicts.groupBy("dataset", "file_id", "verdict").agg(
@@ -39,7 +39,9 @@ def validate_lines(datasets: Mapping[str, DataFrame], quarantine: str, *, replac
         return materialize(report).rows
 
 
-def validate_files(spark: SparkSession, dataset: str, path: str, quarantine: str, *, replace: bool = False) -> DataFrame:
+def validate_files(
+    spark: SparkSession, dataset: str, path: str, quarantine: str, *, replace: bool = False
+) -> DataFrame:
     """Check text files against the layout of a dataset, quarantine the faulty lines and count them per file."""
     if dataset not in LAYOUTS:
         raise ValueError(f"unknown dataset {dataset!r}; choose from {', '.join(LAYOUTS)}")

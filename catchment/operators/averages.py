@@ -5,10 +5,13 @@ from pyspark.sql import functions as F
 
 from catchment.functions.numbers import is_finite
 from catchment.operators.joins import lookup_join
-from catchment.plans.lineage import materialize
+from catchment.plans.lineage import Counted, materialize, supersede
 
 # A quantile's rank is off by at most the group's size divided by this.
-QUANTILE_ACCURACY = 2_000
+_QUANTILE_ACCURACY = 2_000
+
+# A mean this many standard deviations from 0 costs a score about four of its sixteen digits.
+_BLURRING_LEVEL = 10_000
 
 
 def usable_readings(readings: DataFrame) -> DataFrame:
@@ -28,7 +31,7 @@ def sums_per_delivery(readings: DataFrame) -> DataFrame:
 
 def quartiles_per_key(readings: DataFrame) -> DataFrame:
     """Each key's exact ``n`` and ``mean``, with quartiles ``p25``, ``p50`` and ``p75`` from a mergeable sketch."""
-    quartiles = F.percentile_approx("val", [0.25, 0.5, 0.75], QUANTILE_ACCURACY)
+    quartiles = F.percentile_approx("val", [0.25, 0.5, 0.75], _QUANTILE_ACCURACY)
     return (
         readings.groupBy("key_id")
         .agg(F.count("*").alias("n"), F.avg("val").alias("mean"), quartiles.alias("q"))
@@ -39,18 +42,36 @@ def quartiles_per_key(readings: DataFrame) -> DataFrame:
 def far_from_mean(readings: DataFrame, deviations: float = 3.0) -> DataFrame:
     """The readings more than ``deviations`` standard deviations off their key's mean, with ``mean`` and ``score``.
 
-    Only keys whose extremes are that far off are joined back to the readings.
+    Where a key's level dwarfs its spread, rounding blurs the moments, so those keys are measured again about
+    their first mean. Only keys whose extremes are far enough off are joined back to the readings.
     """
-    spread = readings.groupBy("key_id").agg(
-        F.avg("val").alias("mean"),
-        F.stddev_pop("val").alias("deviation"),
-        F.min("val").alias("low"),
-        F.max("val").alias("high"),
-    )
-    spiky = spread.where(f"low < high AND greatest(high - mean, mean - low) > {deviations} * deviation")
-    lookup = materialize(spiky.select("key_id", "mean", "deviation"))
+    blurred = F.expr(f"abs(excess) > {_BLURRING_LEVEL} * deviation")
+    rough = materialize(_moments(readings.withColumn("origin", F.lit(0.0))), blurred=F.count_if(blurred))
+    origins = Counted(rough.rows.where(blurred).selectExpr("key_id", "excess AS origin"), rough.metrics["blurred"])
+    sharp = _moments(lookup_join(readings.select("key_id", "val"), origins, "key_id"))
+    spiky = rough.rows.where(~blurred).union(sharp).where(F.col("reach") > F.col("deviation") * deviations)
     return (
-        lookup_join(readings, lookup, "key_id")
-        .select(*readings.columns, "mean", F.expr("try_divide(val - mean, deviation) AS score"))
+        lookup_join(readings, supersede(rough, spiky.drop("reach")), "key_id")
+        .select(
+            *readings.columns,
+            F.expr("origin + excess AS mean"),
+            F.expr("try_divide(val - origin - excess, deviation) AS score"),
+        )
         .where(F.abs("score") > deviations)
     )
+
+
+def _moments(readings: DataFrame) -> DataFrame:
+    """For each key with unequal values: its mean's ``excess`` over ``origin``, ``deviation`` and widest ``reach``."""
+    shifted = F.col("val") - F.col("origin")
+    return (
+        readings.groupBy("key_id", "origin")
+        .agg(
+            F.avg(shifted).alias("excess"),
+            F.stddev_pop(shifted).alias("deviation"),
+            F.min(shifted).alias("low"),
+            F.max(shifted).alias("high"),
+        )
+        .where("low < high")
+        .selectExpr("key_id", "origin", "excess", "deviation", "greatest(high - excess, excess - low) AS reach")
+    )

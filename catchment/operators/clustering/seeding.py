@@ -111,7 +111,8 @@ def density_peaks(points: DataFrame, k: int = 100, cell_size: float = 2.0) -> Da
 
     # The first peaks usually lie among the densest cells. Only if those hold too few are all cells examined.
     shortlist = _CELLS_PER_PEAK * k
-    peaks = materialize(first_n(_peaks_among(cells.rows.orderBy(*order).limit(shortlist), shortlist, cells.rows), order, k))
+    densest = cells.rows.orderBy(*order).limit(shortlist)
+    peaks = materialize(first_n(_peaks_among(densest, shortlist, cells.rows), order, k))
     if peaks.count < k and cells.count > shortlist:
         peaks = materialize(first_n(_peaks_among(cells.rows, cells.count, cells.rows), order, k))
     cells.discard()

@@ -128,5 +128,7 @@ def fit_on_sample(
             return np.column_stack([1 / chances[drawn], block[drawn]])
 
         sample = blocks.transform(draw).take(2 * per_cluster * len(start))
-        fitted = lloyd.fit_summary(sample[:, 1:], sample[:, 0], first.moved(), steps - 1) if len(sample) else first.moved()
+        fitted = first.moved()
+        if len(sample):
+            fitted = lloyd.fit_summary(sample[:, 1:], sample[:, 0], fitted, steps - 1)
         return lloyd.step(blocks, fitted).occupied()

@@ -81,7 +81,8 @@ def _quotas(wanted: np.ndarray, smallest: int, largest: int) -> np.ndarray:
     # A move can make room for another, so the routes are visited several times.
     for _ in range(len(sizes)):
         for source, target in permutations(range(len(sizes)), 2):
-            extra = min(wanted[source, target] - quotas[source, target], sizes[source] - smallest, largest - sizes[target])
+            room = min(sizes[source] - smallest, largest - sizes[target])
+            extra = min(wanted[source, target] - quotas[source, target], room)
             quotas[source, target] += extra
             sizes[source] -= extra
             sizes[target] += extra

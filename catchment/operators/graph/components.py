@@ -23,9 +23,10 @@ def connected_components(listed: DataFrame, edges: DataFrame, seeds: DataFrame)
     """
     levels = _contract(edges)
     others = listed.select("id").union(edges.where("src = dst").select("src"))
-    mentions = others.selectExpr("id", "bigint(NULL) AS name", "0 AS is_seed").union(seeds.selectExpr("id", "NULL", "1"))
+    mentions = others.selectExpr("id", "bigint(NULL) AS name", "0 AS is_seed")
+    mentions = mentions.union(seeds.selectExpr("id", "NULL AS name", "1 AS is_seed"))
     if levels:
-        mentions = mentions.union(_final_names(levels).selectExpr("id", "name", "0"))
+        mentions = mentions.union(_final_names(levels).selectExpr("id", "name", "0 AS is_seed"))
     name = F.coalesce(F.max("name"), _renamed(F.col("id"), range(len(levels))))
     members = supersede(levels, mentions.groupBy("id").agg(name.alias("name"), F.max("is_seed").alias("is_seed"))).rows
 

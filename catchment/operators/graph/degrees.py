@@ -116,18 +116,18 @@ def heavy_destinations(rows: DataFrame, share: float = 0.002) -> DataFrame:
     A frequent-items sketch of fixed size replaces the count per node. An estimate is off by at most a
     quarter of ``share`` times all rows. So every such node is found, and none below half that share.
     """
-    # The sketch's error is below 3.5 / slots, and it has at least as many slots as it tracks items.
-    tracked, reported = math.ceil(3.5 / (share / 4)), math.ceil(2 / share)
-    groups = (
+    # A sketch that lists m items miscounts by less than 3.5/m of its rows, and leaves out none above 1/m more.
+    items = math.ceil(4.5 / (share / 4))
+    sketches = materialize(
         rows.where("dst IS NOT NULL")
         .withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
         .groupBy("merge_group")
-        .agg(F.expr(f"approx_top_k_accumulate(dst, {tracked}) AS sketch"), F.count("*").alias("total"))
+        .agg(F.expr(f"approx_top_k(dst, {items}, {items}) AS frequent"), F.count("*").alias("total")),
+        total=F.expr("coalesce(sum(total), 0)"),
     )
     return (
-        groups.agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.sum("total").alias("total"))
-        .where("total > 0")
-        .selectExpr("total", f"inline(approx_top_k_estimate(sketch, {reported})) AS (node, cnt)")
-        .where(F.col("cnt") >= F.col("total") * (share * 3 / 4))
-        .select("node", "cnt")
+        sketches.rows.selectExpr("inline(frequent) AS (node, cnt)")
+        .groupBy("node")
+        .agg(F.sum("cnt").alias("cnt"))
+        .where(F.col("cnt") >= sketches.metrics["total"] * share * 3 / 4)
     )

@@ -41,7 +41,8 @@ def landmark_distances(edges: DataFrame, landmarks: list[int], max_hops: int = 8
             )
             layers.append(materialize(news.where("arrived != 0")))
     each = F.posexplode(F.lit(landmarks).cast("array<bigint>")).alias("place", "landmark")
-    return concatenate(layers).rows.select("*", each).where("getbit(arrived, place) = 1").select("landmark", "id", "hops")
+    arrivals = concatenate(layers).rows.select("*", each).where("getbit(arrived, place) = 1")
+    return arrivals.select("landmark", "id", "hops")
 
 
 def estimate_reach(listed: DataFrame, edges: DataFrame, hops: int = 3) -> DataFrame:

@@ -91,10 +91,10 @@ def refine(edges: DataFrame, labels: DataFrame, rounds: int = 3) -> DataFrame:
     with EdgeIndex(both_ways(pairs.rows)) as index:
         for _ in range(rounds):
             # A vertex's own label gets half a vote: enough to settle a tie, too little to overturn a majority.
-            votes = index.follow(state.rows.select("id", "centroid"), state.count).selectExpr("id", "centroid", "2 AS votes")
+            heard = index.follow(state.rows.select("id", "centroid"), state.count)
             tallies = (
                 state.rows.withColumn("votes", F.lit(1))
-                .unionByName(votes, allowMissingColumns=True)
+                .unionByName(heard.selectExpr("id", "centroid", "2 AS votes"), allowMissingColumns=True)
                 .groupBy("id", "centroid")
                 .agg(F.expr("sum(votes) AS votes"), F.expr("max(first_centroid) AS first_centroid"))
             )

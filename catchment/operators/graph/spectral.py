@@ -46,14 +46,15 @@ def embed(listed: DataFrame, edges: DataFrame, dimensions: int, rounds: int = 12
     scale = f"sqrt(degree + {_REGULARIZATION * max(2 * pairs.count, 1) / max(state.count, 1)}D)"
 
     positions = state.rows
+    scaled = [f"{axis} / {scale} AS {axis}" for axis in axes]
     sums = [F.expr(f"sum({axis}) AS {axis}") for axis in axes]
     with EdgeIndex(both_ways(pairs.rows)) as index:
         for done in range(1, rounds + 1):
-            sent = positions.selectExpr("id", *(f"{axis} / {scale} AS {axis}" for axis in axes))
+            sent = positions.selectExpr("id", *scaled)
             kept = positions.selectExpr("id", "degree", *(f"{_INERTIA}D * {axis} * {scale}" for axis in axes))
             received = index.follow(sent, state.count * max(1, dimensions // 4)).selectExpr("id", "0L AS degree", *axes)
             totals = received.union(kept).groupBy("id").agg(F.expr("max(degree) AS degree"), *sums)
-            state = supersede(state, totals.selectExpr("id", "degree", *(f"{axis} / {scale} AS {axis}" for axis in axes)))
+            state = supersede(state, totals.selectExpr("id", "degree", *scaled))
             due = done == rounds or done % _ORTHONORMALIZE_EVERY == 0
             positions = _orthonormal(state.rows, axes) if due else state.rows
     pairs.discard()

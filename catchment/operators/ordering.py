@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from catchment.plans.lineage import materialize
-from catchment.plans.skew import HotKeys, find_hot_keys
+from catchment.plans.skew import HotKeys, find_hot_keys, fingerprint
 from catchment.sources.tables import small_table
 
 Keys = Sequence[Column | str]
@@ -18,8 +18,7 @@ _ROW_MASK = (1 << 33) - 1
 
 def sort_evenly(rows: DataFrame, order: Keys) -> DataFrame:
     """Sort globally. Rows that tie may land in neighbouring partitions, so a hot value fills several tasks."""
-    spread = F.xxhash64(*rows.columns, F.spark_partition_id())
-    return rows.withColumn("_spread", spread).orderBy(*order, "_spread").drop("_spread")
+    return rows.withColumn("_spread", fingerprint(rows)).orderBy(*order, "_spread").drop("_spread")
 
 
 def with_position(rows: DataFrame, order: Keys, name: str = "position") -> DataFrame:

@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from catchment.settings import BROADCAST_ROWS
 from catchment.sources.folders import OwnedFolder
 
+_SUCCESS_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 # The scratch root made for each pair of application and shared folder.
 _scratch_roots: dict[tuple[str, str], OwnedFolder] = {}
 
@@ -68,7 +70,7 @@ def write_counted(rows: DataFrame, path: str, **metrics: Column) -> dict[str, An
     """Write Parquet to a new folder, and return the row ``count`` and ``metrics`` from that same pass."""
     observation = Observation()
     measures = [F.expr("count(*) AS count"), *(metric.alias(name) for name, metric in metrics.items())]
-    rows.observe(observation, *measures).write.parquet(path)
+    rows.observe(observation, *measures).write.option(_SUCCESS_MARKER, "false").parquet(path)
     return observation.get
 
 

@@ -11,6 +11,15 @@ from catchment.settings import SHUFFLE_PARTITIONS, SLICE_ROWS
 _SAMPLED_PER_SLICE = 100
 
 
+def fingerprint(rows: DataFrame) -> Column:
+    """A number for spreading rows over tasks, which follows from a row's values and its input partition.
+
+    That separates even a mass of exact copies. Unlike a random number, it comes out the same when a lost
+    task is run again, so no row is lost or doubled.
+    """
+    return F.xxhash64(*rows.columns, F.spark_partition_id())
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """The hot values of the column ``key``. ``table`` gives the ``slices`` of each, or is None if none is hot."""
@@ -30,13 +39,8 @@ class HotKeys:
         return rows.join(F.broadcast(self.table), self._matches(), "anti")
 
     def scatter(self, rows: DataFrame, name: str) -> DataFrame:
-        """Put each row into one slice of its key, numbered in the new column ``name``.
-
-        The slice follows from the row's values and its input partition. That separates even exact copies,
-        and unlike a random number it comes out the same when a lost task is run again.
-        """
-        fingerprint = F.xxhash64(*rows.columns, F.spark_partition_id())
-        return self._with_slices(rows).select(*rows.columns, F.pmod(fingerprint, "_slices").alias(name))
+        """Put each row into one slice of its key, numbered in the new column ``name``."""
+        return self._with_slices(rows).select(*rows.columns, F.pmod(fingerprint(rows), "_slices").alias(name))
 
     def replicate(self, rows: DataFrame, name: str) -> DataFrame:
         """Copy each row into every slice of its key, numbered in the new column ``name``."""

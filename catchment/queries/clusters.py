@@ -1,4 +1,4 @@
-"""Assigning points, and judging clusters.
+"""Assigning points, and assessing clusters.
 
 "Given" centroids are those of the ``centroids`` table, and "fitted" ones what five steps make of them.
 """
@@ -55,7 +55,8 @@ def squared_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every point's ``squared_distance`` from the mean of all points. Their sum is the cost of one cluster."""
     points = Dataset(spark, data_dir).points()
     mean = [F.lit(value).cast("double") for value in points.groupBy().avg(*XY).first()]
-    return points.select("point_id", numbers.squared_distance([F.col(axis) for axis in XY], mean).alias("squared_distance"))
+    squared = numbers.squared_distance([F.col(axis) for axis in XY], mean)
+    return points.select("point_id", squared.alias("squared_distance"))
 
 
 def cluster_mean(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,8 @@ from catchment.sources.layouts import DEPARTMENT, EDGE, EMPLOYEE, POINT, READING
 def validate_input_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdicts on all raw lines, counted per file. The faulty lines are written to a quarantine folder."""
     data = Dataset(spark, data_dir)
-    return validation.validate_lines({name: data.table(name) for name in validation.LAYOUTS}, data.new_folder("quarantine"))
+    tables = {name: data.table(name) for name in validation.LAYOUTS}
+    return validation.validate_lines(tables, data.new_folder("quarantine"))
 
 
 def split_cast(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,7 +23,8 @@ _VECTOR_LENGTH = 64
 
 def _with_stored_line_numbers(data: Dataset, model: DataFrame) -> DataFrame:
     """Replace ``cid``, a line's place in the centroid file, by its ``line_no``, which may have gaps."""
-    places = first_n(data.table("centroid_lines"), ["line_no"], MAX_CENTROIDS).selectExpr("position - 1 AS cid", "line_no")
+    lines = first_n(data.table("centroid_lines"), ["line_no"], MAX_CENTROIDS)
+    places = lines.selectExpr("position - 1 AS cid", "line_no")
     return model.join(F.broadcast(places), "cid").withColumn("cid", F.col("line_no")).drop("line_no")
 
 

@@ -1,4 +1,4 @@
-"""Partitioning a graph around seeds, and judging the partitions.
+"""Partitioning a graph around seeds, and assessing the partitions.
 
 Unless a query says otherwise, the seeds are the first ten listed vertices of each split, and their labels
 spread for eight rounds.
@@ -143,7 +143,7 @@ def partition_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def partition_growth_by_round(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each partition grows round by round, to judge the seeds and the limit on rounds."""
+    """How each partition grows round by round, to assess the seeds and the limit on rounds."""
     return partitions.growth_by_round(_labels(Dataset(spark, data_dir)).rows)
 
 

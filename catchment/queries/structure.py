@@ -12,7 +12,8 @@ from catchment.queries.dataset import Dataset
 
 def project_rename(spark: SparkSession, data_dir: str) -> DataFrame:
     """The edge rows re-keyed by destination: ``node``, ``source`` and ``delivery``."""
-    return Dataset(spark, data_dir).table("graph_edges").selectExpr("dst AS node", "src AS source", "batch_no AS delivery")
+    rows = Dataset(spark, data_dir).table("graph_edges")
+    return rows.selectExpr("dst AS node", "src AS source", "batch_no AS delivery")
 
 
 def explode_adjacency(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,8 @@ Sorted rows stay sorted across the part files, taken in the order of their names
 from pyspark.sql import Column, DataFrame
 
 from catchment.functions.formatting import delimited, key_value
+from catchment.plans.skew import fingerprint
+from catchment.settings import SHUFFLE_PARTITIONS
 from catchment.sources.folders import publishing
 
 
@@ -31,10 +33,12 @@ def write_key_value(
 def write_grouped(rows: DataFrame, path: str, group: str, *, replace: bool = False) -> None:
     """Write Parquet with one ``<group>=<value>`` subfolder per group, so that each can be read alone.
 
-    Rebalancing gathers a small group into one file and splits a large one over many tasks.
+    The rows are cut into ranges of equal size, so a small group gets one file and a large one many tasks.
     """
+    ranges = SHUFFLE_PARTITIONS.of(rows.sparkSession)
+    spread = rows.withColumn("_spread", fingerprint(rows)).repartitionByRange(ranges, group, "_spread")
     with publishing(rows.sparkSession, path, replace=replace) as draft:
-        rows.hint("rebalance", group).write.partitionBy(group).parquet(draft)
+        spread.drop("_spread").write.partitionBy(group).parquet(draft)
 
 
 def restore_files(lines: DataFrame, path: str, *, replace: bool = False) -> None:

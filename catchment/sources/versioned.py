@@ -90,11 +90,11 @@ class UpsertTable(_VersionedTable):
         if len(versions) == 1:
             return self._versions.load(versions[0])
         tagged = (
-            self._versions.load(version).select(*self._keys, F.struct("*").alias("row"), F.lit(version).alias("version"))
+            self._versions.load(version).withColumns({"_row": F.struct("*"), "_version": F.lit(version)})
             for version in versions
         )
-        newest = reduce(DataFrame.union, tagged).groupBy(*self._keys).agg(F.max_by("row", "version").alias("row"))
-        return newest.select("row.*")
+        newest = reduce(DataFrame.union, tagged).groupBy(*self._keys).agg(F.max_by("_row", "_version").alias("_row"))
+        return newest.select("_row.*")
 
     def _overlay(self, base: DataFrame, changes: DataFrame) -> DataFrame:
         return base.join(changes, self._keys, "anti").unionByName(changes).select(*base.columns)

@@ -8,10 +8,12 @@ from catchment.functions.times import utc_day
 from catchment.operators.graph import traversal
 from catchment.operators.graph.edges import whole_edges
 from catchment.operators.ordering import first_n_per_group
-from catchment.plans.lineage import materialize
+from catchment.plans.lineage import cached, is_small, materialize
 from catchment.sources.versioned import AppendTable, UpsertTable
 from catchment.streaming.runner import for_each_batch, for_each_update
 
+_PAIR = ["src", "dst"]
+
 
 class InDegrees:
     """Keeps ``table`` current: each ``node`` with its in-degree ``cnt`` and the ``last_seen_at`` of its edges."""
@@ -56,25 +58,29 @@ class DailyTopNodes:
 
 
 class DistinctEdges:
-    """Appends to ``table`` each ``src``, ``dst`` pair when it first arrives, with its ``first_batch_no``."""
+    """Appends to ``table`` each ``src``, ``dst`` pair when it first arrives, with its ``first_batch_no``.
+
+    The table itself is the memory of what was seen. ``dropDuplicates`` would keep a second copy of it as state,
+    shuffle every copy of a hot pair, and pick an arbitrary ``batch_no`` within a batch.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._folder = folder
         self.table = AppendTable(spark, f"{folder}/table", "src bigint, dst bigint, first_batch_no int")
 
     def start(self, edges: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Start or continue the stream.
-
-        ``dropDuplicates`` would keep an arbitrary ``batch_no`` and shuffle every copy of a hot pair. An aggregate
-        does neither. All rows of a batch see the same ``current_timestamp``, which tells the new pairs.
-        """
-        pairs = (
-            edges.where("src IS NOT NULL AND dst IS NOT NULL")
-            .withColumn("batch_time", F.current_timestamp())
-            .groupBy("src", "dst")
-            .agg(F.min("batch_no").alias("first_batch_no"), F.expr("min(batch_time) = max(batch_time) AS is_new"))
-        )
-        return for_each_update(pairs.where("is_new").drop("is_new"), self._folder, self.table.append, interval)
+        """Start or continue the stream."""
+        return for_each_batch(edges.dropna(subset=_PAIR), self._folder, self._add_unseen, interval)
+
+    def _add_unseen(self, arrived: DataFrame, batch_id: int) -> None:
+        if self.table.has(batch_id):
+            return
+        with cached(arrived.groupBy(*_PAIR).agg(F.min("batch_no").alias("first_batch_no"))) as pairs:
+            seen = self.table.read(batch_id - 1)
+            if is_small(pairs.sparkSession, pairs.count()):
+                # A small batch picks its few known pairs out of the table, which then needs no shuffle.
+                seen = seen.join(F.broadcast(pairs), _PAIR, "semi")
+            self.table.append(pairs.join(seen, _PAIR, "anti"), batch_id)
 
 
 class PartitionLabels:
@@ -95,9 +101,12 @@ class PartitionLabels:
         if self.table.has(batch_id):
             return
         self.edges.append(arrived, batch_id)
-        is_first = batch_id == 0
-        known = materialize(traversal.seed_labels(self._seeds) if is_first else self.table.read(batch_id - 1))
-        changes = traversal.improved_labels(known, self.edges.added(batch_id), self.edges.read(batch_id), self._rounds)
-        self.table.upsert(known.rows.unionByName(changes.rows) if is_first else changes.rows, batch_id)
+        new_edges = self.edges.added(batch_id)
+        if batch_id == 0:
+            self.table.upsert(traversal.spread_labels(new_edges, self._seeds, self._rounds).rows, batch_id)
+            return
+        known = materialize(self.table.read(batch_id - 1))
+        changes = traversal.improved_labels(known, new_edges, self.edges.read(batch_id), self._rounds)
+        self.table.upsert(changes.rows, batch_id)
         known.discard()
         changes.discard()

@@ -25,12 +25,12 @@ class StaffPairs:
         self._records = AppendTable(spark, f"{folder}/records", _RECORDS)
         self.table = AppendTable(spark, f"{folder}/table", "dno bigint, ename string, dname string, address string")
 
-    def start(self, employee_lines: DataFrame, department_lines: DataFrame, interval: str | None = None) -> StreamingQuery:
+    def start(self, employees: DataFrame, departments: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or continue the stream. Both inputs are streams with a ``line`` column."""
         records = union_tagged(
             "dno",
-            employee=EMPLOYEE.accepted(employee_lines.select("line")),
-            department=DEPARTMENT.accepted(department_lines.select("line")),
+            employee=EMPLOYEE.accepted(employees.select("line")),
+            department=DEPARTMENT.accepted(departments.select("line")),
         )
         return for_each_batch(records, self._folder, self._match, interval)
 

@@ -6,8 +6,8 @@ from pathlib import Path
 import pytest
 
 from catchment.session import local_session
-from catchment.settings import BROADCAST_ROWS, SLICE_ROWS
-from tests.support import configured
+from tests.datasets import awkward_tables, write_dataset
+from tests.support import CLUSTER_PLANS, configured
 
 
 @pytest.fixture(scope="session")
@@ -18,21 +18,19 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def test_data() -> Path:
+def data_root() -> Path:
     """The folder that holds the data sets sf0.001, sf0.01 and sf0.1."""
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def awkward_data(spark, tmp_path_factory) -> str:
+    """A data folder of hot keys, nulls, copies, ties and extreme values."""
+    return write_dataset(tmp_path_factory.mktemp("awkward"), awkward_tables())
+
+
 @pytest.fixture
 def cluster_plans(spark):
-    """Make small data take the plans meant for large data: nothing is broadcast, and many keys are hot."""
-    settings = {
-        BROADCAST_ROWS.key: "-1",
-        SLICE_ROWS.key: "20",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.shuffle.partitions": "4",
-        "spark.sql.execution.arrow.maxRecordsPerBatch": "50",
-    }
-    with configured(spark, settings):
+    """Make small data take the plans that are meant for large data."""
+    with configured(spark, CLUSTER_PLANS):
         yield

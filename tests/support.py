@@ -1,15 +1,28 @@
 """Helpers for building inputs and comparing results."""
 
 import math
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import Mock
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from catchment.settings import BROADCAST_ROWS, SLICE_ROWS
+
+# Under these settings nothing counts as small, many keys are hot, and a task sees several blocks of points.
+CLUSTER_PLANS = {
+    BROADCAST_ROWS.key: "-1",
+    SLICE_ROWS.key: "20",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "4",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "50",
+}
+
 
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
@@ -20,13 +33,27 @@ def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
     try:
         yield
     finally:
-        for key, value in before.items():
+        for key, value in reversed(before.items()):
             if value is None:
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
 
 
+def failing_once(function: Callable, after: int = 0, completes: bool = False) -> Mock:
+    """``function``, except that the call that follows ``after`` others stops the program, before or after its work."""
+
+    def call(*args, **kwargs):
+        if stand_in.call_count != after + 1:
+            return function(*args, **kwargs)
+        if completes:
+            function(*args, **kwargs)
+        raise InterruptedError
+
+    stand_in = Mock(side_effect=call)
+    return stand_in
+
+
 def write_text(path: Path, lines: Iterable[str]) -> str:
     """Write a text file, and return its path."""
     path.parent.mkdir(parents=True, exist_ok=True)
@@ -60,11 +87,11 @@ def run_sql(sql: str, data_dir: Path | str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
-def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
+def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Require equal names, types and rows, in any order. Doubles may differ by the order of summation."""
-    assert actual.schema.simpleString() == from_arrow_schema(expected.schema).simpleString()
+    assert from_arrow_schema(actual.schema).simpleString() == from_arrow_schema(expected.schema).simpleString()
     exact_first = sorted(expected.column_names, key=lambda name: pa.types.is_floating(expected[name].type))
-    got, wanted = (sorted(table.select(exact_first).to_pylist(), key=_sort_key) for table in (actual.toArrow(), expected))
+    got, wanted = (sorted(table.select(exact_first).to_pylist(), key=_sort_key) for table in (actual, expected))
     assert len(got) == len(wanted)
     differences = [(one, other) for one, other in zip(got, wanted) if not _is_close(one, other)]
     assert not differences, f"{len(differences)} rows differ, such as {differences[0]}"
