@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from catchment.functions.formatting import delimited
 from catchment.jobs import average, convert, join, kmeans, partition, ranking, validation
 from catchment.session import job_session
+from catchment.sources.sinks import write_delimited
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     "kmeans": kmeans.fit,
@@ -31,6 +32,8 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "validate": validation.validate_files,
 }
 
+_PREVIEW_ROWS = 100
+
 _HELP = {
     "points": "files of x,y lines",
     "centroids": "file of x,y lines with the starting centroids",
@@ -84,19 +87,32 @@ def build_parser() -> argparse.ArgumentParser:
         _, *parameters = inspect.signature(job).parameters.values()
         for parameter in parameters:
             _add_parameter(command, parameter)
+        if all(parameter.name != "output" for parameter in parameters):
+            command.add_argument("--save-to", help=f"folder for all rows, instead of printing {_PREVIEW_ROWS}")
     return parser
 
 
+def _report(result: DataFrame, folder: str | None) -> None:
+    """Write all rows to ``folder``, or without one print the first few. Either way they are tab-separated."""
+    if folder:
+        write_delimited(result, folder, separator="\t")
+        return
+    lines = result.select(delimited(*result.columns, separator="\t")).take(_PREVIEW_ROWS + 1)
+    for (line,) in lines[:_PREVIEW_ROWS]:
+        print(line)
+    if len(lines) > _PREVIEW_ROWS:
+        print(f"These are the first {_PREVIEW_ROWS} rows; use --save-to to get them all.", file=sys.stderr)
+
+
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one job and return the exit status. A job without an output folder prints its rows, tab-separated."""
+    """Run one job and return the exit status."""
     arguments = vars(build_parser().parse_args(argv))
-    name = arguments.pop("job")
+    name, save_to = arguments.pop("job"), arguments.pop("save_to", None)
     try:
         result = JOBS[name](job_session(f"catchment {name}"), **arguments)
+        if "output" not in arguments:
+            _report(result, save_to)
     except (FileExistsError, ValueError, AnalysisException) as error:
         print(f"catchment {name}: {error}", file=sys.stderr)
         return 1
-    if "output" not in arguments:
-        for (line,) in result.select(delimited(*result.columns, separator="\t")).toLocalIterator():
-            print(line)
     return 0

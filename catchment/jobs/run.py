@@ -2,7 +2,6 @@
 
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,13 +18,13 @@ class RejectedLinesError(ValueError):
     """A job in strict mode met a line that it cannot accept."""
 
 
-@dataclass(frozen=True)
 class Run:
     """A job in progress. Get one from :func:`running`."""
 
-    _draft: str
-    _strict: bool
-    _caches: ExitStack
+    def __init__(self, draft: str, strict: bool, caches: ExitStack):
+        self._draft = draft
+        self._strict = strict
+        self._caches = caches
 
     def accept(self, name: str, lines: DataFrame, layout: Layout, *keep: str) -> DataFrame:
         """The typed columns, and the columns ``keep``, of the well-formed ``lines`` of the input ``name``.
@@ -34,7 +33,7 @@ class Run:
         typed form stays cached until the job ends.
         """
         is_rejected = F.col("verdict") != OK
-        fault = F.when(is_rejected, F.to_json(F.struct("file", "verdict", "line"))).alias("_fault")
+        fault = F.when(is_rejected, F.to_json(F.struct("file", *keep, "verdict", "line"))).alias("_fault")
         checked = self._caches.enter_context(cached(layout.check(lines).select(*keep, *layout.columns, fault)))
         faults = checked.select("_fault").dropna()
         if self._strict:

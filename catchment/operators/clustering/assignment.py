@@ -56,11 +56,7 @@ def with_runner_up(points: DataFrame, centroids: Centroids) -> DataFrame:
         places, margins = np.empty((2, len(points)), np.intp), np.empty(len(points))
         for rows in kernels.chunks(points, centres):
             distances = np.sqrt(kernels.squared_distances(points[rows], centres)).clip(max=np.finfo(float).max)
-            each, first = np.arange(len(distances)), distances.argmin(axis=1)
-            best = distances[each, first]
-            distances[each, first] = np.inf
-            second = distances.argmin(axis=1)
-            places[:, rows], margins[rows] = (first, second), distances[each, second] - best
+            places[0, rows], places[1, rows], margins[rows] = kernels.two_least(distances)
         return pa.StructArray.from_arrays([*ids[places], margins], ["cid", "runner_up_cid", "margin"])
 
     both = _vectorized(find, "cid bigint, runner_up_cid bigint, margin double", XY)

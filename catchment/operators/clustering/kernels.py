@@ -54,32 +54,41 @@ def squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return total
 
 
+def two_least(scores: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per row, the columns of the two least scores, the earlier on a tie, and their gap. Overwrites ``scores``."""
+    cells = scores.reshape(-1, copy=False)
+    starts = np.arange(0, scores.size, scores.shape[1])
+    first = scores.argmin(axis=1)
+    least = cells[starts + first]
+    cells[starts + first] = np.inf
+    second = scores.argmin(axis=1)
+    return first, second, cells[starts + second] - least
+
+
 def nearest(points: np.ndarray, centres: np.ndarray, rule: Rule = LOWEST_ID) -> tuple[np.ndarray, np.ndarray]:
     """The row number of each point's nearest centre, and the squared distance to it.
 
     A matrix product ranks the centres quickly but rounds differently from the plain formula. Points whose
     two best centres lie within that rounding error of each other are decided again by the formula.
     """
-    winners = np.empty(len(points), np.intp)
-    leads = np.empty(len(points))
+    limits = np.finfo(np.float64)
     with np.errstate(over="ignore", invalid="ignore"):
-        norms = np.square(centres).sum(axis=1)
-        factors = np.vstack([-2 * centres.T, norms])
-        padded = np.column_stack([points, np.ones(len(points))])
-        for rows in chunks(points, centres):
-            scores = padded[rows] @ factors
-            each = np.arange(len(scores))
-            winners[rows] = first = scores.argmin(axis=1)
-            best = scores[each, first]
-            scores[each, first] = np.inf
-            leads[rows] = scores[each, scores.argmin(axis=1)] - best
-
-        limits = np.finfo(np.float64)
-        magnitude = np.square(points).sum(axis=1) + norms.max()
+        winners, leads = _nearest_by_product(points, centres)
+        magnitude = np.square(points).sum(axis=1) + np.square(centres).sum(axis=1).max()
         unsure = np.flatnonzero(~(leads > 8 * (centres.shape[1] + 4) * magnitude * limits.eps + limits.tiny))
         for rows in chunks(unsure, centres):
             winners[unsure[rows]] = _nearest_by_formula(points[unsure[rows]], centres, rule)
-        return winners, np.square(points.T - centres.T[:, winners], order="C").sum(axis=0)
+        return winners, sum(np.square(own - theirs.take(winners)) for own, theirs in zip(points.T, centres.T))
+
+
+def _nearest_by_product(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each point's best centre by ``|c|**2 - 2 p.c``, and its lead over the second best."""
+    factors = np.vstack([-2 * centres.T, np.square(centres).sum(axis=1)])
+    padded = np.column_stack([points, np.ones(len(points))])
+    winners, leads = np.empty(len(points), np.intp), np.empty(len(points))
+    for rows in chunks(points, centres):
+        winners[rows], _, leads[rows] = two_least(padded[rows] @ factors)
+    return winners, leads
 
 
 def _nearest_by_formula(points: np.ndarray, centres: np.ndarray, rule: Rule) -> np.ndarray:

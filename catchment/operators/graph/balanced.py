@@ -1,12 +1,12 @@
 """Partitions of nearly equal size with few crossing edges.
 
-The vertices are lined up by spectral community and cut into equal runs. Balanced label propagation (Ugander
-and Backstrom, 2013) then moves vertices to the partition that holds most of their edges, as far as the size
-limits allow.
+Spectral communities are the start, and are trimmed or topped up to the size limits. Balanced label propagation
+(Ugander and Backstrom, 2013) then moves vertices to the partition that holds most of their edges, as far as
+those limits allow.
 """
 
 import math
-from itertools import permutations
+from itertools import accumulate, permutations
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -27,10 +27,10 @@ def balanced_partitions(
     Every partition's size is within ``slack`` of the mean size, rounded outwards to whole vertices.
     """
     embedding = spectral.embed(listed, edges, k, seed=seed)
-    placed = materialize(spectral.cluster(embedding, k, seed).select("id", "community", embedding.axes[-1]))
-    lined_up = with_position(placed.rows, ["community", embedding.axes[-1], "id"])
-    state = supersede(placed, lined_up.selectExpr("id", f"int((position - 1) * {k} DIV {placed.count}) AS partition"))
-    limits = math.floor(state.count / k * (1 - slack)), math.ceil(state.count / k * (1 + slack))
+    communities = spectral.cluster(embedding, k, seed).selectExpr("id", "community", f"{embedding.axes[-1]} AS side")
+    placed = materialize(communities, sizes=F.expr(_count_each("community", k)))
+    limits = math.floor(placed.count / k * (1 - slack)), math.ceil(placed.count / k * (1 + slack))
+    state = supersede(placed, _even_out(placed.rows, np.array(placed.metrics["sizes"]), limits))
 
     with EdgeIndex(both_ways(edges.where("src != dst"))) as index:
         for turn in range(rounds):
@@ -39,17 +39,43 @@ def balanced_partitions(
     return state.rows
 
 
+def _count_each(column: str, k: int) -> str:
+    return f"array({', '.join(f'count_if({column} = {value})' for value in range(k))})"
+
+
+def _even_out(communities: DataFrame, sizes: np.ndarray, limits: tuple[int, int]) -> DataFrame:
+    """Make each community a partition. A large one hands vertices from one ``side`` of it to the small ones."""
+    targets = sizes.clip(*limits)
+    for partition in range(len(sizes)):
+        targets[partition] = np.clip(targets[partition] + sizes.sum() - targets.sum(), *limits)
+    kept = np.minimum(sizes, targets)
+    missing = targets - kept
+
+    # With the vertices lined up by community, each run of them goes to one partition.
+    runs = []
+    for community, surplus in enumerate(sizes - kept):
+        runs.append((kept[community], community))
+        while surplus:
+            taker = int(missing.argmax())
+            handed = min(surplus, missing[taker])
+            runs.append((handed, taker))
+            surplus -= handed
+            missing[taker] -= handed
+    lengths, owners = zip(*runs)
+    cases = " ".join(f"WHEN position <= {end} THEN {owner}" for end, owner in zip(accumulate(lengths), owners))
+    return with_position(communities, ["community", "side", "id"]).selectExpr("id", f"CASE {cases} END AS partition")
+
+
 def _wishes(state: Counted, index: EdgeIndex, k: int, seed: int) -> DataFrame:
     """Each vertex's ``partition``, the ``target`` that it would rather be in, and the edges it would ``gain``.
 
     A random quarter of the vertices sits out, so that two neighbours do not trade places for ever.
     """
     heard = index.follow(state.rows, state.count).selectExpr("id", "partition AS neighbour")
-    counts = ", ".join(f"count_if(neighbour = {partition})" for partition in range(k))
     return (
         state.rows.unionByName(heard, allowMissingColumns=True)
         .groupBy("id")
-        .agg(F.expr("max(partition) AS partition"), F.expr(f"array({counts}) AS ties"))
+        .agg(F.expr("max(partition) AS partition"), F.expr(_count_each("neighbour", k)).alias("ties"))
         .selectExpr("*", "array_max(ties) - ties[partition] AS gain", f"pmod(xxhash64({seed}, id), 4) > 0 AS plays")
         .selectExpr(
             "id",

@@ -4,12 +4,14 @@ A vertex's label, ``centroid``, is the seed that reaches it in the fewest direct
 seed on a tie. Its ``depth`` is that number of hops. Both are null for a vertex that is not reached.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from catchment.operators.graph.edges import EdgeIndex
+from catchment.operators.joins import lookup_join
 from catchment.operators.ordering import Keys, first_n_per_group
 from catchment.plans.lineage import Counted, Stored, broadcast_if_small, concatenate, materialize, supersede
 
@@ -21,8 +23,9 @@ UNASSIGNED = -1
 SEEDS_PER_SPLIT = 10
 ROUNDS = 8
 
-# A long search merges its layers when there are more than this, to keep the number of files down.
-_MAX_LAYERS = 24
+# After this many rounds a search drops the edges into settled vertices, so that a long thin tail is
+# followed over what is left of the graph and not over all of it.
+_ROUNDS_PER_LEG = 16
 
 
 def pick_seeds(
@@ -79,20 +82,31 @@ def explore(edges: DataFrame, start: DataFrame, inherit: Sequence[Column], round
     senders that reach a vertex first. Each round sends from the newest layer only and stores only the next
     layer. The search ends early once a layer is empty, which is the only end if ``rounds`` is None.
     """
-    frontier = materialize(start)
-    layers, depth = [frontier], 0
+    remaining = math.inf if rounds is None else rounds
+    finished, layers, open_edges = [], [materialize(start)], []
+    while True:
+        layers = _search(edges, layers[-1], inherit, min(remaining, _ROUNDS_PER_LEG))
+        remaining -= _ROUNDS_PER_LEG
+        if remaining <= 0 or not layers[-1].count:
+            return concatenate(finished + layers)
+        settled = concatenate(layers)
+        targets = Counted(settled.rows.selectExpr("id AS dst"), settled.count)
+        open_edges = [supersede(open_edges, lookup_join(edges, targets, "dst", "anti"))]
+        edges = open_edges[0].rows
+        finished.append(supersede(layers[:-1], concatenate(layers[:-1]).rows))
+
+
+def _search(edges: DataFrame, frontier: Stored, inherit: Sequence[Column], rounds: int) -> list[Stored]:
+    """``frontier`` and the layers that follow it. No edge may lead to a vertex of an earlier layer."""
+    layers = [frontier]
     with EdgeIndex(edges) as index:
-        while frontier.count and (rounds is None or depth < rounds):
-            settled = concatenate(layers)
-            offers = index.follow(frontier.rows, frontier.count)
+        while layers[-1].count and len(layers) <= rounds:
+            offers = index.follow(layers[-1].rows, layers[-1].count)
             reached = offers.groupBy("id").agg(*inherit, F.expr("min(depth) + 1 AS depth"))
+            settled = concatenate(layers)
             known = broadcast_if_small(settled.rows.select("id"), settled.count)
-            frontier = materialize(reached.join(known, "id", "anti"))
-            if len(layers) == _MAX_LAYERS:
-                layers = [supersede(layers, settled.rows)]
-            layers.append(frontier)
-            depth += 1
-    return concatenate(layers)
+            layers.append(materialize(reached.join(known, "id", "anti")))
+    return layers
 
 
 def spread_labels(edges: DataFrame, seeds: DataFrame, rounds: int | None = ROUNDS) -> Counted:

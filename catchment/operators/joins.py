@@ -46,8 +46,8 @@ def lookup_join(
     """Attach to ``rows`` the columns of ``lookup``, which has at most one row per key.
 
     A small lookup is broadcast. A large one is shuffled, with its row for each hot key copied to every
-    slice of that key. ``how`` is ``inner`` or ``left``. Hot keys are sought in ``keys_like`` if given: a
-    table with the same keys as ``rows`` that is cheaper to scan.
+    slice of that key. ``how`` is ``inner``, ``left`` or ``anti``. Hot keys are sought in ``keys_like`` if given:
+    a table with the same keys as ``rows`` that is cheaper to scan.
     """
     if is_small(rows.sparkSession, lookup.count):
         return rows.join(F.broadcast(lookup.rows), key, how)

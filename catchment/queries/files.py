@@ -37,14 +37,6 @@ def format_record(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def scan_strict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An export of the usable readings, verified by a scan that would fail on any faulty line."""
-    data = Dataset(spark, data_dir)
-    output = data.new_folder()
-    sinks.write_delimited(data.readings(), output)
-    return text.scan_strict(spark, output, READING)
-
-
 def scan_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of the edge files, with null for each faulty field."""
     return text.scan_lenient(spark, Dataset(spark, data_dir).as_files("edge_lines"), EDGE)

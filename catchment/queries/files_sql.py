@@ -8,7 +8,6 @@ from catchment.queries.dataset_sql import (
     FILE_EDGES,
     POINT_FIELDS,
     READING_FIELDS,
-    READINGS,
     STAFF_FIELDS,
     STAFF_TEXT,
     fields,
@@ -48,7 +47,6 @@ EMPLOYEE_LINE_TEXT = f"WITH {STAFF_TEXT} SELECT name, dno, address FROM employee
 DEPARTMENT_LINE_FIELDS = f"WITH {STAFF_FIELDS} SELECT name, dno FROM department_fields"
 ADJACENCY_LINE_FIELDS = f"WITH {ADJACENCY} SELECT id, adjacent FROM adjacency"
 
-USABLE_READINGS = f"WITH {READINGS} SELECT key_id, val FROM usable"
 KEYED_READINGS = "SELECT key_id, val FROM readings WHERE key_id IS NOT NULL"
 
 EDGES_IN_EVERY_FORMAT = """

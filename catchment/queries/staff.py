@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from catchment.jobs import join as jobs
 from catchment.operators import bags, joins, staff
 from catchment.queries.dataset import Dataset
-from catchment.sources.layouts import DEPARTMENT, EMPLOYEE
-from catchment.sources.text import read_lines
+from catchment.sources.layouts import DEPARTMENT, EMPLOYEE, TEXT, RecordLayout
+from catchment.sources.text import read_lines, scan_lenient
 
 
 def _files(data: Dataset) -> tuple[str, str]:
@@ -44,7 +44,9 @@ def join_name_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_untyped_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Names and address where the department numbers are equal as text, so that ``007`` differs from ``7``."""
     data = Dataset(spark, data_dir)
-    return jobs.join_as_text(spark, *_files(data), data.new_folder())
+    output = data.new_folder()
+    jobs.join_as_text(spark, *_files(data), output)
+    return scan_lenient(spark, output, RecordLayout(ename=TEXT, dname=TEXT, address=TEXT))
 
 
 def join_table_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,6 +21,6 @@ class Setting:
 SLICE_ROWS = Setting("spark.catchment.sliceRows", 250_000)
 
 # A narrow table is broadcast only if it was counted and has at most this many rows.
-BROADCAST_ROWS = Setting("spark.catchment.broadcastRows", 500_000)
+BROADCAST_ROWS = Setting("spark.catchment.broadcastRows", 1_000_000)
 
 SHUFFLE_PARTITIONS = Setting("spark.sql.shuffle.partitions", 200)

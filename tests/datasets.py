@@ -22,7 +22,7 @@ _SCHEMAS = {**SCHEMAS, "embeddings": "vec_id bigint, embedding array<float>"}
 _DELIVERIES = [-2, 0, 3, 4, 2_000_000_000]
 _FILES = [-1, 0, 7, 2**40]
 
-_BAD_INTEGERS = ["", " 7", "7 ", "7.0", "1e3", "0x1F", "1_0", "٧", "+", "--7", '"7"', "\\N", str(HIGHEST + 1), "7\u2028"]
+_BAD_INTEGERS = ["", " 7", "7 ", "7.0", "1e3", "0x1F", "1_0", "٧", "+", "--7", '"7"', "\\N", str(2**63), "7\u2028"]
 _BAD_NUMBERS = ["", " 1.5", "1.5\t", "NaN", "Infinity", "-inf", "1e999", "1d", "2f", ".", "e5", "1e", "0x1p3", "１.5"]
 _ODD_INTEGERS = ["007", "+7", "-0", "0" * 30 + "7", str(HIGHEST), str(LOWEST)]
 _ODD_NUMBERS = ["+1.5", "5.", ".5", "-0.0", "1E+1", "25e-1", "1e-999", "3." + "3" * 40]

@@ -115,7 +115,6 @@ EXACT_QUERIES = {
     files.validate_input_files: files_sql.VERDICT_COUNTS,
     files.split_cast: files_sql.POINT_LINE_FIELDS,
     files.format_record: files_sql.EDGES_IN_EVERY_FORMAT,
-    files.scan_strict: files_sql.USABLE_READINGS,
     files.scan_lenient: files_sql.EDGE_LINE_FIELDS,
     files.scan_untyped: files_sql.EMPLOYEE_LINE_TEXT,
     files.scan_adjacency: files_sql.ADJACENCY_LINE_FIELDS,

@@ -62,9 +62,9 @@ def test_repeated_and_reserved_ids_use_up_places_among_the_seeds(spark):
     assert rows_of(traversal.pick_seeds(listed, 3)) == [(5,), (7,)]
 
 
-def test_a_long_search_merges_its_layers_and_loses_nothing(spark, monkeypatch):
-    monkeypatch.setattr(traversal, "_MAX_LAYERS", 3)
-    pairs = random_edges(1) + list(pairwise([0, *range(100, 110)]))
+def test_a_long_search_sheds_settled_edges_and_loses_nothing(spark, cluster_plans, monkeypatch):
+    monkeypatch.setattr(traversal, "_ROUNDS_PER_LEG", 3)
+    pairs = random_edges(1) + list(pairwise([0, *range(100, 110), 0])) + [(105, 101)] * 50
     labels = traversal.spread_labels(edges_of(spark, pairs), ids(spark, [0, 1, 2]), rounds=None)
     assert rows_of(labels.rows) == brute_force.labels(pairs, [0, 1, 2], 99)
 

@@ -88,6 +88,33 @@ def test_table_jobs_print_their_rows_and_leave_tables_to_query(spark, run, capsy
     assert (spark.table("employee").count(), spark.table("department").count()) == (5, 3)
 
 
+def test_a_long_result_is_previewed_or_saved_whole(run, tmp_path, capsys):
+    write_text(tmp_path / "many", (f"0,{node}" for node in range(150)))
+    expected = [f"{node}\t1" for node in range(150)]
+    assert run("in-degree-table @many --storage @tables") == 0
+    printed = capsys.readouterr()
+    assert printed.out.splitlines() == expected[:100] and "--save-to" in printed.err
+    assert run("in-degree-table @many --storage @tables --save-to @out") == 0
+    assert output_lines(tmp_path / "out") == expected
+
+
+def test_the_ranking_of_a_small_graph_with_tied_counts(run, tmp_path):
+    # The sources of the edges that end in each node.
+    sources = {
+        8: [8, 9, 10, 11, 12, 13, 14],
+        9: [8, 9],
+        10: [8, 9, 12],
+        11: [8, 9, 11, 13],
+        12: [8, 9, 10, 12, 13, 14],
+        13: [8, 13, 14],
+        14: [8, 10, 15],
+        15: [12, 13, 15],
+    }
+    write_text(tmp_path / "small", (f"{src},{dst}" for dst in sources for src in sources[dst]))
+    assert run("in-degree @small @out") == 0
+    assert output_lines(tmp_path / "out") == ["8,7", "12,6", "11,4", "10,3", "13,3", "14,3", "15,3", "9,2"]
+
+
 def test_validation_quarantines_faulty_lines_with_their_place(spark, run, tmp_path, capsys):
     assert run("validate edge_lines @edges @quarantine") == 0
     report = sorted(line.split("\t")[2:] for line in capsys.readouterr().out.splitlines())

@@ -38,7 +38,7 @@ def test_inner_join_spreads_a_key_that_is_hot_on_either_side_or_both(spark, clus
     assert largest_task_share(joined) < 0.5
 
 
-@pytest.mark.parametrize("how", ["inner", "left"])
+@pytest.mark.parametrize("how", ["inner", "left", "anti"])
 def test_a_large_lookup_is_shuffled_and_its_hot_key_is_spread(spark, cluster_plans, skewed, how):
     lookup = spark.range(0, 3_000, 2).selectExpr("id AS key", "id + 1 AS found")
     joined = joins.lookup_join(skewed, Counted(lookup, 1_500), "key", how)
