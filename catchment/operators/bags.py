@@ -29,7 +29,7 @@ def bag_pieces(
 
 
 def join_pieces(pieces: DataFrame, key: str, value: str) -> DataFrame:
-    """Lay each key's pieces end to end."""
+    """One row per key, with its pieces laid end to end."""
     in_order = F.sort_array(F.collect_list(F.struct("piece", value)))
     return pieces.groupBy(key).agg(F.flatten(in_order.getField(value)).alias(value))
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from catchment.operators.bags import bag_pieces, whole_bags
+from catchment.operators.bags import PIECE_SIZE, bag_pieces, join_pieces, whole_bags
 from catchment.plans.lineage import materialize
 
 # Neighbours in one piece of an adjacency list: about 2 MB as a line of text.
@@ -34,11 +34,17 @@ def adjacency_pieces(edges: DataFrame, piece_size: int = LINE_NEIGHBOURS) -> Dat
 
     A vertex that edges only lead to has one empty piece.
     """
-    lists = materialize(bag_pieces(edges, "src", "dst", piece_size).selectExpr("src AS id", "piece", "dst AS adjacent"))
-    dead_ends = edges.selectExpr("dst AS id").distinct().join(lists.rows.where("piece = 0"), "id", "anti")
-    return lists.rows.union(dead_ends.selectExpr("id", "0L", "array()"))
+    lists = materialize(bag_pieces(edges, "src", "dst", piece_size).toDF("id", "piece", "adjacent")).rows
+    dead_ends = materialize(edges.selectExpr("dst AS id").distinct().join(lists.where("piece = 0"), "id", "anti")).rows
+    return lists.union(dead_ends.selectExpr("id", "0L AS piece", "array() AS adjacent"))
 
 
-def in_neighbour_pieces(edges: DataFrame, piece_size: int = 1_000) -> DataFrame:
+def whole_lists(pieces: DataFrame, piece_size: int = LINE_NEIGHBOURS) -> DataFrame:
+    """One row per vertex of :func:`adjacency_pieces`. Only lists that fill a piece are shuffled."""
+    is_whole = (F.col("piece") == 0) & (F.size("adjacent") < piece_size)
+    return pieces.where(is_whole).drop("piece").union(join_pieces(pieces.where(~is_whole), "id", "adjacent"))
+
+
+def in_neighbour_pieces(edges: DataFrame, piece_size: int = PIECE_SIZE) -> DataFrame:
     """``node``, ``piece`` and ``sources``: the ascending sources of each node's edges, in pieces."""
-    return bag_pieces(edges, "dst", "src", piece_size).selectExpr("dst AS node", "piece", "src AS sources")
+    return bag_pieces(edges, "dst", "src", piece_size).toDF("node", "piece", "sources")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from catchment.plans.lineage import Counted, is_small
 from catchment.plans.skew import HotKeys, find_hot_keys, heaviest
-from catchment.settings import SLICE_ROWS
+from catchment.settings import SHUFFLE_PARTITIONS, SLICE_ROWS
 
 
 def inner_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
@@ -22,7 +22,11 @@ def inner_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     across = HotKeys(key, grid.selectExpr("_hot_key", "ceil(_slices / _down) AS _slices"))
     left = across.replicate(down.scatter(left, "_down"), "_across")
     right = down.replicate(across.scatter(right, "_across"), "_down")
-    return left.join(right, [key, "_down", "_across"]).drop("_down", "_across")
+    cell = [key, "_down", "_across"]
+    if not grid.where("least(lefts, rights) > 1").isEmpty():
+        # The output dwarfs the inputs, so the cells must be dealt out even if the inputs look small.
+        left, right = (side.repartition(SHUFFLE_PARTITIONS.of(side.sparkSession), *cell) for side in (left, right))
+    return left.join(right, cell).drop("_down", "_across")
 
 
 def _grid(left: DataFrame, right: DataFrame, key: str) -> DataFrame | None:

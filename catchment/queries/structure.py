@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from catchment.functions.arrays import head, tail
 from catchment.jobs import convert
-from catchment.operators.bags import join_pieces
 from catchment.operators.graph import adjacency, components, degrees, distances, edges
 from catchment.queries.dataset import Dataset
 
@@ -48,7 +47,7 @@ def adjacency_to_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 def edges_to_adjacency(spark: SparkSession, data_dir: str) -> DataFrame:
     """The edge table written as adjacency files. Each vertex is returned with its whole ascending list."""
     data = Dataset(spark, data_dir)
-    return join_pieces(convert.write_adjacency(data.edges(), data.new_folder()), "id", "adjacent")
+    return adjacency.whole_lists(convert.write_adjacency(data.edges(), data.new_folder()))
 
 
 def adjacency_merge_lists(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,10 +51,13 @@ class DailyTopNodes:
         return for_each_update(totals, self._folder, self._rerank, interval)
 
     def _rerank(self, changes: DataFrame, batch_id: int) -> None:
-        # Counts only grow, so a day's new leaders are among its old leaders and the nodes that just changed.
+        # Counts only grow, so a day's new leaders are among its old leaders and the best of the changed nodes.
         leaders = self.table.read(batch_id - 1).join(changes.select("day").distinct(), "day", "semi")
-        contenders = changes.unionByName(leaders.drop("position")).groupBy("day", "node").agg(F.max("cnt").alias("cnt"))
-        self.table.upsert(first_n_per_group(contenders, ["day"], [F.desc("cnt"), "node"], self._n), batch_id)
+        contenders = self._best(changes).unionByName(leaders).groupBy("day", "node").agg(F.max("cnt").alias("cnt"))
+        self.table.upsert(self._best(contenders), batch_id)
+
+    def _best(self, counts: DataFrame) -> DataFrame:
+        return first_n_per_group(counts, ["day"], [F.desc("cnt"), "node"], self._n)
 
 
 class DistinctEdges:

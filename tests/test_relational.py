@@ -9,6 +9,7 @@ from catchment.operators import bags, joins, ordering
 from catchment.operators.averages import far_from_mean
 from catchment.plans.lineage import Counted
 from catchment.plans.skew import find_hot_keys
+from catchment.settings import SLICE_ROWS
 from tests.support import configured, final_plan, rows_of
 
 
@@ -38,6 +39,12 @@ def test_inner_join_spreads_a_key_that_is_hot_on_either_side_or_both(spark, clus
     assert largest_task_share(joined) < 0.5
 
 
+def test_a_multiplying_key_is_spread_even_when_its_inputs_could_be_broadcast(spark):
+    left, right = (spark.range(40, numPartitions=1).selectExpr("7 AS key", f"id AS {name}") for name in "lr")
+    with configured(spark, {SLICE_ROWS.key: "20"}):
+        assert largest_task_share(joins.inner_join(left, right, "key")) < 0.5
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "anti"])
 def test_a_large_lookup_is_shuffled_and_its_hot_key_is_spread(spark, cluster_plans, skewed, how):
     lookup = spark.range(0, 3_000, 2).selectExpr("id AS key", "id + 1 AS found")
