@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from catchment.functions.formatting import delimited
 from catchment.jobs import average, convert, join, kmeans, partition, ranking, validation
+from catchment.queries.catalogue import save_query
 from catchment.session import job_session
 from catchment.sources.sinks import write_delimited
 
@@ -30,6 +31,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "adjacency-to-edges": convert.adjacency_to_edges,
     "edges-to-adjacency": convert.edges_to_adjacency,
     "validate": validation.validate_files,
+    "query": save_query,
 }
 
 _PREVIEW_ROWS = 100
@@ -43,6 +45,8 @@ _HELP = {
     "departments": "files of name,dno lines",
     "dataset": f"what the files hold: {', '.join(validation.LAYOUTS)}",
     "path": "files to check",
+    "name": "a function of catchment.queries, such as pagerank",
+    "data_dir": "folder of Parquet tables",
     "quarantine": "folder for the faulty lines",
     "intermediate": "folder for the vertex state of each round",
     "output": "folder for the result",

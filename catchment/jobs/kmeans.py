@@ -2,13 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from catchment.folders import publishing
 from catchment.functions.formatting import bracketed, delimited
 from catchment.jobs.run import Run, running
 from catchment.operators.clustering import lloyd
 from catchment.operators.clustering.assignment import assign
 from catchment.operators.clustering.blocks import XY, usable_points
 from catchment.operators.clustering.centroids import MAX_CENTROIDS, Centroids
-from catchment.sources.folders import publishing
 from catchment.sources.layouts import POINT
 from catchment.sources.sinks import write_grouped
 from catchment.sources.text import read_lines, read_short_file

@@ -5,6 +5,7 @@ from typing import Literal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from catchment import folders
 from catchment.functions.formatting import bracketed, key_value
 from catchment.jobs.run import Run, running
 from catchment.operators.graph import traversal
@@ -12,7 +13,6 @@ from catchment.operators.graph.adjacency import explode_lists
 from catchment.operators.graph.edges import EdgeIndex
 from catchment.operators.graph.partitions import labelled_edges, partition_sizes
 from catchment.plans.lineage import Counted, materialize
-from catchment.sources import folders
 from catchment.sources.layouts import ADJACENCY
 from catchment.sources.sinks import write_grouped
 from catchment.sources.snapshots import Snapshots

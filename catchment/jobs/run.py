@@ -6,8 +6,8 @@ from contextlib import ExitStack, contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from catchment.folders import publishing
 from catchment.plans.lineage import cached
-from catchment.sources.folders import publishing
 from catchment.sources.layouts import OK, Layout
 
 # Readers of an output folder skip names that start with an underscore.
@@ -40,7 +40,8 @@ class Run:
             count, example = faults.agg(F.count("*"), F.min("_fault")).first()
             if count:
                 raise RejectedLinesError(f"{count} rejected line(s) in {name}, such as {example}")
-        faults.write.text(f"{self._draft}/{_REJECTED}/{name}")
+        # Faults are sparse; without rebalancing, every input block would leave a tiny file.
+        faults.hint("rebalance").write.text(f"{self._draft}/{_REJECTED}/{name}")
         return checked.where("_fault IS NULL").drop("_fault")
 
     def write(self, rows: DataFrame, line: Column) -> None:

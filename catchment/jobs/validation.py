@@ -6,9 +6,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from catchment.folders import publishing
 from catchment.plans.lineage import cached, materialize
 from catchment.sources import layouts
-from catchment.sources.folders import publishing
 from catchment.sources.text import read_numbered_lines
 
 LAYOUTS = {
@@ -32,7 +32,7 @@ def validate_lines(datasets: Mapping[str, DataFrame], quarantine: str, *, replac
     checked = (LAYOUTS[name].check(lines).withColumn("dataset", F.lit(name)) for name, lines in datasets.items())
     verdicts = reduce(DataFrame.union, (lines.select(*located) for lines in checked))
     with publishing(verdicts.sparkSession, quarantine, replace=replace) as draft, cached(verdicts):
-        verdicts.where(is_faulty).write.parquet(draft)
+        verdicts.where(is_faulty).hint("rebalance").write.parquet(draft)
         report = verdicts.groupBy("dataset", "file_id", "verdict").agg(
             F.count("*").alias("n"), F.min("line_no").alias("first_line_no")
         )

@@ -10,10 +10,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from catchment import folders
 from catchment.functions.formatting import delimited
 from catchment.operators.clustering import kernels
 from catchment.operators.clustering.blocks import XY
-from catchment.sources import folders
 from catchment.sources.sinks import write_lines
 
 # Every task holds all centroids, so their number is checked when they are collected.

@@ -11,8 +11,11 @@ from catchment.operators.clustering.centroids import Centroids
 MIN_SHARE_TOTAL = 1e-3
 MIN_VARIANCE = 1e-6
 
-# exp() of anything lower is far below rounding error next to a point's largest share, and slow to compute.
-_NEGLIGIBLE_LOG = -200.0
+# exp() of anything lower is as good as 0, and slow to compute.
+_NEGLIGIBLE_LOG = -700.0
+
+# A distance beyond 1e150 counts as 1e150, since one overflow would turn every total into NaN.
+_GREATEST_COST = 1e300
 
 
 def fit_mixture(points: DataFrame, start: Centroids, steps: int = 5) -> DataFrame:
@@ -42,10 +45,13 @@ def _share_totals(blocks: PointBlocks, means: np.ndarray, variances: np.ndarray,
     def measure(block):
         totals = np.zeros(shape)
         for rows in kernels.chunks(block, means):
-            costs = kernels.squared_distances(block[rows], means)
+            costs = kernels.squared_distances(block[rows], means).clip(max=_GREATEST_COST)
             logs = log_heights - costs / (2 * variances)
             # Relative to the largest, so that the shares of a far point do not all underflow.
-            shares = np.exp((logs - logs.max(axis=1, keepdims=True)).clip(min=_NEGLIGIBLE_LOG))
+            logs -= logs.max(axis=1, keepdims=True)
+            counted = logs > _NEGLIGIBLE_LOG
+            shares = np.zeros_like(logs)
+            shares[counted] = np.exp(logs[counted])
             shares /= shares.sum(axis=1, keepdims=True)
             totals += np.column_stack([shares.sum(axis=0), (shares * costs).sum(axis=0), shares.T @ block[rows]])
         return totals

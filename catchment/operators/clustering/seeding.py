@@ -1,17 +1,13 @@
-"""Finding centroids when no starting ones are given."""
+"""Learning centroids when no starting ones are given."""
 
 import math
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from catchment.operators.clustering import kernels, lloyd
 from catchment.operators.clustering.blocks import PointBlocks
 from catchment.operators.clustering.centroids import Centroids
 from catchment.operators.clustering.lloyd import Step
-from catchment.operators.ordering import first_n
-from catchment.plans.lineage import broadcast_if_small, materialize
 
 # Passes that draw candidates by their distance, and the candidates per pass and wanted centroid.
 _DRAWING_PASSES = 3
@@ -22,9 +18,6 @@ _MIN_CANDIDATES = 64
 _TRIES = 4
 _POLISHING_STEPS = 10
 
-_CELLS_PER_PEAK = 100
-_NEIGHBOURS = [(di, dj) for di in (-1, 0, 1) for dj in (-1, 0, 1) if di or dj]
-
 
 def worst_served(blocks: PointBlocks, centroids: Centroids, n: int) -> np.ndarray:
     """Up to ``n`` distinct positions, those farthest from their nearest centroid first."""
@@ -95,42 +88,3 @@ def _fill_up(blocks: PointBlocks, positions: np.ndarray, k: int) -> Step:
         if not len(spots):
             return Step(Centroids.numbered(positions), measured.counts, measured.costs, measured.sums)
         positions = np.vstack([positions, spots])
-
-
-def density_peaks(points: DataFrame, k: int = 100, cell_size: float = 2.0) -> DataFrame:
-    """Up to ``k`` starting centroids at the densest spots: ``cid`` from 0, ``x``, ``y`` and ``n``.
-
-    Points are counted in square cells, which are ordered by count descending and then by index. A cell is
-    a peak if it comes before each of its eight neighbours, and its centroid is the mean of its points.
-    """
-    indexes = [_cell_index(axis, cell_size).alias(name) for axis, name in (("x", "i"), ("y", "j"))]
-    cells = materialize(
-        points.groupBy(*indexes).agg(F.avg("x").alias("x"), F.avg("y").alias("y"), F.count("*").alias("n"))
-    )
-    order = [F.desc("n"), "i", "j"]
-
-    # The first peaks usually lie among the densest cells. Only if those hold too few are all cells examined.
-    shortlist = _CELLS_PER_PEAK * k
-    densest = cells.rows.orderBy(*order).limit(shortlist)
-    peaks = materialize(first_n(_peaks_among(densest, shortlist, cells.rows), order, k))
-    if peaks.count < k and cells.count > shortlist:
-        peaks = materialize(first_n(_peaks_among(cells.rows, cells.count, cells.rows), order, k))
-    cells.discard()
-    return peaks.rows.selectExpr("bigint(position - 1) AS cid", "x", "y", "n")
-
-
-def _cell_index(axis: str, cell_size: float) -> Column:
-    """The floor of a coordinate in cells, as a double, since the built-in ``floor`` saturates at 64 bits."""
-    scaled = F.col(axis) / cell_size
-    return F.when(F.abs(scaled) < 2.0**53, F.floor(scaled).cast("double")).otherwise(scaled)
-
-
-def _peaks_among(contenders: DataFrame, at_most: int, cells: DataFrame) -> DataFrame:
-    around = [F.struct(F.lit(di).alias("di"), F.lit(dj).alias("dj")) for di, dj in _NEIGHBOURS]
-    # Far out, adding 1 to an index rounds to a cell that is no neighbour.
-    probes = contenders.select("i", "j", "n", F.inline(F.array(*around))).where("i + di - i = di AND j + dj - j = dj")
-    rivals = cells.selectExpr("i AS rival_i", "j AS rival_j", "n AS rival_n")
-    beaten = rivals.join(
-        broadcast_if_small(probes, len(around) * at_most), F.expr("rival_i = i + di AND rival_j = j + dj")
-    ).where("rival_n > n OR (rival_n = n AND (di < 0 OR (di = 0 AND dj < 0)))")
-    return contenders.join(beaten.select("i", "j"), ["i", "j"], "anti")

@@ -97,7 +97,7 @@ def _grant(wishes: DataFrame, k: int, limits: tuple[int, int]) -> DataFrame:
     movers = wishes.where("target != partition").withColumn("route", F.expr(f"partition * {k} + target"))
     queued = with_position_in_group(movers, "route", [F.desc("gain"), "id"]).join(F.broadcast(quotas), "route")
     staying = wishes.where("target = partition").select("id", "partition")
-    return staying.union(queued.selectExpr("id", "if(position <= quota, target, partition)"))
+    return staying.union(queued.selectExpr("id", "if(position <= quota, target, partition) AS partition"))
 
 
 def _quotas(wanted: np.ndarray, smallest: int, largest: int) -> np.ndarray:

@@ -79,7 +79,7 @@ def degrees_of_all(listed: DataFrame, edges: DataFrame, end: str) -> DataFrame:
     """Every vertex's ``id`` and ``degree``: the edges, possibly none, whose ``end`` (``src`` or ``dst``) it is."""
     other = "dst" if end == "src" else "src"
     ends = edges.selectExpr(f"posexplode(array({other}, {end})) AS (counts, id)")
-    return ends.union(listed.selectExpr("0", "id")).groupBy("id").agg(F.sum("counts").alias("degree"))
+    return ends.union(listed.selectExpr("0 AS counts", "id")).groupBy("id").agg(F.sum("counts").alias("degree"))
 
 
 def in_degree_distribution(listed: DataFrame, edges: DataFrame) -> DataFrame:

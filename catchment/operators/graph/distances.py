@@ -34,8 +34,9 @@ def landmark_distances(edges: DataFrame, landmarks: list[int], max_hops: int = 8
     with EdgeIndex(edges) as index:
         while layers[-1].count and len(layers) <= max_hops:
             offers = index.follow(layers[-1].rows, layers[-1].count).selectExpr("id", "arrived", "0L AS known", "hops")
+            earlier = concatenate(layers).rows.selectExpr("id", "0L AS arrived", "arrived AS known", "hops")
             news = (
-                offers.union(concatenate(layers).rows.selectExpr("id", "0L", "arrived", "hops"))
+                offers.union(earlier)
                 .groupBy("id")
                 .agg(F.expr("bit_or(arrived) & ~bit_or(known) AS arrived"), F.expr("max(hops) + 1 AS hops"))
             )

@@ -22,9 +22,10 @@ def pagerank(listed: DataFrame, edges: DataFrame, rounds: int = 10, damping: flo
         for _ in range(rounds):
             base = 1 - damping + damping * state.metrics["stranded"] / vertices
             shares = state.rows.where("degree > 0").selectExpr("id", "weight / degree AS share")
-            received = index.follow(shares, state.count).selectExpr("id", "0L AS degree", "share")
+            received = index.follow(shares, state.count).select("id", "share")
             scored = (
-                received.union(state.rows.selectExpr("id", "degree", "0D"))
+                state.rows.selectExpr("id", "degree", "0D AS share")
+                .unionByName(received, allowMissingColumns=True)
                 .groupBy("id")
                 .agg(F.expr("max(degree) AS degree"), (F.sum("share") * damping + base).alias("weight"))
             )

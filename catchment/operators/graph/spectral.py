@@ -1,5 +1,6 @@
 """Communities without seeds: place the vertices by the graph's leading eigenvectors, then run k-means."""
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -11,7 +12,7 @@ from catchment.operators.clustering.blocks import PointBlocks
 from catchment.operators.clustering.seeding import learn_centroids
 from catchment.operators.graph.degrees import degrees_of_all
 from catchment.operators.graph.edges import EdgeIndex, both_ways, links
-from catchment.plans.lineage import materialize, supersede
+from catchment.plans.lineage import Counted, materialize, supersede
 
 # This share of the mean degree is added to every degree. Otherwise each small island or dangling chain
 # would claim an eigenvector of its own.
@@ -43,25 +44,37 @@ def embed(listed: DataFrame, edges: DataFrame, dimensions: int, rounds: int = 12
     vertices = listed.select("id").union(edges.where("src = dst").select("src"))
     random = [f"xxhash64({seed}, '{axis}', id) / pow(2, 63) AS {axis}" for axis in axes]
     state = materialize(degrees_of_all(vertices, both_ways(pairs.rows), "src").selectExpr("id", "degree", *random))
-    scale = f"sqrt(degree + {_REGULARIZATION * max(2 * pairs.count, 1) / max(state.count, 1)}D)"
+    extra_degree = _REGULARIZATION * 2 * pairs.count / max(state.count, 1)
 
     positions = state.rows
-    scaled = [f"{axis} / {scale} AS {axis}" for axis in axes]
-    sums = [F.expr(f"sum({axis}) AS {axis}") for axis in axes]
     with EdgeIndex(both_ways(pairs.rows)) as index:
-        for done in range(1, rounds + 1):
-            sent = positions.selectExpr("id", *scaled)
-            kept = positions.selectExpr("id", "degree", *(f"{_INERTIA}D * {axis} * {scale}" for axis in axes))
-            received = index.follow(sent, state.count * max(1, dimensions // 4)).selectExpr("id", "0L AS degree", *axes)
-            totals = received.union(kept).groupBy("id").agg(F.expr("max(degree) AS degree"), *sums)
-            state = supersede(state, totals.selectExpr("id", "degree", *scaled))
+        for done in range(1, rounds + 1) if pairs.count else ():
+            state = supersede(state, _multiplied(Counted(positions, state.count), axes, index, extra_degree))
             due = done == rounds or done % _ORTHONORMALIZE_EVERY == 0
             positions = _orthonormal(state.rows, axes) if due else state.rows
     pairs.discard()
+    return Embedding(_unit_length(positions, axes), axes)
+
 
-    measured = positions.withColumn("length", F.expr(f"sqrt({' + '.join(f'{axis} * {axis}' for axis in axes)})"))
+def _multiplied(positions: Counted, axes: list[str], index: EdgeIndex, extra_degree: float) -> DataFrame:
+    """Move each vertex to the sum of its neighbours' positions, scaled by the root of the degree at both ends."""
+    scale = f"sqrt(degree + {extra_degree}D)"
+    scaled = [f"{axis} / {scale} AS {axis}" for axis in axes]
+    narrow_rows = positions.count * math.ceil(len(axes) / 4)
+    received = index.follow(positions.rows.selectExpr("id", *scaled), narrow_rows).select("id", *axes)
+    kept = positions.rows.selectExpr("id", "degree", *(f"{_INERTIA}D * {axis} * {scale} AS {axis}" for axis in axes))
+    return (
+        kept.unionByName(received, allowMissingColumns=True)
+        .groupBy("id")
+        .agg(F.expr("max(degree) AS degree"), *(F.expr(f"sum({axis}) AS {axis}") for axis in axes))
+        .selectExpr("id", "degree", *scaled)
+    )
+
+
+def _unit_length(positions: DataFrame, axes: list[str]) -> DataFrame:
+    length = F.sqrt(F.expr(" + ".join(f"{axis} * {axis}" for axis in axes)))
     unit = [f"if(length > 0, {axis} / length, 0) AS {axis}" for axis in axes]
-    return Embedding(measured.selectExpr("id", "degree", *unit), axes)
+    return positions.withColumn("length", length).selectExpr("id", "degree", *unit)
 
 
 def _orthonormal(positions: DataFrame, axes: list[str]) -> DataFrame:

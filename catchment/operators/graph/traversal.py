@@ -83,17 +83,19 @@ def explore(edges: DataFrame, start: DataFrame, inherit: Sequence[Column], round
     layer. The search ends early once a layer is empty, which is the only end if ``rounds`` is None.
     """
     remaining = math.inf if rounds is None else rounds
-    finished, layers, open_edges = [], [materialize(start)], []
-    while True:
-        layers = _search(edges, layers[-1], inherit, min(remaining, _ROUNDS_PER_LEG))
-        remaining -= _ROUNDS_PER_LEG
-        if remaining <= 0 or not layers[-1].count:
-            return concatenate(finished + layers)
+    layers = _search(edges, materialize(start), inherit, min(remaining, _ROUNDS_PER_LEG))
+    earlier_legs, pruned = [], None
+    while layers[-1].count and (remaining := remaining - _ROUNDS_PER_LEG) > 0:
         settled = concatenate(layers)
-        targets = Counted(settled.rows.selectExpr("id AS dst"), settled.count)
-        open_edges = [supersede(open_edges, lookup_join(edges, targets, "dst", "anti"))]
-        edges = open_edges[0].rows
-        finished.append(supersede(layers[:-1], concatenate(layers[:-1]).rows))
+        still_open = lookup_join(edges, Counted(settled.rows.selectExpr("id AS dst"), settled.count), "dst", "anti")
+        pruned = supersede(pruned, still_open) if pruned else materialize(still_open)
+        edges = pruned.rows
+        *done, frontier = layers
+        earlier_legs.append(supersede(done, concatenate(done).rows))
+        layers = _search(edges, frontier, inherit, min(remaining, _ROUNDS_PER_LEG))
+    if pruned:
+        pruned.discard()
+    return concatenate(earlier_legs + layers)
 
 
 def _search(edges: DataFrame, frontier: Stored, inherit: Sequence[Column], rounds: int) -> list[Stored]:

@@ -31,7 +31,7 @@ def inner_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
 
 def _grid(left: DataFrame, right: DataFrame, key: str) -> DataFrame | None:
     """For each hot key, its number of grid cells, and the number of left slices that copies the least."""
-    sides = left.selectExpr(f"`{key}` AS _hot_key", "true AS is_left").union(right.selectExpr(f"`{key}`", "false"))
+    sides = left.select(key, F.lit(True)).union(right.select(key, F.lit(False))).toDF("_hot_key", "is_left")
     sizes = (
         sides.where("_hot_key IS NOT NULL")
         .groupBy("_hot_key")

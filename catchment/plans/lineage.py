@@ -14,8 +14,8 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from catchment.folders import OwnedFolder
 from catchment.settings import BROADCAST_ROWS
-from catchment.sources.folders import OwnedFolder
 
 _SUCCESS_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from catchment.functions.formatting import delimited
 from catchment.functions.numbers import is_finite_vector
 from catchment.jobs import kmeans as jobs
-from catchment.operators.clustering import hierarchy, lloyd, mixture, seeding, variants
+from catchment.operators.clustering import density, hierarchy, lloyd, mixture, seeding, variants
 from catchment.operators.clustering.blocks import XY, PointBlocks
 from catchment.operators.clustering.centroids import MAX_CENTROIDS, Centroids
 from catchment.operators.ordering import first_n
@@ -147,6 +147,6 @@ def gaussian_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 def grid_start_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to 100 starting centroids at the densest spots of the points, also written as a centroid file."""
     data = Dataset(spark, data_dir)
-    peaks = seeding.density_peaks(data.points(), _CLUSTERS)
+    peaks = density.density_peaks(data.points(), _CLUSTERS)
     write_lines(peaks.coalesce(1).sortWithinPartitions("cid"), data.new_folder("centroids"), delimited(*XY))
     return peaks

@@ -13,13 +13,13 @@ def job_session(name: str) -> SparkSession:
     return _builder(name).getOrCreate()
 
 
-def local_session(cores: int | str = "*", memory: str = "8g", shuffle_partitions: int = 8) -> SparkSession:
+def local_session(cores: int | str = "*", memory: str = "8g") -> SparkSession:
     """A quiet single-machine session, for tests and experiments."""
     spark = (
         _builder("catchment")
         .master(f"local[{cores}]")
         .config("spark.driver.memory", memory)
-        .config("spark.sql.shuffle.partitions", shuffle_partitions)
+        .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")

@@ -10,7 +10,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from catchment.sources.folders import OwnedFolder, qualified
+from catchment.folders import OwnedFolder, qualified
 from catchment.sources.layouts import RecordLayout
 from catchment.sources.sinks import write_delimited
 from catchment.sources.text import scan_lenient
@@ -18,7 +18,7 @@ from catchment.sources.text import scan_lenient
 _TABLE_NAME = re.compile(r"\w+(\.\w+){0,2}", re.ASCII)
 
 # The CSV reader cannot switch quoting off, so it is given a quote character that no line can hold.
-_UNQUOTED = {"sep": ",", "quote": "\r", "lineSep": "\n", "header": "false"}
+_UNQUOTED = {"sep": ",", "quote": "\r", "linesep": "\n", "header": "false"}
 
 
 class TextTable:
@@ -60,6 +60,6 @@ class TextTable:
     def _require_own_format(self) -> None:
         details = json.loads(self._spark.sql(f"DESCRIBE EXTENDED {self._name} AS JSON").first()[0])
         declared = StructType.fromDDL(self._layout.schema)
-        options = details.get("storage_properties", {})
+        options = {key.lower(): value for key, value in details.get("storage_properties", {}).items()}
         if self.read().schema != declared or not _UNQUOTED.items() <= options.items():
             raise ValueError(f"{self._name} is not a text table of ({self._layout.schema}); recreate it first")

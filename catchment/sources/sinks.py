@@ -6,10 +6,10 @@ Sorted rows stay sorted across the part files, taken in the order of their names
 
 from pyspark.sql import Column, DataFrame
 
+from catchment.folders import publishing
 from catchment.functions.formatting import delimited, key_value
 from catchment.plans.skew import fingerprint
 from catchment.settings import SHUFFLE_PARTITIONS
-from catchment.sources.folders import publishing
 
 
 def write_lines(rows: DataFrame, path: str, line: Column | str, *, replace: bool = False) -> None:

@@ -8,8 +8,8 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from catchment import folders
 from catchment.plans.lineage import write_counted
-from catchment.sources import folders
 
 _MARKER = "_complete.json"
 

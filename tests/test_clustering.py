@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from catchment.operators.clustering import assignment, hierarchy, kernels, lloyd, mixture, reports, seeding, variants
+from catchment.operators.clustering import assignment, density, hierarchy, kernels, lloyd, mixture, reports, variants
 from catchment.operators.clustering import centroids as centroids_module
 from catchment.operators.clustering.blocks import usable_points
 from catchment.operators.clustering.centroids import Centroids, ModelHistory
@@ -163,10 +163,11 @@ def test_a_single_cluster_has_no_silhouette_and_no_runner_up(spark):
     assert rows_of(reports.neighbour_pairs(points, only)) == []
 
 
-def test_a_mixture_counts_a_far_point_fully_and_drops_an_idle_component(spark):
-    points = points_at(spark, [(0, 0), (0, 0), (0, 0), (1e5, 0)])
-    fitted = rows_of(mixture.fit_mixture(points, centroids_at((0, 0), (100, 0), (-500, 0))))
-    assert np.array(fitted) == pytest.approx(np.array([(0, 0, 0, 1e-6, 0.75), (1, 1e5, 0, 1e-6, 0.25)]))
+@pytest.mark.parametrize("far", [1e5, 1e140])
+def test_a_mixture_counts_a_far_point_fully_and_drops_an_idle_component(spark, far):
+    points = points_at(spark, [(0, 0), (0, 0), (0, 0), (far, 0)])
+    fitted = rows_of(mixture.fit_mixture(points, centroids_at((0, 0), (far / 1_000, 0), (-500, 0))))
+    assert np.array(fitted) == pytest.approx(np.array([(0, 0, 0, 1e-6, 0.75), (1, far, 0, 1e-6, 0.25)]))
 
 
 @pytest.mark.parametrize("distinct", [1, 5])
@@ -179,8 +180,8 @@ def test_a_tree_has_one_leaf_per_position_when_those_are_few(spark, distinct):
 
 
 def test_density_peaks_are_found_beyond_the_densest_cells(spark, monkeypatch):
-    monkeypatch.setattr(seeding, "_CELLS_PER_PEAK", 1)
+    monkeypatch.setattr(density, "_CELLS_PER_PEAK", 1)
     slope = [(2 * cell + 0.5, -0.5) for cell in range(5) for _ in range(9 - cell)]
     far = [(2.0**54, 0), (2.0**54 + 4, 0), (1e300, 0)]
-    peaks = rows_of(seeding.density_peaks(points_at(spark, slope + far), k=4))
+    peaks = rows_of(density.density_peaks(points_at(spark, slope + far), k=4))
     assert peaks == [(0, 0.5, -0.5, 9), *((cid, x, y, 1) for cid, (x, y) in enumerate(far, start=1))]

@@ -1,6 +1,7 @@
 """Queries that estimate, sample or learn must keep their stated accuracy against a brute-force answer."""
 
 from collections import Counter, defaultdict
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
 import numpy as np
@@ -12,12 +13,28 @@ from tests import brute_force
 from tests.datasets import write_dataset
 from tests.support import CLUSTER_PLANS, configured, rows_of, run_sql
 
-
-class Truth:
-    """A data folder's usable rows as local values."""
-
-    def __init__(self, folder: str):
+QUERIES = [
+    partitioning.graph_partition_balanced,
+    partitioning.graph_spectral_clusters,
+    clusters.approx_cluster_radius,
+    clusters.cluster_sample,
+    degrees.approx_distinct_sources,
+    degrees.approx_heavy_destinations,
+    kmeans.kmeans_bisecting,
+    kmeans.kmeans_learned_start,
+    kmeans.kmeans_sampled_fit,
+    readings.approx_key_median,
+    structure.approx_vertex_reach,
+]
+
+
+class Case:
+    """A data folder's usable rows as local values, and the sorted ``results`` of all queries on it."""
+
+    def __init__(self, spark, folder: str):
         self.folder = folder
+        with ThreadPoolExecutor(5) as pool:
+            self.results = dict(zip(QUERIES, pool.map(lambda query: sorted(query(spark, folder).collect()), QUERIES)))
 
     def rows(self, sql: str) -> list[tuple]:
         return [tuple(row.values()) for row in run_sql(sql, self.folder).to_pylist()]
@@ -53,17 +70,19 @@ class Truth:
 
 
 @pytest.fixture(scope="module")
-def ordinary(data_root) -> Truth:
-    return Truth(str(data_root / "sf0.01"))
+def ordinary(spark, data_root) -> Case:
+    return Case(spark, str(data_root / "sf0.01"))
+
+
+@pytest.fixture(scope="module")
+def awkward(spark, awkward_data) -> Case:
+    with configured(spark, CLUSTER_PLANS):
+        return Case(spark, awkward_data)
 
 
 @pytest.fixture(params=["ordinary", "awkward"])
-def truth(request, spark, ordinary, awkward_data):
-    if request.param == "ordinary":
-        yield ordinary
-    else:
-        with configured(spark, CLUSTER_PLANS):
-            yield Truth(awkward_data)
+def case(request) -> Case:
+    return request.getfixturevalue(request.param)
 
 
 def assert_quantiles(estimates, fractions, values):
@@ -87,109 +106,113 @@ def cut_share(edges, part_of):
     return np.mean([part_of[src] != part_of[dst] for src, dst in edges])
 
 
-def test_cluster_radii_are_within_half_a_percent_in_rank(spark, truth):
-    distances = np.sqrt(brute_force.squared_distances(truth.points, truth.centres).min(axis=1))
-    result = clusters.approx_cluster_radius(spark, truth.folder).collect()
-    assert {row.cid: row.n for row in result} == Counter(truth.given_cids.tolist())
+def test_cluster_radii_are_within_half_a_percent_in_rank(case):
+    distances = np.sqrt(brute_force.squared_distances(case.points, case.centres).min(axis=1))
+    result = case.results[clusters.approx_cluster_radius]
+    assert {row.cid: row.n for row in result} == Counter(case.given_cids.tolist())
     for row in result:
-        assert_quantiles([row.p50, row.p90, row.p99], [0.5, 0.9, 0.99], distances[truth.given_cids == row.cid])
+        assert_quantiles([row.p50, row.p90, row.p99], [0.5, 0.9, 0.99], distances[case.given_cids == row.cid])
 
 
-def test_key_quartiles_are_within_half_a_percent_in_rank(spark, truth):
+def test_key_quartiles_are_within_half_a_percent_in_rank(case):
     values = defaultdict(list)
-    for key, value in truth.rows(f"WITH {READINGS} SELECT key_id, val FROM usable"):
+    for key, value in case.rows(f"WITH {READINGS} SELECT key_id, val FROM usable"):
         values[key].append(value)
-    result = readings.approx_key_median(spark, truth.folder).collect()
+    result = case.results[readings.approx_key_median]
     assert {row.key_id: row.n for row in result} == {key: len(own) for key, own in values.items()}
     for row in result:
         assert row.mean == pytest.approx(np.mean(values[row.key_id]))
         assert_quantiles([row.p25, row.p50, row.p75], [0.25, 0.5, 0.75], np.array(values[row.key_id]))
 
 
-def test_distinct_sources_are_within_five_percent(spark, truth):
-    sources = Counter(dst for _, dst in set(truth.edges))
-    result = degrees.approx_distinct_sources(spark, truth.folder).collect()
-    assert {row.node: row.cnt for row in result} == Counter(dst for _, dst in truth.edges)
+def test_distinct_sources_are_within_five_percent(case):
+    sources = Counter(dst for _, dst in set(case.edges))
+    result = case.results[degrees.approx_distinct_sources]
+    assert {row.node: row.cnt for row in result} == Counter(dst for _, dst in case.edges)
     for row in result:
         assert 1 <= row.sources <= row.cnt
         assert abs(row.sources - sources[row.node]) <= max(1, 0.05 * sources[row.node])
 
 
-def test_heavy_destinations_are_all_found_and_light_ones_are_not(spark, truth):
-    counts = Counter(dst for (dst,) in truth.rows("SELECT dst FROM graph_edges WHERE dst IS NOT NULL"))
+def test_heavy_destinations_are_all_found_and_light_ones_are_not(case):
+    counts = Counter(dst for (dst,) in case.rows("SELECT dst FROM graph_edges WHERE dst IS NOT NULL"))
     total = counts.total()
-    found = dict(rows_of(degrees.approx_heavy_destinations(spark, truth.folder)))
+    found = dict(case.results[degrees.approx_heavy_destinations])
     assert {node for node, count in counts.items() if count >= 0.002 * total} <= found.keys()
     for node, estimate in found.items():
         assert counts[node] >= 0.001 * total
         assert abs(estimate - counts[node]) <= 0.0005 * total
 
 
-def test_reach_is_close_to_the_true_three_hop_neighbourhood(spark, truth):
-    following = brute_force.successors(truth.edges)
-    vertices, estimates = np.array(rows_of(structure.approx_vertex_reach(spark, truth.folder))).T
-    assert vertices.tolist() == truth.vertices
-    reach = np.array([len(brute_force.hops_from(vertex, following, 3)) for vertex in truth.vertices])
+def test_reach_is_close_to_the_true_three_hop_neighbourhood(case):
+    following = brute_force.successors(case.edges)
+    vertices, estimates = np.array(case.results[structure.approx_vertex_reach]).T
+    assert vertices.tolist() == case.vertices
+    reach = np.array([len(brute_force.hops_from(vertex, following, 3)) for vertex in case.vertices])
     error = np.abs(estimates - reach)
     assert np.mean(error <= np.maximum(2, 0.2 * reach)) >= 0.95
     assert np.all((error <= 3) | ((estimates <= 2 * reach) & (reach <= 2 * estimates)))
     assert np.all(estimates[reach == 1] == 1)
 
 
-def test_cluster_sample_is_exact_in_size_repeatable_and_unbiased(spark, truth):
-    sample = rows_of(clusters.cluster_sample(spark, truth.folder))
-    assert sample == rows_of(clusters.cluster_sample(spark, truth.folder))
-    sizes = Counter(truth.given_cids.tolist())
-    everything = set(zip(truth.point_ids.tolist(), *truth.points.T.tolist(), truth.given_cids.tolist()))
+def test_cluster_sample_is_exact_in_size_repeatable_and_unbiased(spark, case):
+    sample = case.results[clusters.cluster_sample]
+    assert sample == rows_of(clusters.cluster_sample(spark, case.folder))
+    sizes = Counter(case.given_cids.tolist())
+    everything = set(zip(case.point_ids.tolist(), *case.points.T.tolist(), case.given_cids.tolist()))
     assert len({row[:4] for row in sample} & everything) == len(sample)
     assert Counter(row[3:] for row in sample) == {(cid, n / min(n, 100)): min(n, 100) for cid, n in sizes.items()}
 
-    medians = {cid: np.median(truth.point_ids[truth.given_cids == cid]) for cid, n in sizes.items() if n > 100}
+    medians = {cid: np.median(case.point_ids[case.given_cids == cid]) for cid, n in sizes.items() if n > 100}
     is_low = [point_id <= medians[cid] for point_id, _, _, cid, _ in sample if cid in medians]
     assert not is_low or abs(np.mean(is_low) - 0.5) <= 0.01 + 2.5 / np.sqrt(len(is_low))
 
 
-def test_sampled_fit_costs_little_more_than_the_full_fit(spark, truth):
-    model = kmeans.kmeans_sampled_fit(spark, truth.folder).orderBy("cid").collect()
-    assert_measured_on_all_points(model, truth.points)
-    assert {row.cid for row in model} <= set(truth.given_cids.tolist())
-    assert sum(row.sse for row in model) <= 1.25 * truth.five_step_cost
+def test_sampled_fit_costs_little_more_than_the_full_fit(case):
+    model = case.results[kmeans.kmeans_sampled_fit]
+    assert_measured_on_all_points(model, case.points)
+    assert {row.cid for row in model} <= set(case.given_cids.tolist())
+    assert sum(row.sse for row in model) <= 1.25 * case.five_step_cost
 
 
-def test_learned_centroids_rival_the_given_ones(spark, truth):
-    model = kmeans.kmeans_learned_start(spark, truth.folder).orderBy("x", "y").collect()
-    assert [row.cid for row in model] == list(range(100))
-    assert_measured_on_all_points(model, truth.points)
-    assert [row.baseline_sse for row in model] == pytest.approx([truth.five_step_cost] * 100)
-    assert sum(row.sse for row in model) <= 1.5 * truth.five_step_cost
+def test_learned_centroids_rival_the_given_ones(case):
+    model = case.results[kmeans.kmeans_learned_start]
+    assert [row.cid for row in sorted(model, key=lambda row: (row.x, row.y))] == list(range(100))
+    assert_measured_on_all_points(model, case.points)
+    assert [row.baseline_sse for row in model] == pytest.approx([case.five_step_cost] * 100)
+    assert sum(row.sse for row in model) <= 1.5 * case.five_step_cost
 
 
-def test_bisecting_gives_a_full_binary_tree_of_tight_leaves(spark, truth):
-    point_ids, leaves = zip(*rows_of(kmeans.kmeans_bisecting(spark, truth.folder)))
-    assert list(point_ids) == truth.point_ids.tolist()
+def test_bisecting_gives_a_full_binary_tree_of_tight_leaves(case):
+    point_ids, leaves = zip(*case.results[kmeans.kmeans_bisecting])
+    assert list(point_ids) == case.point_ids.tolist()
     assert len(set(leaves)) == 100
     inner = {leaf[:length] for leaf in leaves for length in range(len(leaf))}
     assert not inner & set(leaves)
     assert {node + side for node in inner for side in "01"} == (inner | set(leaves)) - {""}
 
-    positions = list(map(tuple, truth.points.tolist()))
+    positions = list(map(tuple, case.points.tolist()))
     assert len(set(zip(positions, leaves))) == len(set(positions))
-    groups = [truth.points[np.array(leaves) == leaf] for leaf in set(leaves)]
-    assert sum(np.square(group - group.mean(axis=0)).sum() for group in groups) <= 1.5 * truth.five_step_cost
+    groups = [case.points[np.array(leaves) == leaf] for leaf in set(leaves)]
+    assert sum(np.square(group - group.mean(axis=0)).sum() for group in groups) <= 1.5 * case.five_step_cost
 
 
-def test_balanced_partitions_are_even_and_cut_few_edges(spark, ordinary):
-    rows = rows_of(partitioning.graph_partition_balanced(spark, ordinary.folder))
-    assert [vertex for vertex, _ in rows] == ordinary.vertices
+def test_balanced_partitions_cover_all_vertices_evenly(case):
+    rows = case.results[partitioning.graph_partition_balanced]
+    assert [vertex for vertex, _ in rows] == case.vertices
     sizes = Counter(partition for _, partition in rows)
     assert sorted(sizes) == list(range(10))
     assert all(abs(size - len(rows) / 10) < 0.03 * len(rows) / 10 + 1 for size in sizes.values())
+
+
+def test_balanced_partitions_cut_few_edges(ordinary):
+    rows = ordinary.results[partitioning.graph_partition_balanced]
     # A random split cuts 90%, and about a fifth of this graph's edges lead to hubs from everywhere.
     assert cut_share(ordinary.edges, dict(rows)) < 0.3
 
 
-def test_spectral_communities_have_high_modularity(spark, ordinary):
-    rows = rows_of(partitioning.graph_spectral_clusters(spark, ordinary.folder))
+def test_spectral_communities_have_high_modularity(ordinary):
+    rows = ordinary.results[partitioning.graph_spectral_clusters]
     assert [vertex for vertex, _ in rows] == ordinary.vertices
     community = dict(rows)
     assert set(community.values()) == set(range(10))
@@ -197,21 +220,5 @@ def test_spectral_communities_have_high_modularity(spark, ordinary):
     assert 1 - cut_share(ordinary.edges, community) - np.square(volumes).sum() > 0.55
 
 
-@pytest.mark.parametrize(
-    "query",
-    [
-        clusters.approx_cluster_radius,
-        clusters.cluster_sample,
-        degrees.approx_distinct_sources,
-        degrees.approx_heavy_destinations,
-        kmeans.kmeans_bisecting,
-        kmeans.kmeans_learned_start,
-        kmeans.kmeans_sampled_fit,
-        partitioning.graph_partition_balanced,
-        partitioning.graph_spectral_clusters,
-        readings.approx_key_median,
-        structure.approx_vertex_reach,
-    ],
-)
-def test_empty_tables_give_no_rows(spark, tmp_path, query):
-    assert query(spark, write_dataset(tmp_path, {})).collect() == []
+def test_empty_tables_give_no_rows(spark, tmp_path):
+    assert Case(spark, write_dataset(tmp_path, {})).results == dict.fromkeys(QUERIES, [])

@@ -4,12 +4,11 @@ from pathlib import Path
 
 import pytest
 
-from catchment import cli
+from catchment import cli, folders
 from catchment.jobs import kmeans, partition
 from catchment.jobs.run import rejected_lines
 from catchment.operators.clustering.centroids import Centroids
 from catchment.operators.graph import traversal
-from catchment.sources import folders
 from tests.support import failing_once, output_lines, rows_of, write_text
 
 INPUTS = {
@@ -98,6 +97,13 @@ def test_a_long_result_is_previewed_or_saved_whole(run, tmp_path, capsys):
     assert output_lines(tmp_path / "out") == expected
 
 
+def test_a_ready_made_query_is_run_by_name(spark, run, tmp_path, awkward_data, capsys):
+    assert run("query in_degree_ranking", awkward_data, str(tmp_path / "out")) == 0
+    assert spark.read.parquet(str(tmp_path / "out")).orderBy("cnt").tail(1)[0].node == 5
+    assert run("query no_such_query @data @other") == 1
+    assert "pagerank" in capsys.readouterr().err
+
+
 def test_the_ranking_of_a_small_graph_with_tied_counts(run, tmp_path):
     # The sources of the edges that end in each node.
     sources = {

@@ -6,10 +6,10 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from catchment import folders
 from catchment.operators.averages import sums_per_delivery
 from catchment.operators.running_sums import RunningSums
 from catchment.plans import lineage
-from catchment.sources import folders
 from catchment.sources.snapshots import Snapshots
 from catchment.sources.versioned import AppendTable, UpsertTable
 from tests.support import configured, failing_once, rows_of

@@ -6,8 +6,8 @@ import numpy as np
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from catchment import folders
 from catchment.operators.clustering.centroids import Centroids
-from catchment.sources import folders
 from catchment.sources.tables import LINES_SCHEMA, SCHEMAS
 from catchment.streaming.edges import DailyTopNodes, DistinctEdges, InDegrees, PartitionLabels
 from catchment.streaming.points import OnlineKMeans, PointLabeller
