@@ -9,11 +9,11 @@ import math
 from itertools import accumulate, permutations
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from catchment.operators.graph import spectral
-from catchment.operators.graph.edges import EdgeIndex, both_ways
+from catchment.operators.graph.edges import EdgeIndex, listed_or_looped, neighbour_table
 from catchment.operators.ordering import with_position, with_position_in_group
 from catchment.plans.lineage import Counted, materialize, supersede
 from catchment.sources.tables import small_table
@@ -26,21 +26,21 @@ def balanced_partitions(
 
     Every partition's size is within ``slack`` of the mean size, rounded outwards to whole vertices.
     """
-    embedding = spectral.embed(listed, edges, k, seed=seed)
-    communities = spectral.cluster(embedding, k, seed).selectExpr("id", "community", f"{embedding.axes[-1]} AS side")
-    placed = materialize(communities, sizes=F.expr(_count_each("community", k)))
-    limits = math.floor(placed.count / k * (1 - slack)), math.ceil(placed.count / k * (1 + slack))
-    state = supersede(placed, _even_out(placed.rows, np.array(placed.metrics["sizes"]), limits))
-
-    with EdgeIndex(both_ways(edges.where("src != dst"))) as index:
+    with neighbour_table(edges) as neighbours, EdgeIndex(neighbours.rows) as index:
+        embedding = spectral.embed(listed_or_looped(listed, edges), neighbours, k, seed=seed)
+        communities = spectral.cluster(embedding, k, seed).withColumnRenamed(embedding.axes[-1], "side")
+        placed = materialize(communities.select("id", "community", "side"), sizes=_totals_by("community", k))
+        limits = math.floor(placed.count / k * (1 - slack)), math.ceil(placed.count / k * (1 + slack))
+        state = supersede(placed, _even_out(placed.rows, np.array(placed.metrics["sizes"]), limits))
         for turn in range(rounds):
             wishes = supersede(state, _wishes(state, index, k, seed + turn))
             state = supersede(wishes, _grant(wishes.rows, k, limits))
     return state.rows
 
 
-def _count_each(column: str, k: int) -> str:
-    return f"array({', '.join(f'count_if({column} = {value})' for value in range(k))})"
+def _totals_by(column: str, k: int, amount: str = "1") -> Column:
+    """An aggregate that lists, for each value of ``column`` from 0 to ``k`` - 1, the sum of ``amount``."""
+    return F.array(*(F.expr(f"coalesce(sum(if({column} = {value}, {amount}, 0)), 0)") for value in range(k)))
 
 
 def _even_out(communities: DataFrame, sizes: np.ndarray, limits: tuple[int, int]) -> DataFrame:
@@ -71,11 +71,11 @@ def _wishes(state: Counted, index: EdgeIndex, k: int, seed: int) -> DataFrame:
 
     A random quarter of the vertices sits out, so that two neighbours do not trade places for ever.
     """
-    heard = index.follow(state.rows, state.count).selectExpr("id", "partition AS neighbour")
+    heard = index.follow(state.rows, state.count).selectExpr("id", "partition AS neighbour", "weight")
     return (
         state.rows.unionByName(heard, allowMissingColumns=True)
         .groupBy("id")
-        .agg(F.expr("max(partition) AS partition"), F.expr(_count_each("neighbour", k)).alias("ties"))
+        .agg(F.expr("max(partition) AS partition"), _totals_by("neighbour", k, "weight").alias("ties"))
         .selectExpr("*", "array_max(ties) - ties[partition] AS gain", f"pmod(xxhash64({seed}, id), 4) > 0 AS plays")
         .selectExpr(
             "id",

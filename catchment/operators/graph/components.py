@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from catchment.operators.graph.edges import label_ends, links
+from catchment.operators.graph.edges import label_ends, links, listed_or_looped
 from catchment.operators.joins import lookup_join
 from catchment.plans.lineage import Counted, Stored, materialize, supersede
 
@@ -22,8 +22,7 @@ def connected_components(listed: DataFrame, edges: DataFrame, seeds: DataFrame)
     Also returns the component's ``size``, and how many of ``seeds`` it holds.
     """
     levels = _contract(edges)
-    others = listed.select("id").union(edges.where("src = dst").select("src"))
-    mentions = others.selectExpr("id", "bigint(NULL) AS name", "0 AS is_seed")
+    mentions = listed_or_looped(listed, edges).selectExpr("id", "bigint(NULL) AS name", "0 AS is_seed")
     mentions = mentions.union(seeds.selectExpr("id", "NULL AS name", "1 AS is_seed"))
     if levels:
         mentions = mentions.union(_final_names(levels).selectExpr("id", "name", "0 AS is_seed"))

@@ -1,10 +1,14 @@
 """Edge tables, and sending values along them."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from catchment.operators.joins import lookup_join
-from catchment.plans.lineage import Counted, is_small
+from catchment.operators.ordering import sort_evenly
+from catchment.plans.lineage import Counted, is_small, materialize
 from catchment.plans.skew import HotKeys, find_hot_keys
 
 
@@ -38,6 +42,25 @@ def symmetrize(edges: DataFrame) -> DataFrame:
     )
 
 
+@contextmanager
+def neighbour_table(edges: DataFrame) -> Iterator[Counted]:
+    """During the block, a stored table of :func:`links` in both directions, with their edges counted as ``weight``.
+
+    It is in order of ``dst``, so a task that follows it can combine all that it sends to one vertex.
+    """
+    pairs = symmetrize(edges).selectExpr("low_id AS src", "high_id AS dst", "forward_edges + backward_edges AS weight")
+    table = materialize(sort_evenly(both_ways(pairs), ["dst"]))
+    try:
+        yield table
+    finally:
+        table.discard()
+
+
+def listed_or_looped(listed: DataFrame, edges: DataFrame) -> DataFrame:
+    """The ``id`` of every listing and self-loop, with repeats. These cover all vertices that have no link."""
+    return listed.select("id").union(edges.where("src = dst").select("src"))
+
+
 def mentioned_vertices(listed: DataFrame, edges: DataFrame) -> DataFrame:
     """The ``id`` of every listing and of every edge's ends, with repeats."""
     return listed.select("id").union(edges.selectExpr("explode(array(src, dst)) AS id"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from catchment.operators.graph.degrees import in_degrees
-from catchment.operators.graph.edges import EdgeIndex, both_ways, label_ends, links, mentioned_vertices
+from catchment.operators.graph.edges import EdgeIndex, label_ends, mentioned_vertices, neighbour_table
 from catchment.operators.graph.traversal import UNASSIGNED, with_unreached
 from catchment.operators.ordering import first_n_per_group
 from catchment.plans.lineage import Counted, materialize, supersede
@@ -86,9 +86,8 @@ def refine(edges: DataFrame, labels: DataFrame, rounds: int = 3) -> DataFrame:
     label if that is among the best, and else takes the smallest. Returns ``id``, ``first_centroid`` and
     ``centroid``.
     """
-    pairs = materialize(links(edges))
     state = materialize(labels.selectExpr("id", "centroid AS first_centroid", "centroid"))
-    with EdgeIndex(both_ways(pairs.rows)) as index:
+    with neighbour_table(edges) as neighbours, EdgeIndex(neighbours.rows.drop("weight")) as index:
         for _ in range(rounds):
             # A vertex's own label gets half a vote: enough to settle a tie, too little to overturn a majority.
             heard = index.follow(state.rows.select("id", "centroid"), state.count)
@@ -106,5 +105,4 @@ def refine(edges: DataFrame, labels: DataFrame, rounds: int = 3) -> DataFrame:
                 "id", "first_centroid", "if(id = first_centroid, id, winner) AS centroid"
             )
             state = supersede(state, moved)
-    pairs.discard()
     return state.rows

@@ -11,7 +11,7 @@ from catchment.operators.clustering.assignment import assign
 from catchment.operators.clustering.blocks import PointBlocks
 from catchment.operators.clustering.seeding import learn_centroids
 from catchment.operators.graph.degrees import degrees_of_all
-from catchment.operators.graph.edges import EdgeIndex, both_ways, links
+from catchment.operators.graph.edges import EdgeIndex, listed_or_looped, neighbour_table
 from catchment.plans.lineage import Counted, materialize, supersede
 
 # This share of the mean degree is added to every degree. Otherwise each small island or dangling chain
@@ -33,26 +33,23 @@ class Embedding:
     axes: list[str]
 
 
-def embed(listed: DataFrame, edges: DataFrame, dimensions: int, rounds: int = 12, seed: int = 0) -> Embedding:
-    """Place all vertices so that well-connected ones lie close together, ignoring direction and repeats.
+def embed(vertices: DataFrame, neighbours: Counted, dimensions: int, rounds: int = 12, seed: int = 0) -> Embedding:
+    """Place ``vertices`` and those of a neighbour table so that well-connected ones lie close together.
 
     Subspace iteration: random coordinates are multiplied by the regularized, normalized adjacency matrix
     ``rounds`` times, each time by sending them along the edges and summing them up.
     """
     axes = [f"axis_{axis}" for axis in range(dimensions)]
-    pairs = materialize(links(edges))
-    vertices = listed.select("id").union(edges.where("src = dst").select("src"))
     random = [f"xxhash64({seed}, '{axis}', id) / pow(2, 63) AS {axis}" for axis in axes]
-    state = materialize(degrees_of_all(vertices, both_ways(pairs.rows), "src").selectExpr("id", "degree", *random))
-    extra_degree = _REGULARIZATION * 2 * pairs.count / max(state.count, 1)
+    state = materialize(degrees_of_all(vertices, neighbours.rows, "src").selectExpr("id", "degree", *random))
+    extra_degree = _REGULARIZATION * neighbours.count / max(state.count, 1)
 
     positions = state.rows
-    with EdgeIndex(both_ways(pairs.rows)) as index:
-        for done in range(1, rounds + 1) if pairs.count else ():
+    with EdgeIndex(neighbours.rows.drop("weight")) as index:
+        for done in range(1, rounds + 1) if neighbours.count else ():
             state = supersede(state, _multiplied(Counted(positions, state.count), axes, index, extra_degree))
             due = done == rounds or done % _ORTHONORMALIZE_EVERY == 0
             positions = _orthonormal(state.rows, axes) if due else state.rows
-    pairs.discard()
     return Embedding(_unit_length(positions, axes), axes)
 
 
@@ -98,5 +95,7 @@ def cluster(embedding: Embedding, k: int, seed: int = 0) -> DataFrame:
 
 
 def spectral_clusters(listed: DataFrame, edges: DataFrame, k: int = 10, rounds: int = 12, seed: int = 0) -> DataFrame:
-    """Every vertex's ``id`` and ``community``, from 0 to ``k`` - 1."""
-    return cluster(embed(listed, edges, k, rounds, seed), k, seed).select("id", "community")
+    """Every vertex's ``id`` and ``community``, from 0 to ``k`` - 1. Direction and repeats are ignored."""
+    with neighbour_table(edges) as neighbours:
+        embedding = embed(listed_or_looped(listed, edges), neighbours, k, rounds, seed)
+    return cluster(embedding, k, seed).select("id", "community")

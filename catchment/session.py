@@ -2,6 +2,16 @@
 
 from pyspark.sql import SparkSession
 
+# For many short tasks: small memory pages, and room to keep the code generated for every plan of a loop.
+_LOCAL_SETTINGS = {
+    "spark.buffer.pageSize": "2m",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.shuffle.partitions": "8",
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+}
+
 
 def _builder(name: str) -> SparkSession.Builder:
     # Recording the Python call site of every expression triples the time to build a plan.
@@ -15,15 +25,7 @@ def job_session(name: str) -> SparkSession:
 
 def local_session(cores: int | str = "*", memory: str = "8g") -> SparkSession:
     """A quiet single-machine session, for tests and experiments."""
-    spark = (
-        _builder("catchment")
-        .master(f"local[{cores}]")
-        .config("spark.driver.memory", memory)
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .getOrCreate()
-    )
+    settings = {**_LOCAL_SETTINGS, "spark.driver.memory": memory}
+    spark = _builder("catchment").master(f"local[{cores}]").config(map=settings).getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark

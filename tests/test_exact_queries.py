@@ -1,6 +1,7 @@
 """Every query with an exactly determined result must equal its SQL, on ordinary and on hostile data."""
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 
 import pytest
 
@@ -10,69 +11,43 @@ from tests.support import CLUSTER_PLANS, assert_same_table, configured, run_sql
 
 _USING_CENTROIDS = [query for query, sql in EXACT_QUERIES.items() if "centroids" in sql or "centroid_lines" in sql]
 
+CASES = [
+    *(("ordinary", query) for query in EXACT_QUERIES),
+    *(("awkward", query) for query in EXACT_QUERIES),
+    *(("empty", query) for query in EXACT_QUERIES),
+    *(("no_centroid", query) for query in _USING_CENTROIDS),
+]
 
-def _each(queries):
-    return pytest.mark.parametrize("query", queries, ids=lambda query: query.__name__)
+# The awkward tables also take the plans for large data, in a time zone whose hours do not start with UTC's.
+SETTINGS = {"awkward": {**CLUSTER_PLANS, "spark.sql.session.timeZone": "Asia/Kathmandu"}}
 
 
-@pytest.fixture(scope="class")
-def results(request, spark, data_dir, settings):
-    """The futures of a class's selected queries. On small data a query mostly waits, so several run at once."""
-    selected = [item.callspec.params["query"] for item in request.session.items if item.cls is request.cls]
-    with configured(spark, settings), ThreadPoolExecutor(5) as pool:
-        yield {query: pool.submit(lambda query=query: query(spark, data_dir).toArrow()) for query in selected}
-        pool.shutdown(cancel_futures=True)
+@pytest.fixture(scope="module")
+def data_dirs(data_root, awkward_data, tmp_path_factory):
+    return {
+        "ordinary": str(data_root / "sf0.001"),
+        "awkward": awkward_data,
+        "empty": write_dataset(tmp_path_factory.mktemp("empty"), {"centroids": [(0, 1.0, 2.0)]}),
+        "no_centroid": write_dataset(tmp_path_factory.mktemp("no_centroid"), without_usable_centroids()),
+    }
 
 
-@pytest.fixture(scope="class")
-def settings():
-    return {}
+@pytest.fixture(scope="module")
+def results_on(request, spark, data_dirs):
+    """Run all selected queries on a data set at first need. On small data a query mostly waits, so they overlap."""
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
 
+    @cache
+    def run_all(data):
+        def run(query):
+            return query(spark, data_dirs[data]).toArrow()
 
-class TestOrdinaryData:
-    @pytest.fixture(scope="class")
-    @classmethod
-    def data_dir(cls, data_root):
-        return str(data_root / "sf0.001")
+        with configured(spark, SETTINGS.get(data, {})), ThreadPoolExecutor(5) as pool:
+            return {case["query"]: pool.submit(run, case["query"]) for case in selected if case["data"] == data}
 
-    @_each(EXACT_QUERIES)
-    def test_equals_sql(self, query, results, data_dir):
-        assert_same_table(results[query].result(), run_sql(EXACT_QUERIES[query], data_dir))
+    return run_all
 
 
-class TestAwkwardDataWithClusterPlans:
-    @pytest.fixture(scope="class")
-    @classmethod
-    def data_dir(cls, awkward_data):
-        return awkward_data
-
-    @pytest.fixture(scope="class")
-    @classmethod
-    def settings(cls):
-        return {**CLUSTER_PLANS, "spark.sql.session.timeZone": "Asia/Kathmandu"}
-
-    @_each(EXACT_QUERIES)
-    def test_equals_sql(self, query, results, data_dir):
-        assert_same_table(results[query].result(), run_sql(EXACT_QUERIES[query], data_dir))
-
-
-class TestEmptyTables:
-    @pytest.fixture(scope="class")
-    @classmethod
-    def data_dir(cls, spark, tmp_path_factory):
-        return write_dataset(tmp_path_factory.mktemp("empty"), {"centroids": [(0, 1.0, 2.0)]})
-
-    @_each(EXACT_QUERIES)
-    def test_equals_sql(self, query, results, data_dir):
-        assert_same_table(results[query].result(), run_sql(EXACT_QUERIES[query], data_dir))
-
-
-class TestNoUsableCentroid:
-    @pytest.fixture(scope="class")
-    @classmethod
-    def data_dir(cls, spark, tmp_path_factory):
-        return write_dataset(tmp_path_factory.mktemp("no_centroid"), without_usable_centroids())
-
-    @_each(_USING_CENTROIDS)
-    def test_equals_sql(self, query, results, data_dir):
-        assert_same_table(results[query].result(), run_sql(EXACT_QUERIES[query], data_dir))
+@pytest.mark.parametrize(("data", "query"), CASES)
+def test_the_query_equals_its_sql(data, query, results_on, data_dirs):
+    assert_same_table(results_on(data)[query].result(), run_sql(EXACT_QUERIES[query], data_dirs[data]))

@@ -66,6 +66,12 @@ def test_the_hot_key_table_is_bounded_by_the_number_of_partitions(spark, cluster
     assert [slices for _, slices in hot.table.collect()] == [16] * 4
 
 
+def test_a_task_that_is_run_again_in_another_row_order_picks_the_same_slices(cluster_plans, skewed):
+    rows = skewed.withColumn("v", F.monotonically_increasing_id() % 5)
+    hot = find_hot_keys(rows, "key")
+    assert rows_of(hot.scatter(rows, "slice")) == rows_of(hot.scatter(rows.sortWithinPartitions(F.desc("v")), "slice"))
+
+
 def test_sorting_spreads_a_hot_value(spark, cluster_plans, skewed):
     ordered = ordering.sort_evenly(skewed, ["key"])
     keys = [row.key for row in ordered.collect()]
