@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from catchment.folders import publishing
 from catchment.plans.lineage import cached
 from catchment.sources.layouts import OK, Layout
+from catchment.sources.sinks import as_text
 
 # Readers of an output folder skip names that start with an underscore.
 _REJECTED = "_rejected"
@@ -46,7 +47,7 @@ class Run:
 
     def write(self, rows: DataFrame, line: Column) -> None:
         """Write the job's result, one line per row."""
-        rows.select(line).write.mode("append").text(self._draft)
+        as_text(rows, line).write.mode("append").text(self._draft)
 
 
 @contextmanager

@@ -6,15 +6,13 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from catchment.functions.tasks import place_in_partition
 from catchment.plans.lineage import materialize
 from catchment.plans.skew import HotKeys, find_hot_keys, fingerprint
 from catchment.sources.tables import small_table
 
 Keys = Sequence[Column | str]
 
-# monotonically_increasing_id counts the rows of a partition in its lowest 33 bits.
-_ROW_MASK = (1 << 33) - 1
-
 
 def sort_evenly(rows: DataFrame, order: Keys) -> DataFrame:
     """Sort globally. Rows that tie may land in neighbouring partitions, so a hot value fills several tasks."""
@@ -27,11 +25,8 @@ def with_position(rows: DataFrame, order: Keys, name: str = "position") -> DataF
     Each sorted range numbers its own rows, and is shifted by the sizes of the ranges before it. The ranges
     are stored, because Spark would draw other boundaries if it sorted again.
     """
-    ranges = materialize(
-        sort_evenly(rows, order).selectExpr(
-            "*", "spark_partition_id() AS _range", f"monotonically_increasing_id() & {_ROW_MASK} AS _place"
-        )
-    ).rows
+    located = {"_range": F.spark_partition_id(), "_place": place_in_partition()}
+    ranges = materialize(sort_evenly(rows, order).withColumns(located)).rows
     sizes = dict(sorted(ranges.groupBy("_range").count().collect()))
     starts = list(accumulate(sizes.values(), initial=1))[:-1]
     shifts = small_table(rows.sparkSession, "_range int, _start bigint", {"_range": list(sizes), "_start": starts})

@@ -12,13 +12,17 @@ from pyspark.sql.types import StructType
 
 from catchment.folders import OwnedFolder, qualified
 from catchment.sources.layouts import RecordLayout
-from catchment.sources.sinks import write_delimited
 from catchment.sources.text import scan_lenient
 
 _TABLE_NAME = re.compile(r"\w+(\.\w+){0,2}", re.ASCII)
 
-# The CSV reader cannot switch quoting off, so it is given a quote character that no line can hold.
-_UNQUOTED = {"sep": ",", "quote": "\r", "linesep": "\n", "header": "false"}
+# In a table's own files every field is quoted and none is trimmed, so that any text reads back verbatim.
+_CSV_OPTIONS = {
+    "escape": '"',
+    "quoteall": "true",
+    "ignoreleadingwhitespace": "false",
+    "ignoretrailingwhitespace": "false",
+}
 
 
 class TextTable:
@@ -38,7 +42,7 @@ class TextTable:
             folder = OwnedFolder(self._spark, self._prefix)
             folder.create()
             schema = StructType.fromDDL(self._layout.schema)
-            self._spark.catalog.createTable(self._name, folder.path, "csv", schema, **_UNQUOTED)
+            self._spark.catalog.createTable(self._name, folder.path, "csv", schema, **_CSV_OPTIONS)
 
     def recreate(self) -> None:
         """Drop any table of this name, and create an empty one."""
@@ -49,7 +53,8 @@ class TextTable:
         """Replace all rows by those of the text files at ``path``. Faulty fields become null."""
         self._require_own_format()
         folder = OwnedFolder(self._spark, self._prefix)
-        write_delimited(scan_lenient(self._spark, path, self._layout, skip_blank=skip_blank), folder.path)
+        rows = scan_lenient(self._spark, path, self._layout, skip_blank=skip_blank)
+        rows.write.options(**_CSV_OPTIONS).csv(folder.path)
         self._spark.sql(f"ALTER TABLE {self._name} SET LOCATION {{folder}}", folder=folder.path)
         self._spark.catalog.refreshTable(self._name)
 
@@ -61,5 +66,5 @@ class TextTable:
         details = json.loads(self._spark.sql(f"DESCRIBE EXTENDED {self._name} AS JSON").first()[0])
         declared = StructType.fromDDL(self._layout.schema)
         options = {key.lower(): value for key, value in details.get("storage_properties", {}).items()}
-        if self.read().schema != declared or not _UNQUOTED.items() <= options.items():
+        if self.read().schema != declared or not _CSV_OPTIONS.items() <= options.items():
             raise ValueError(f"{self._name} is not a text table of ({self._layout.schema}); recreate it first")

@@ -5,17 +5,32 @@ Sorted rows stay sorted across the part files, taken in the order of their names
 """
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from catchment.folders import publishing
 from catchment.functions.formatting import delimited, key_value
+from catchment.functions.tasks import place_in_partition
 from catchment.plans.skew import fingerprint
 from catchment.settings import SHUFFLE_PARTITIONS
 
+_BYTE_ORDER_MARK = "\ufeff"
+
+
+def as_text(rows: DataFrame, line: Column | str, *keep: str) -> DataFrame:
+    """The columns ``keep`` and one ``line`` per row, ready for the text writer.
+
+    Readers drop a byte-order mark at the start of a file. So where a task's first line happens to start with
+    that character, a real mark goes before it.
+    """
+    at_risk = (place_in_partition() == 0) & F.col("line").startswith(_BYTE_ORDER_MARK)
+    intact = F.when(at_risk, F.concat(F.lit(_BYTE_ORDER_MARK), "line")).otherwise(F.col("line"))
+    return rows.select(*keep, line).toDF(*keep, "line").withColumn("line", intact)
+
 
 def write_lines(rows: DataFrame, path: str, line: Column | str, *, replace: bool = False) -> None:
     """Write one line of text per row."""
     with publishing(rows.sparkSession, path, replace=replace) as draft:
-        rows.select(line).write.text(draft)
+        as_text(rows, line).write.text(draft)
 
 
 def write_delimited(rows: DataFrame, path: str, *, separator: str = ",", replace: bool = False) -> None:
@@ -46,6 +61,6 @@ def restore_files(lines: DataFrame, path: str, *, replace: bool = False) -> None
 
     Each file becomes a ``file_id=<id>`` folder of consecutive parts, so many tasks can write a huge one.
     """
-    ordered = lines.orderBy("file_id", "line_no").select("file_id", "line")
+    ordered = as_text(lines.orderBy("file_id", "line_no"), "line", "file_id")
     with publishing(lines.sparkSession, path, replace=replace) as draft:
         ordered.write.partitionBy("file_id").text(draft)

@@ -27,7 +27,7 @@ _BAD_NUMBERS = ["", " 1.5", "1.5\t", "NaN", "Infinity", "-inf", "1e999", "1d", "
 _ODD_INTEGERS = ["007", "+7", "-0", "0" * 30 + "7", str(HIGHEST), str(LOWEST)]
 _ODD_NUMBERS = ["+1.5", "5.", ".5", "-0.0", "1E+1", "25e-1", "1e-999", "3." + "3" * 40]
 _ODD_TEXTS = [" padded ", "tab\there", '"quoted"', '"open', "#hash", "\\N", "back\\", "é", "e\u0301", "🌿", "～"]
-_ODD_TEXTS += ["\x00nul\x00", "line\u2028break", "NULL", "  ", "x" * 5_000]
+_ODD_TEXTS += ["\x00nul\x00", "line\u2028break", "\ufeffmark", "NULL", "  ", "x" * 5_000]
 
 
 def write_dataset(folder: Path, tables: Tables) -> str:

@@ -103,6 +103,16 @@ def test_sinks_neither_quote_nor_trim(spark, tmp_path):
     assert output_lines(tmp_path / "keyed") == [' "a,b" \t1.5', "c"]
 
 
+def test_a_name_that_starts_like_a_byte_order_mark_survives_files_and_tables(spark, tmp_path):
+    rows = [("\ufeffAnn", dno, "Road") for dno in range(6)]
+    sinks.write_delimited(spark.createDataFrame(rows, EMPLOYEE.schema).coalesce(2), str(tmp_path / "files"))
+    assert rows_of(text.scan_strict(spark, str(tmp_path / "files"), EMPLOYEE)) == rows
+    table = TextTable(spark, "marked", EMPLOYEE, str(tmp_path))
+    table.recreate()
+    table.load(str(tmp_path / "files"))
+    assert rows_of(table.read()) == rows
+
+
 def test_an_existing_output_is_refused_or_else_kept_under_another_name(spark, tmp_path):
     output = tmp_path / "output"
     write_text(output / "part-0", ["old"])
