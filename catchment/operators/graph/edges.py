@@ -1,14 +1,13 @@
 """Edge tables, and sending values along them."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from catchment.operators.joins import lookup_join
 from catchment.operators.ordering import sort_evenly
-from catchment.plans.lineage import Counted, is_small, materialize
+from catchment.plans.lineage import Counted, is_small, materialized
 from catchment.plans.skew import HotKeys, find_hot_keys
 
 
@@ -42,18 +41,13 @@ def symmetrize(edges: DataFrame) -> DataFrame:
     )
 
 
-@contextmanager
-def neighbour_table(edges: DataFrame) -> Iterator[Counted]:
+def neighbour_table(edges: DataFrame) -> AbstractContextManager[Counted]:
     """During the block, a stored table of :func:`links` in both directions, with their edges counted as ``weight``.
 
     It is in order of ``dst``, so a task that follows it can combine all that it sends to one vertex.
     """
     pairs = symmetrize(edges).selectExpr("low_id AS src", "high_id AS dst", "forward_edges + backward_edges AS weight")
-    table = materialize(sort_evenly(both_ways(pairs), ["dst"]))
-    try:
-        yield table
-    finally:
-        table.discard()
+    return materialized(sort_evenly(both_ways(pairs), ["dst"]))
 
 
 def listed_or_looped(listed: DataFrame, edges: DataFrame) -> DataFrame:

@@ -82,6 +82,16 @@ def materialize(rows: DataFrame, **metrics: Column) -> Stored:
     return Stored(spark.read.schema(rows.schema).parquet(folder.path), measured["count"], measured, folder)
 
 
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[Stored]:
+    """Like :func:`materialize`, but the storage is freed at the end of the block."""
+    stored = materialize(rows)
+    try:
+        yield stored
+    finally:
+        stored.discard()
+
+
 def supersede(old: Stored | Sequence[Stored], rows: DataFrame, **metrics: Column) -> Stored:
     """Materialize ``rows``, such as the next state of a loop, then free what they were made from."""
     new = materialize(rows, **metrics)

@@ -8,7 +8,7 @@ from catchment.functions.times import utc_day
 from catchment.operators.graph import traversal
 from catchment.operators.graph.edges import whole_edges
 from catchment.operators.ordering import first_n_per_group
-from catchment.plans.lineage import cached, is_small, materialize
+from catchment.plans.lineage import is_small, materialized
 from catchment.sources.versioned import AppendTable, UpsertTable
 from catchment.streaming.runner import for_each_batch, for_each_update
 
@@ -78,12 +78,12 @@ class DistinctEdges:
     def _add_unseen(self, arrived: DataFrame, batch_id: int) -> None:
         if self.table.has(batch_id):
             return
-        with cached(arrived.groupBy(*_PAIR).agg(F.min("batch_no").alias("first_batch_no"))) as pairs:
+        with materialized(arrived.groupBy(*_PAIR).agg(F.min("batch_no").alias("first_batch_no"))) as pairs:
             seen = self.table.read(batch_id - 1)
-            if is_small(pairs.sparkSession, pairs.count()):
+            if is_small(arrived.sparkSession, pairs.count):
                 # A small batch picks its few known pairs out of the table, which then needs no shuffle.
-                seen = seen.join(F.broadcast(pairs), _PAIR, "semi")
-            self.table.append(pairs.join(seen, _PAIR, "anti"), batch_id)
+                seen = seen.join(F.broadcast(pairs.rows), _PAIR, "semi")
+            self.table.append(pairs.rows.join(seen, _PAIR, "anti"), batch_id)
 
 
 class PartitionLabels:
@@ -108,8 +108,7 @@ class PartitionLabels:
         if batch_id == 0:
             self.table.upsert(traversal.spread_labels(new_edges, self._seeds, self._rounds).rows, batch_id)
             return
-        known = materialize(self.table.read(batch_id - 1))
-        changes = traversal.improved_labels(known, new_edges, self.edges.read(batch_id), self._rounds)
+        with materialized(self.table.read(batch_id - 1)) as known:
+            changes = traversal.improved_labels(known, new_edges, self.edges.read(batch_id), self._rounds)
         self.table.upsert(changes.rows, batch_id)
-        known.discard()
         changes.discard()

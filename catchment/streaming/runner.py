@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from catchment.plans.lineage import cached
+from catchment.plans.lineage import materialized
 
 # Without a watermark the state only grows, so it is kept off the heap unless the session says otherwise.
 _STATE_DEFAULTS = {
@@ -45,10 +45,9 @@ def for_each_update(
     """Like :func:`for_each_batch`, for a streaming aggregate: the rows are the groups that the batch changed."""
 
     def handle(changes: DataFrame, batch_id: int) -> None:
-        with cached(changes):
-            # Reading the changes is what commits the state, so it must happen even if ``apply`` skips a replay.
-            changes.count()
-            apply(changes, batch_id)
+        # Reading the changes is what updates the state. That must happen once, however ``apply`` uses them.
+        with materialized(changes) as stored:
+            apply(stored.rows, batch_id)
 
     with _defaults(aggregate.sparkSession, _STATE_DEFAULTS):
         return writer(aggregate, f"{folder}/checkpoint", interval).outputMode("update").foreachBatch(handle).start()
