@@ -1,5 +1,8 @@
 """List operations that are safe on empty lists."""
 
+import json
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,3 +20,8 @@ def tail(values: Column | str) -> Column:
 def or_empty(values: Column | str) -> Column:
     """The list, or an empty one in place of null."""
     return F.coalesce(values, F.array())
+
+
+def constant_array(numbers: Iterable[float], element_type: str) -> Column:
+    """A literal list of numbers. It reaches Spark as one string, which is quick however long the list is."""
+    return F.split(F.lit(",".join(map(json.dumps, numbers))), ",").cast(f"array<{element_type}>")

@@ -35,6 +35,12 @@ def connected_components(listed: DataFrame, edges: DataFrame, seeds: DataFrame)
     return lookup_join(members.select("id", "name"), materialize(summary), "name").drop("name")
 
 
+def component_names(edges: DataFrame) -> Stored:
+    """The ``id`` of every vertex with a link, and a ``name`` that it shares with exactly those joined to it."""
+    levels = _contract(edges)
+    return supersede(levels, _final_names(levels) if levels else edges.selectExpr("src AS id", "src AS name").limit(0))
+
+
 def _renamed(name: Column, levels: range) -> Column:
     """What a vertex without neighbours is called after ``levels``."""
     return reduce(lambda current, level: F.xxhash64(F.lit(level), current), levels, name)

@@ -6,10 +6,10 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from catchment.functions.arrays import constant_array
 from catchment.functions.tasks import place_in_partition
 from catchment.plans.lineage import materialize
 from catchment.plans.skew import HotKeys, find_hot_keys, fingerprint
-from catchment.sources.tables import small_table
 
 Keys = Sequence[Column | str]
 
@@ -27,10 +27,10 @@ def with_position(rows: DataFrame, order: Keys, name: str = "position") -> DataF
     """
     located = {"_range": F.spark_partition_id(), "_place": place_in_partition()}
     ranges = materialize(sort_evenly(rows, order).withColumns(located)).rows
-    sizes = dict(sorted(ranges.groupBy("_range").count().collect()))
-    starts = list(accumulate(sizes.values(), initial=1))[:-1]
-    shifts = small_table(rows.sparkSession, "_range int, _start bigint", {"_range": list(sizes), "_start": starts})
-    return ranges.join(F.broadcast(shifts), "_range").select(*rows.columns, F.expr("_start + _place").alias(name))
+    sizes = dict(ranges.groupBy("_range").count().collect())
+    starts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=1)
+    position = constant_array(starts, "bigint")[F.col("_range")] + F.col("_place")
+    return ranges.select(*rows.columns, position.alias(name))
 
 
 def with_position_in_group(

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from catchment.plans.lineage import materialize
 from catchment.settings import SHUFFLE_PARTITIONS, SLICE_ROWS
 
 # A key right at the threshold is expected this many times in the sample.
@@ -15,9 +16,10 @@ def fingerprint(rows: DataFrame) -> Column:
     """A number for spreading rows over tasks, which follows from a row's values and its input partition.
 
     That separates even a mass of exact copies. Unlike a random number, it comes out the same when a lost
-    task is run again, so no row is lost or doubled.
+    task is run again, so no row is lost or doubled. Columns that Spark cannot hash take no part.
     """
-    return F.xxhash64(*rows.columns, F.spark_partition_id())
+    hashable = [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+    return F.xxhash64(*hashable, F.spark_partition_id())
 
 
 @dataclass(frozen=True)
@@ -55,7 +57,7 @@ class HotKeys:
 
 
 def heaviest(loads: DataFrame) -> DataFrame | None:
-    """The rows of ``loads`` whose ``_slices`` exceed 1, as a local table; None if there are none.
+    """The rows of ``loads`` whose ``_slices`` exceed 1, as a stored table; None if there are none.
 
     With P shuffle partitions, at most P keys can carry more than a partition's fair share, and more than a
     few slices per partition even out nothing further. So the table is bounded by P, whatever the data.
@@ -63,8 +65,11 @@ def heaviest(loads: DataFrame) -> DataFrame | None:
     spark = loads.sparkSession
     partitions = SHUFFLE_PARTITIONS.of(spark)
     top = loads.where("_slices > 1").orderBy(F.desc("_slices")).limit(partitions)
-    found = top.withColumn("_slices", F.least("_slices", F.lit(4 * partitions))).toArrow()
-    return spark.createDataFrame(found) if found.num_rows else None
+    found = materialize(top.withColumn("_slices", F.least("_slices", F.lit(4 * partitions))))
+    if found.count:
+        return found.rows
+    found.discard()
+    return None
 
 
 def find_hot_keys(rows: DataFrame, key: str) -> HotKeys:
