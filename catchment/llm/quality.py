@@ -6,6 +6,7 @@ n-grams of log(trusted probability / raw probability), and a fixed threshold on
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -24,8 +25,11 @@ MIN_LOG_RATIO = math.log(0.8)
 
 _SYMBOL = "[#*$%&|<>]"
 
-# A token is a run of letters and digits, or a run of other marks.
-_TOKEN = r"[\p{L}\p{M}\p{N}]+|[^\p{L}\p{M}\p{N}\x20\x09-\x0D]+"
+# A word's place in its text takes the lowest bits of a 64-bit number, and a hash the others.
+_PLACE_BITS = 31
+
+# A token is a run of ASCII punctuation, or a run of other characters within a word.
+_TOKEN = r"[^\s\p{Punct}]+|\p{Punct}+"
 
 
 @dataclass(frozen=True)
@@ -103,32 +107,42 @@ def _measures(text: Column, own_words: Column, model: QualityModel) -> Column:
 
 
 def _repeated_words(own_words: Column) -> Column:
-    """Sorting the windows brings equal ones together, so a long text costs n log n and not n squared."""
+    """Sorting the windows brings equal ones together, so a long text costs n log n and not n squared.
+
+    They are sorted by hash first, which is cheap. Only those that share a hash are then compared by their words.
+    """
+
+    def window(at: Column) -> Column:
+        return F.struct(F.concat_ws(" ", *(own_words[at + step] for step in range(3))).alias("words"), at.alias("at"))
+
+    def hash_and_place(word: Column, at: Column) -> Column:
+        return F.shiftleft(F.xxhash64(word, own_words[at + 1], own_words[at + 2]), _PLACE_BITS).bitwiseOR(at)
+
+    hashed = F.transform(F.slice(own_words, 1, F.greatest(F.size(own_words) - 2, F.lit(0))), hash_and_place)
+    suspects = _with_partner(hashed, lambda one, other: F.shiftright(one.bitwiseXOR(other), _PLACE_BITS) == 0)
+    places = F.transform(F.array_distinct(suspects), lambda own: own.bitwiseAND(2**_PLACE_BITS - 1).cast("int"))
+    repeats = _with_partner(F.transform(places, window), lambda one, other: one["words"] == other["words"])
+    return F.size(F.array_distinct(F.flatten(F.transform(repeats, lambda own: F.sequence(own["at"], own["at"] + 2)))))
 
-    def window(word: Column, at: Column) -> Column:
-        return F.struct(F.concat_ws(" ", word, own_words[at + 1], own_words[at + 2]).alias("words"), at.alias("at"))
 
-    def repeats(ordered: Column) -> Column:
-        def equals_neighbour(own: Column, place: Column) -> Column:
-            before, after = (F.get(ordered, place + step)["words"] for step in (-1, 1))
-            return (own["words"] == before) | (own["words"] == after)
+def _with_partner(values: Column, alike: Callable[[Column, Column], Column]) -> Column:
+    """The values that are ``alike`` a neighbour once sorted, each listed once for every such neighbour."""
+    pairs = F.filter(_with_next(F.sort_array(values)), lambda pair: alike(pair["own"], pair["next"]))
+    return F.flatten(F.transform(pairs, lambda pair: F.array(pair["own"], pair["next"])))
 
-        return F.filter(ordered, equals_neighbour)
 
-    windows = F.transform(F.slice(own_words, 1, F.greatest(F.size(own_words) - 2, F.lit(0))), window)
-    covered = F.transform(bind(F.sort_array(windows), repeats), lambda own: F.sequence(own["at"], own["at"] + 2))
-    return F.size(F.array_distinct(F.flatten(covered)))
+def _with_next(values: Column) -> Column:
+    """Each of the values as ``own``, with the ``next`` one, which is null at the end."""
+    return bind(values, lambda own: F.arrays_zip(own.alias("own"), F.slice(own, 2, F.size(own)).alias("next")))
 
 
 def _token_pairs(text: Column) -> Column:
-    """Each ``token`` of a text with the ``next`` one, which is null at the end."""
-    tokens = F.regexp_extract_all(text, F.lit(_TOKEN), 0)
-    return bind(tokens, lambda own: F.arrays_zip(own.alias("token"), F.slice(own, 2, F.size(own)).alias("next")))
+    return _with_next(F.regexp_extract_all(text, F.lit(_TOKEN), 0))
 
 
 def _buckets(pair: Column, buckets: int) -> list[Column]:
     """The buckets of the unigram and of the bigram that start at a token."""
-    hashes = F.hash(pair["token"]), F.hash(pair["token"], F.lit(0), pair["next"])
+    hashes = F.hash(pair["own"]), F.hash(pair["own"], F.lit(0), pair["next"])
     return [F.pmod(value, F.lit(buckets)) for value in hashes]
 
 
