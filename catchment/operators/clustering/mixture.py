@@ -17,6 +17,10 @@ _NEGLIGIBLE_LOG = -700.0
 # A distance beyond 1e150 counts as 1e150, since one overflow would turn every total into NaN.
 _GREATEST_COST = 1e300
 
+# Subtracting a number this many times larger than the result loses three digits. Beyond that, a step measures
+# the spread again, about the new means.
+_MAX_CANCELLATION = 1e3
+
 
 def fit_mixture(points: DataFrame, start: Centroids, steps: int = 5) -> DataFrame:
     """Expectation-maximization from components at ``start`` with variance 1 and equal weights.
@@ -26,19 +30,26 @@ def fit_mixture(points: DataFrame, start: Centroids, steps: int = 5) -> DataFram
     components, variances, weights = start, np.ones(len(start)), np.full(len(start), 1 / max(1, len(start)))
     with PointBlocks.of(points).cached() as blocks:
         for _ in range(steps):
-            totals = _share_totals(blocks, components.positions, variances, weights)
+            model = components.positions, variances, weights
+            totals = _share_totals(blocks, *model, about=components.positions)
             kept = totals[:, 0] >= MIN_SHARE_TOTAL
-            shares, costs, sums = totals[kept, 0], totals[kept, 1], totals[kept, 2:]
-            means = sums / shares[:, None]
+            shares, means = totals[kept, 0], totals[kept, 2:] / totals[kept, :1]
             # Costs were taken about the old means; moving to the new ones lowers them by the squared shift.
             shifts = np.square(means - components.positions[kept]).sum(axis=1)
-            variances = np.maximum((costs / shares - shifts) / 2, MIN_VARIANCE)
+            spreads = totals[kept, 1] / shares - shifts
+            if not np.all(shifts <= _MAX_CANCELLATION * np.maximum(spreads, MIN_VARIANCE)):
+                moved = components.positions.copy()
+                moved[kept] = means
+                spreads = _share_totals(blocks, *model, about=moved)[kept, 1] / shares
+            variances = np.maximum(spreads / 2, MIN_VARIANCE)
             components, weights = Centroids(components.ids[kept], means), shares / shares.sum()
     return components.to_frame(points.sparkSession, variance=variances, weight=weights)
 
 
-def _share_totals(blocks: PointBlocks, means: np.ndarray, variances: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """Per component, the total of its shares, and the share-weighted totals of squared distance, x and y."""
+def _share_totals(
+    blocks: PointBlocks, means: np.ndarray, variances: np.ndarray, weights: np.ndarray, about: np.ndarray
+) -> np.ndarray:
+    """Per component, its total share, and the share-weighted totals of squared distance from ``about``, x and y."""
     shape = (len(means), 4)
     log_heights = np.log(weights / variances)
 
@@ -53,6 +64,8 @@ def _share_totals(blocks: PointBlocks, means: np.ndarray, variances: np.ndarray,
             shares = np.zeros_like(logs)
             shares[counted] = np.exp(logs[counted])
             shares /= shares.sum(axis=1, keepdims=True)
+            if about is not means:
+                costs = kernels.squared_distances(block[rows], about).clip(max=_GREATEST_COST)
             totals += np.column_stack([shares.sum(axis=0), (shares * costs).sum(axis=0), shares.T @ block[rows]])
         return totals
 
