@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from catchment.functions.numbers import is_finite
@@ -49,9 +50,9 @@ class PointBlocks:
         return PointBlocks(self.rows.mapInArrow(run, "width bigint, cells binary"), packed=True)
 
     @contextmanager
-    def cached(self) -> Iterator["PointBlocks"]:
-        """The same points, packed and cached during the block."""
-        with cached(self.transform(np.asarray).rows) as rows:
+    def cached(self, arrange: BlockFunction = np.asarray) -> Iterator["PointBlocks"]:
+        """The same points, packed as ``arrange`` orders each block, and cached during the ``with`` block."""
+        with cached(self.transform(arrange).rows) as rows:
             yield PointBlocks(rows, packed=True)
 
     def total(self, measure: BlockFunction, shape: tuple[int, ...]) -> np.ndarray:
@@ -74,28 +75,33 @@ class PointBlocks:
 
     def best(self, score: BlockFunction, n: int) -> np.ndarray:
         """The ``n`` distinct pairs of highest ``score`` and position, as positions; ties by ascending coordinates."""
-        packed = self.packed
+        return self._least(lambda block, _: -score(block), n)[:, 1:]
 
-        def run(batches):
-            kept = []
-            for block in kernels.unpack(batches, packed):
-                scored = np.column_stack([-score(block), block])
-                kept = [kernels.least_rows(np.vstack([*kept, scored]), n)]
-            for rows in kept:
-                yield pa.record_batch({"row": kernels.as_lists(pa.array(rows.ravel()), len(rows))})
+    def sample(self, importance: BlockFunction, n: int, seed: int = 0) -> tuple[np.ndarray, np.ndarray]:
+        """At most ``n`` points, drawn by their positive ``importance``, and the number that each stands for.
 
-        top = self.rows.mapInArrow(run, "row array<double>").distinct().orderBy("row").limit(n)
-        return _matrix_of(top)[:, 1:]
-
-    def take(self, at_most: int) -> np.ndarray:
-        """Up to ``at_most`` of the points as one local matrix, in no particular order."""
+        Each point's priority is its importance over a uniform variate, and the highest priorities are kept
+        (Duffield, Lund and Thorup, 2007). The next priority gives weights under which all sums are unbiased.
+        """
+        drawn = self._least(lambda block, random: random.random(len(block)) / importance(block), n + 1, seed)
+        points = drawn[:n, 1:]
+        if len(drawn) <= n:
+            return points, np.ones(len(points))
+        return points, 1 / np.minimum(importance(points) * drawn[n, 0], 1)
+
+    def _least(self, key: Callable[[np.ndarray, np.random.Generator], np.ndarray], n: int, seed: int = 0) -> np.ndarray:
+        """The first ``n`` distinct rows of ``key`` and position. Each task passes on only its own first ``n``."""
         packed = self.packed
 
         def run(batches):
+            kept, random = [], np.random.default_rng([seed, TaskContext.get().partitionId()])
             for block in kernels.unpack(batches, packed):
-                yield pa.record_batch({"row": kernels.as_lists(pa.array(block.ravel()), len(block))})
+                keyed = np.column_stack([key(block, random), block])
+                kept = [kernels.least_rows(np.vstack([*kept, keyed]), n)]
+            for rows in kept:
+                yield pa.record_batch({"row": kernels.as_lists(pa.array(rows.ravel()), len(rows))})
 
-        return _matrix_of(self.rows.mapInArrow(run, "row array<double>").limit(at_most))
+        return _matrix_of(self.rows.mapInArrow(run, "row array<double>").distinct().orderBy("row").limit(n))
 
 
 def _matrix_of(lists: DataFrame) -> np.ndarray:

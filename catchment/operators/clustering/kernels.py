@@ -117,6 +117,11 @@ def least_rows(rows: np.ndarray, n: int) -> np.ndarray:
     return np.unique(rows[rows[:, 0] <= cutoff] + 0.0, axis=0)[:n]
 
 
+def by_first_column(block: np.ndarray) -> np.ndarray:
+    """The rows in ascending order of their first column, so that those with one value there are a slice."""
+    return block[np.argsort(block[:, 0], kind="stable")]
+
+
 def generator_for(block: np.ndarray, *seeds: int) -> np.random.Generator:
     """Random numbers that depend on the block's content, so a task that is run again draws the same."""
     return np.random.default_rng([*seeds, zlib.crc32(block.tobytes(order="F"))])

@@ -77,7 +77,7 @@ def fit_per_delivery(points: DataFrame, start: Centroids, steps: int = STEPS) ->
     """
     deliveries = (row.batch_no for row in points.select("batch_no").distinct().toLocalIterator())
     waves = batched(deliveries, max(1, _CENTROIDS_PER_PASS // max(1, len(start))))
-    with PointBlocks.of(points, ["batch_no", *XY]).cached() as blocks:
+    with PointBlocks.of(points, ["batch_no", *XY]).cached(kernels.by_first_column) as blocks:
         fitted = [materialize(_fit_deliveries(blocks, wave, start, steps)) for wave in waves]
     models = concatenate(fitted).rows if fitted else points.sparkSession.createDataFrame([], _DELIVERY_SCHEMA)
 
@@ -88,7 +88,8 @@ def fit_per_delivery(points: DataFrame, start: Centroids, steps: int = STEPS) ->
 
 def _fit_deliveries(blocks: PointBlocks, deliveries: tuple[int, ...], start: Centroids, steps: int) -> DataFrame:
     def points_for(block, index):
-        return block[block[:, 0] == deliveries[index], 1:]
+        first, stop = np.searchsorted(block[:, 0], [deliveries[index], deliveries[index] + 0.5])
+        return block[first:stop, 1:]
 
     outcomes = lloyd.step_together(blocks, [start] * len(deliveries), points_for=points_for)
     for _ in range(steps - 1):
@@ -112,7 +113,7 @@ def fit_on_sample(
 
     The first step is exact. It tells each point's share of its cluster's size and cost, and points are drawn
     in proportion to these, so that neither small clusters nor far outliers are missed. The other steps run
-    on that weighted sample, of about ``per_cluster`` points per centroid and never more than twice as many.
+    on that weighted sample, which has at most ``per_cluster`` times as many points as there are centroids.
     """
     centres = start.positions
     with PointBlocks.of(points).cached() as blocks:
@@ -121,14 +122,9 @@ def fit_on_sample(
             return first.occupied()
         sizes, cluster_costs = first.counts, first.costs.clip(min=np.finfo(float).tiny)
 
-        def draw(block):
+        def importance(block):
             winners, costs = kernels.nearest(block, centres)
-            chances = np.fmin(per_cluster * (1 / sizes[winners] + costs / cluster_costs[winners]) / 2, 1)
-            drawn = kernels.generator_for(block, seed).random(len(block)) < chances
-            return np.column_stack([1 / chances[drawn], block[drawn]])
-
-        sample = blocks.transform(draw).take(2 * per_cluster * len(start))
-        fitted = first.moved()
-        if len(sample):
-            fitted = lloyd.fit_summary(sample[:, 1:], sample[:, 0], fitted, steps - 1)
-        return lloyd.step(blocks, fitted).occupied()
+            return np.fmin(1 / sizes[winners] + costs / cluster_costs[winners], 2)
+
+        sample, weights = blocks.sample(importance, per_cluster * len(start), seed)
+        return lloyd.step(blocks, lloyd.fit_summary(sample, weights, first.moved(), steps - 1)).occupied()

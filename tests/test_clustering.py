@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from catchment.operators.clustering import assignment, density, hierarchy, kernels, lloyd, mixture, reports, variants
 from catchment.operators.clustering import centroids as centroids_module
-from catchment.operators.clustering.blocks import usable_points
+from catchment.operators.clustering.blocks import PointBlocks, usable_points
 from catchment.operators.clustering.centroids import Centroids, ModelHistory
 from catchment.operators.clustering.sums import merge_partial_sums
 from catchment.sources.tables import load_table
@@ -185,3 +185,27 @@ def test_density_peaks_are_found_beyond_the_densest_cells(spark, monkeypatch):
     far = [(2.0**54, 0), (2.0**54 + 4, 0), (1e300, 0)]
     peaks = rows_of(density.density_peaks(points_at(spark, slope + far), k=4))
     assert peaks == [(0, 0.5, -0.5, 9), *((cid, x, y, 1) for cid, (x, y) in enumerate(far, start=1))]
+
+
+@pytest.mark.parametrize("offset", [0, 1e6, 1e8])
+def test_a_component_that_moves_far_gets_its_variance_about_the_new_mean(spark, offset):
+    noise = np.random.default_rng(2).normal(size=(400, 2))
+    points = np.vstack([noise[:200] + [offset, 3], 2 * noise[200:] + [offset, -3]])
+    means, variances, weights = np.array([(0.0, 50.0), (0.0, -50.0)]), np.ones(2), np.full(2, 0.5)
+    fitted = np.array(rows_of(mixture.fit_mixture(points_at(spark, points), centroids_at(*means))))
+    for _ in range(5):
+        logs = np.log(weights / variances) - brute_force.squared_distances(points, means) / (2 * variances)
+        shares = np.exp(logs - logs.max(axis=1, keepdims=True))
+        shares /= shares.sum(axis=1, keepdims=True)
+        means, weights = shares.T @ points / shares.sum(axis=0)[:, None], shares.mean(axis=0)
+        variances = (shares * brute_force.squared_distances(points, means)).sum(axis=0) / shares.sum(axis=0) / 2
+    assert fitted[:, 1:] == pytest.approx(np.column_stack([means, variances, weights]), rel=1e-7)
+
+
+def test_a_sample_has_its_exact_size_and_weights_that_treat_all_partitions_alike(spark):
+    copies = PointBlocks.of(spark.range(0, 80_000, 1, 8).selectExpr("double(id DIV 20000) AS x", "0D AS y"))
+    sample, weights = copies.sample(lambda block: 1 + block[:, 0], 2_000)
+    assert len(sample) == 2_000
+    assert np.bincount(sample[:, 0].astype(int), weights) == pytest.approx([20_000] * 4, rel=0.2)
+    few = PointBlocks.of(points_at(spark, [(1, 1)] * 3))
+    assert few.sample(lambda block: block[:, 0], 3)[1].tolist() == [1, 1, 1]
