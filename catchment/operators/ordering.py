@@ -58,6 +58,12 @@ def first_n(rows: DataFrame, order: Keys, n: int, name: str = "position") -> Dat
     return rows.orderBy(*order).limit(n).withColumn(name, F.row_number().over(Window.orderBy(*order)))
 
 
+def number_few(rows: DataFrame, order: Keys, at_most: int, what: str, name: str = "position") -> DataFrame:
+    """All rows of a small table, numbered from 1 in ``order``. Reading more than ``at_most`` of ``what`` fails."""
+    checked = F.when(F.col(name) <= at_most, F.col(name)).otherwise(F.raise_error(f"more than {at_most} {what}"))
+    return first_n(rows, order, at_most + 1, name).withColumn(name, checked)
+
+
 def first_n_per_group(rows: DataFrame, groups: Keys, order: Keys, n: int, name: str = "position") -> DataFrame:
     """The first ``n`` rows of each group in ``order``, numbered from 1.
 

@@ -6,11 +6,13 @@ half-loaded table and a failed load changes nothing. Folders of earlier loads ar
 
 import json
 import re
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from catchment.folders import OwnedFolder, qualified
+from catchment.plans.lineage import is_single_machine
 from catchment.sources.layouts import RecordLayout
 from catchment.sources.text import scan_lenient
 
@@ -25,6 +27,14 @@ _CSV_OPTIONS = {
 }
 
 
+def shared_warehouse(spark: SparkSession) -> str:
+    """The session's warehouse. Spark's default is a folder on one machine, and is refused on a cluster."""
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    if not is_single_machine(spark) and warehouse == f"file:{Path.cwd()}/spark-warehouse":
+        raise ValueError("name a storage folder, or set spark.sql.warehouse.dir to one that all executors share")
+    return warehouse
+
+
 class TextTable:
     """A named table with the columns of ``layout``, stored under ``storage`` or else in the warehouse."""
 
@@ -34,7 +44,7 @@ class TextTable:
         self._spark = spark
         self._layout = layout
         self._name = ".".join(f"`{part}`" for part in name.split("."))
-        self._prefix = qualified(spark, f"{storage or spark.conf.get('spark.sql.warehouse.dir')}/{name}")
+        self._prefix = qualified(spark, f"{storage or shared_warehouse(spark)}/{name}")
 
     def create_if_missing(self) -> None:
         """Create the table, empty, unless one of its name exists."""

@@ -10,21 +10,24 @@ from pyspark.sql import functions as F
 from catchment.folders import publishing
 from catchment.functions.formatting import delimited, key_value
 from catchment.functions.tasks import place_in_partition
+from catchment.operators.joins import lookup_join
+from catchment.plans.lineage import materialize
 from catchment.plans.skew import fingerprint
 from catchment.settings import SHUFFLE_PARTITIONS
 
 _BYTE_ORDER_MARK = "\ufeff"
 
 
-def as_text(rows: DataFrame, line: Column | str, *keep: str) -> DataFrame:
+def as_text(rows: DataFrame, line: Column | str, *keep: str, starts_file: Column | bool = False) -> DataFrame:
     """The columns ``keep`` and one ``line`` per row, ready for the text writer.
 
-    Readers drop a byte-order mark at the start of a file. So where a task's first line happens to start with
-    that character, a real mark goes before it.
+    Readers drop a byte-order mark at the start of a file. So a real mark goes before a line that happens to start
+    with that character, if it is the first of its task or ``starts_file`` holds.
     """
-    at_risk = (place_in_partition() == 0) & F.col("line").startswith(_BYTE_ORDER_MARK)
+    is_first = (place_in_partition() == 0) | starts_file
+    at_risk = F.col("is_first") & F.col("line").startswith(_BYTE_ORDER_MARK)
     intact = F.when(at_risk, F.concat(F.lit(_BYTE_ORDER_MARK), "line")).otherwise(F.col("line"))
-    return rows.select(*keep, line).toDF(*keep, "line").withColumn("line", intact)
+    return rows.select(*keep, line, is_first).toDF(*keep, "line", "is_first").select(*keep, intact.alias("line"))
 
 
 def write_lines(rows: DataFrame, path: str, line: Column | str, *, replace: bool = False) -> None:
@@ -61,6 +64,10 @@ def restore_files(lines: DataFrame, path: str, *, replace: bool = False) -> None
 
     Each file becomes a ``file_id=<id>`` folder of consecutive parts, so many tasks can write a huge one.
     """
-    ordered = as_text(lines.orderBy("file_id", "line_no"), "line", "file_id")
+    starts_file = False
+    if lines.where(F.col("line").startswith(_BYTE_ORDER_MARK)).count():
+        firsts = materialize(lines.groupBy("file_id").agg(F.min("line_no").alias("first_line_no")))
+        lines, starts_file = lookup_join(lines, firsts, "file_id"), F.expr("line_no = first_line_no")
+    ordered = as_text(lines.orderBy("file_id", "line_no"), "line", "file_id", starts_file=starts_file)
     with publishing(lines.sparkSession, path, replace=replace) as draft:
         ordered.write.partitionBy("file_id").text(draft)

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from catchment.operators.ordering import number_few
 from catchment.plans.lineage import broadcast_if_small, materialize
 from catchment.sources.layouts import ADJACENCY, Layout, RecordLayout
 
@@ -42,11 +43,8 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def read_short_file(spark: SparkSession, path: str, max_lines: int) -> DataFrame:
     """``file``, ``line_no`` from 0 and ``line`` of a side input. Reading more than ``max_lines`` fails."""
-    place = F.row_number().over(Window.orderBy(*line_order()))
-    too_long = F.raise_error(f"{path} has more than {max_lines} lines")
-    line_no = F.when(place <= max_lines, place - 1).otherwise(too_long).cast("bigint")
-    lines = read_lines(spark, path).orderBy(*line_order()).limit(max_lines + 1)
-    return lines.select("file", line_no.alias("line_no"), "line")
+    lines = number_few(read_lines(spark, path), line_order(), max_lines, f"lines in {path}")
+    return lines.selectExpr("file", "bigint(position - 1) AS line_no", "line")
 
 
 def scan_strict(spark: SparkSession, path: str, layout: Layout) -> DataFrame:

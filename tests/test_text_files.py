@@ -1,11 +1,13 @@
 """Layouts, text readers, sinks and named tables. The faulty lines are made up for the tests."""
 
+from types import SimpleNamespace
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from catchment.sources import sinks, text
-from catchment.sources.catalog import TextTable
+from catchment.sources.catalog import TextTable, shared_warehouse
 from catchment.sources.layouts import ADJACENCY, EDGE, EMPLOYEE, POINT
 from catchment.sources.tables import LINES_SCHEMA
 from tests.support import configured, output_lines, rows_of, write_text
@@ -161,3 +163,11 @@ def test_a_table_of_another_format_must_be_recreated_before_a_load(spark, tmp_pa
 def test_a_table_name_cannot_smuggle_sql(spark):
     with pytest.raises(ValueError, match="not a table name"):
         TextTable(spark, "a; DROP TABLE b", EDGE)
+
+
+def test_a_cluster_refuses_the_default_warehouse_but_not_a_chosen_one(spark):
+    cluster = SimpleNamespace(conf=spark.conf, sparkContext=SimpleNamespace(master="yarn"))
+    with pytest.raises(ValueError, match="spark.sql.warehouse.dir"):
+        shared_warehouse(cluster)
+    cluster.conf = {"spark.sql.warehouse.dir": "file:/mounted/tables"}
+    assert shared_warehouse(cluster) == "file:/mounted/tables"
