@@ -9,8 +9,8 @@ from typing import Literal, get_args, get_origin
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
-from catchment.functions.formatting import delimited
-from catchment.jobs import average, convert, join, kmeans, partition, ranking, validation
+from catchment.folders import refuse_existing
+from catchment.jobs import average, convert, join, kmeans, models, partition, ranking, validation
 from catchment.queries.catalogue import save_query
 from catchment.session import job_session
 from catchment.sources.sinks import write_delimited
@@ -19,6 +19,12 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "kmeans": kmeans.fit,
     "kmeans-step": kmeans.one_step,
     "kmeans-step-combined": kmeans.one_step_keeping_empty,
+    "kmeans-converge": models.converge,
+    "grid-centroids": models.grid_centroids,
+    "learn-centroids": models.learn_centroids,
+    "cluster-tree": models.cluster_tree,
+    "label-points": models.label_points,
+    "export-partitions": models.export_partitions,
     "partition": partition.partition_with_saved_rounds,
     "partition-sizes": partition.partition,
     "in-degree": ranking.rank_files,
@@ -34,8 +40,6 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "query": save_query,
 }
 
-_PREVIEW_ROWS = 100
-
 _HELP = {
     "points": "files of x,y lines",
     "centroids": "file of x,y lines with the starting centroids",
@@ -50,7 +54,13 @@ _HELP = {
     "quarantine": "folder for the faulty lines",
     "intermediate": "folder for the vertex state of each round",
     "output": "folder for the result",
+    "state": "folder for the model of each step; a run continues from the last one there",
     "steps": "number of k-means steps",
+    "max_steps": "number of k-means steps after which the run ends in any case",
+    "tolerance": "the run ends once no centroid moves farther than this",
+    "clusters": "number of clusters",
+    "cell_size": "side of a grid cell",
+    "line_neighbours": "a longer neighbour list continues on further lines",
     "seeds_per_split": "how many of each split's first vertices become seeds",
     "rounds": "how many hops the labels spread",
     "split": "what counts as one input split",
@@ -74,7 +84,7 @@ def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Paramete
     else:
         command.add_argument(
             option,
-            type=int if parameter.annotation is int else str,
+            type=parameter.annotation if parameter.annotation in (int, float) else str,
             choices=get_args(parameter.annotation) if get_origin(parameter.annotation) is Literal else None,
             default=parameter.default,
             help=text if parameter.default is None else f"{text} (default: {parameter.default!r})",
@@ -88,34 +98,33 @@ def build_parser() -> argparse.ArgumentParser:
     for name, job in JOBS.items():
         summary = inspect.getdoc(job).splitlines()[0]
         command = commands.add_parser(name, help=summary, description=summary)
-        _, *parameters = inspect.signature(job).parameters.values()
-        for parameter in parameters:
+        for parameter in (_parameters(job) | _parameters(_deliver)).values():
             _add_parameter(command, parameter)
-        if all(parameter.name != "output" for parameter in parameters):
-            command.add_argument("--save-to", help=f"folder for all rows, instead of printing {_PREVIEW_ROWS}")
     return parser
 
 
-def _report(result: DataFrame, folder: str | None) -> None:
-    """Write all rows to ``folder``, or without one print the first few. Either way they are tab-separated."""
-    if folder:
-        write_delimited(result, folder, separator="\t")
-        return
-    lines = result.select(delimited(*result.columns, separator="\t")).take(_PREVIEW_ROWS + 1)
-    for (line,) in lines[:_PREVIEW_ROWS]:
-        print(line)
-    if len(lines) > _PREVIEW_ROWS:
-        print(f"These are the first {_PREVIEW_ROWS} rows; use --save-to to get them all.", file=sys.stderr)
+def _parameters(function: Callable) -> dict[str, inspect.Parameter]:
+    """All parameters but the first, by name."""
+    return dict(list(inspect.signature(function).parameters.items())[1:])
+
+
+def _deliver(result: DataFrame, output: str, *, replace: bool = False) -> None:
+    """Write, tab-separated and in their order, all rows of a job that has no output folder of its own."""
+    write_delimited(result, output, separator="\t", replace=replace)
 
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one job and return the exit status."""
     arguments = vars(build_parser().parse_args(argv))
-    name, save_to = arguments.pop("job"), arguments.pop("save_to", None)
+    name, output, replace = arguments["job"], arguments["output"], arguments["replace"]
+    own = {parameter: arguments[parameter] for parameter in _parameters(JOBS[name])}
+    spark = job_session(f"catchment {name}")
     try:
-        result = JOBS[name](job_session(f"catchment {name}"), **arguments)
-        if "output" not in arguments:
-            _report(result, save_to)
+        if not replace:
+            refuse_existing(spark, output)
+        result = JOBS[name](spark, **own)
+        if "output" not in own:
+            _deliver(result, output, replace=replace)
     except (FileExistsError, ValueError, AnalysisException) as error:
         print(f"catchment {name}: {error}", file=sys.stderr)
         return 1

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from catchment.functions.formatting import adjacency_line, delimited
 from catchment.jobs.run import running
-from catchment.operators.graph.adjacency import adjacency_pieces, explode_lists
+from catchment.operators.graph.adjacency import LINE_NEIGHBOURS, adjacency_pieces, explode_lists
 from catchment.sources.layouts import ADJACENCY, EDGE
 from catchment.sources.sinks import write_lines
 from catchment.sources.text import read_lines
@@ -20,12 +20,15 @@ def write_edge_list(
     return edges
 
 
-def write_adjacency(edges: DataFrame, output: str, *, replace: bool = False) -> DataFrame:
+def write_adjacency(
+    edges: DataFrame, output: str, *, line_neighbours: int = LINE_NEIGHBOURS, replace: bool = False
+) -> DataFrame:
     """Write edges as ``id,n1,n2,...`` lines, and return the rows of :func:`adjacency_pieces`.
 
-    A very long list takes several lines, which the partitioning jobs merge again.
+    A list of more than ``line_neighbours`` takes several lines. The partitioning jobs merge them again, but count
+    each line among a split's first ones when they pick seeds.
     """
-    pieces = adjacency_pieces(edges)
+    pieces = adjacency_pieces(edges, line_neighbours)
     write_lines(pieces, output, adjacency_line("id", "adjacent"), replace=replace)
     return pieces
 
@@ -38,10 +41,19 @@ def adjacency_to_edges(
 
 
 def edges_to_adjacency(
-    spark: SparkSession, graph: str, output: str, *, strict: bool = False, replace: bool = False
+    spark: SparkSession,
+    graph: str,
+    output: str,
+    *,
+    line_neighbours: int = LINE_NEIGHBOURS,
+    strict: bool = False,
+    replace: bool = False,
 ) -> DataFrame:
-    """Convert edge-list files into adjacency files that the partitioning jobs can read."""
+    """Convert edge-list files into adjacency files that the partitioning jobs can read.
+
+    See :func:`write_adjacency` for lists of more than ``line_neighbours``.
+    """
     with running(spark, output, strict=strict, replace=replace) as run:
-        pieces = adjacency_pieces(run.accept("graph", read_lines(spark, graph), EDGE))
+        pieces = adjacency_pieces(run.accept("graph", read_lines(spark, graph), EDGE), line_neighbours)
         run.write(pieces, adjacency_line("id", "adjacent"))
     return pieces

@@ -6,24 +6,22 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from catchment.functions.formatting import delimited
 from catchment.functions.numbers import is_finite_vector
 from catchment.jobs import kmeans as jobs
-from catchment.operators.clustering import density, hierarchy, lloyd, mixture, seeding, variants
+from catchment.jobs import models
+from catchment.operators.clustering import lloyd, mixture, variants
 from catchment.operators.clustering.blocks import XY, PointBlocks
 from catchment.operators.clustering.centroids import MAX_CENTROIDS, Centroids
-from catchment.operators.ordering import first_n
+from catchment.operators.ordering import number_few
 from catchment.queries.dataset import Dataset
-from catchment.sources.sinks import write_lines
 
-_CLUSTERS = 100
 _VECTOR_CLUSTERS = 10
 _VECTOR_LENGTH = 64
 
 
 def _with_stored_line_numbers(data: Dataset, model: DataFrame) -> DataFrame:
     """Replace ``cid``, a line's place in the centroid file, by its ``line_no``, which may have gaps."""
-    lines = first_n(data.table("centroid_lines"), ["line_no"], MAX_CENTROIDS)
+    lines = number_few(data.table("centroid_lines"), ["line_no"], MAX_CENTROIDS, "centroid lines")
     places = lines.selectExpr("position - 1 AS cid", "line_no")
     return model.join(F.broadcast(places), "cid").withColumn("cid", F.col("line_no")).drop("line_no")
 
@@ -76,15 +74,14 @@ def kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kmeans_label_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit, save the centroids, and write every point with its cluster and its distance from the centroid."""
-    data = Dataset(spark, data_dir)
-    labelled = jobs.label_points(data.table("points"), data.centroids(), data.new_folder())
+    labelled = models.label_points(spark, data_dir, Dataset(spark, data_dir).new_folder())
     return labelled.select("point_id", "cid", "distance")
 
 
 def kmeans_until_converged(spark: SparkSession, data_dir: str) -> DataFrame:
     """Step until no centroid moves farther than 0.01, at most 20 times, saving the model after each step."""
     data = Dataset(spark, data_dir)
-    return variants.fit_until_converged(data.points(), data.centroids(), data.new_folder("models"))
+    return models.converge(spark, data_dir, data.new_folder("models"), data.new_folder())
 
 
 def kmeans_per_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,9 +118,8 @@ def kmeans_learned_start(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     data = Dataset(spark, data_dir)
     with PointBlocks.of(data.points()).cached() as blocks:
-        learned = seeding.learn_centroids(blocks, _CLUSTERS)
+        learned = models.write_learned(blocks, data.new_folder("centroids"))
         baseline = lloyd.step(blocks, lloyd.run_steps(blocks, data.centroids())[-1].moved())
-    learned.start.write(spark, data.new_folder("centroids"))
     baseline_sse = pa.scalar(baseline.costs.sum() if len(baseline.start) else None, pa.float64())
     return learned.start.to_frame(
         spark, n=learned.counts, sse=learned.costs, baseline_sse=pa.repeat(baseline_sse, len(learned.start))
@@ -132,10 +128,7 @@ def kmeans_learned_start(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kmeans_bisecting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each point's ``leaf`` in a binary tree of 100 clusters. The tree is saved as Parquet."""
-    data = Dataset(spark, data_dir)
-    tree = hierarchy.bisect(data.points(), _CLUSTERS)
-    tree.nodes.coalesce(1).write.parquet(data.new_folder("tree"))
-    return tree.label(data.points()).select("point_id", "leaf")
+    return models.cluster_tree(spark, data_dir, Dataset(spark, data_dir).new_folder("tree"))
 
 
 def gaussian_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,7 +139,4 @@ def gaussian_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def grid_start_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to 100 starting centroids at the densest spots of the points, also written as a centroid file."""
-    data = Dataset(spark, data_dir)
-    peaks = density.density_peaks(data.points(), _CLUSTERS)
-    write_lines(peaks.coalesce(1).sortWithinPartitions("cid"), data.new_folder("centroids"), delimited(*XY))
-    return peaks
+    return models.grid_centroids(spark, data_dir, Dataset(spark, data_dir).new_folder("centroids"))

@@ -6,6 +6,7 @@ spread for eight rounds.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from catchment.jobs import models
 from catchment.jobs import partition as jobs
 from catchment.operators.graph import balanced, partitions, spectral, traversal
 from catchment.operators.graph.degrees import in_degree_ranking
@@ -138,8 +139,7 @@ def graph_spectral_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def partition_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every edge with the labels of its ends, as written with one folder per partition."""
-    data = Dataset(spark, data_dir)
-    return jobs.export_partitions(data.listed(), data.edges(), _labels(data), data.new_folder())
+    return models.export_partitions(spark, data_dir, Dataset(spark, data_dir).new_folder())
 
 
 def partition_growth_by_round(spark: SparkSession, data_dir: str) -> DataFrame:

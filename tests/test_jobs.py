@@ -7,9 +7,12 @@ import pytest
 from catchment import cli, folders
 from catchment.jobs import kmeans, partition
 from catchment.jobs.run import rejected_lines
+from catchment.operators.clustering import lloyd
 from catchment.operators.clustering.centroids import Centroids
 from catchment.operators.graph import traversal
-from tests.support import failing_once, output_lines, rows_of, write_text
+from catchment.queries import partitioning
+from tests.datasets import write_dataset
+from tests.support import CLUSTER_PLANS, configured, failing_once, output_lines, rows_of, write_text
 
 INPUTS = {
     "points": ["1,1", "3,3", "10,0.1", "10,0.2,extra", "x,y"],
@@ -57,6 +60,7 @@ def test_sorted_outputs(run, tmp_path, cluster_plans, command, expected):
         ("join-names @employees @departments @out", ["Ann Sales", "Bo Stores", "Cy Stores"]),
         ("join-text @employees @departments @out", ["Ann,Sales,1 Hill Road", "Bo,Stores,Quay", "Ed,Stores,"]),
         ("edges-to-adjacency @edges @out", ["1,2,2,10,10", "10", "2,2"]),
+        ("edges-to-adjacency @edges @out --line-neighbours 3", ["1,10", "1,2,2,10", "10", "2,2"]),
         ("adjacency-to-edges @graph @out", "1,3 1,3 2,3 2,4 3,3 3,5 4,2 4,6 5,6 6,7 8,1".split()),
     ],
 )
@@ -76,25 +80,77 @@ def test_the_names_can_be_set_two_spaces_apart(run, tmp_path):
     assert min(output_lines(tmp_path / "out")) == "Ann  Sales"
 
 
-def test_table_jobs_print_their_rows_and_leave_tables_to_query(spark, run, capsys):
+def test_table_jobs_write_their_rows_and_leave_tables_to_query(spark, run, tmp_path):
     for _ in range(2):
-        assert run("in-degree-table @edges --table ranked --storage @tables") == 0
-        assert capsys.readouterr().out.splitlines() == ["2\t3", "10\t2", "3\t1", "\t0"]
+        assert run("in-degree-table @edges @out --table ranked --storage @tables --replace") == 0
+        assert output_lines(tmp_path / "out") == ["2\t3", "10\t2", "3\t1", "\t0"]
     assert spark.sql("SELECT count(id), count(node), count(*) FROM ranked").first() == (6, 6, 7)
 
-    assert run("join-tables @employees @departments --storage @tables") == 0
-    assert sorted(capsys.readouterr().out.splitlines()) == ["Ann\tSales", "Bo\tStores", "Cy\tStores", "Ed\tStores"]
+    assert run("join-tables @employees @departments @pairs --storage @tables") == 0
+    assert sorted(output_lines(tmp_path / "pairs")) == ["Ann\tSales", "Bo\tStores", "Cy\tStores", "Ed\tStores"]
     assert (spark.table("employee").count(), spark.table("department").count()) == (5, 3)
 
 
-def test_a_long_result_is_previewed_or_saved_whole(run, tmp_path, capsys):
-    write_text(tmp_path / "many", (f"0,{node}" for node in range(150)))
-    expected = [f"{node}\t1" for node in range(150)]
-    assert run("in-degree-table @many --storage @tables") == 0
-    printed = capsys.readouterr()
-    assert printed.out.splitlines() == expected[:100] and "--save-to" in printed.err
-    assert run("in-degree-table @many --storage @tables --save-to @out") == 0
-    assert output_lines(tmp_path / "out") == expected
+def test_long_results_are_delivered_whole(run, tmp_path):
+    for node in range(150):
+        write_text(tmp_path / "many" / str(node), [f"0,{node},x"])
+    assert run("in-degree-table @many @out --storage @tables") == 0
+    assert output_lines(tmp_path / "out") == [f"{node}\t1" for node in range(150)]
+    assert run("join-tables @many @many @pairs --storage @tables") == 0
+    assert run("validate edge_lines @many @quarantine @report") == 0
+    assert len(output_lines(tmp_path / "pairs")) == len(output_lines(tmp_path / "report")) == 150
+
+
+def test_a_table_is_left_alone_if_the_output_is_refused(spark, run):
+    assert run("in-degree-table @edges @points --table untouched --storage @tables") == 1
+    assert not spark.catalog.tableExists("untouched")
+
+
+@pytest.fixture
+def tables(tmp_path):
+    """Parquet tables, as ``@data``, with three tight groups of points and a small graph."""
+    places = [0.25, 0.75, 10.5, 10.5, 10.5, 40.0, 40.0, 41.0, 41.0]
+    write_dataset(
+        tmp_path / "data",
+        {
+            "points": [(number, x, 1.0, 1) for number, x in enumerate(places)],
+            "centroids": [(0, 0.0, 1.0), (1, 1.0, 1.0)],
+            "graph_vertices": [(1, 0, 0), (3, 0, 1)],
+            "graph_edges": [(1, 2, None, 1), (3, 2, None, 1)],
+        },
+    )
+
+
+@pytest.mark.parametrize("job", ["grid-centroids", "learn-centroids"])
+def test_derived_centroids_start_the_kmeans_job(run, tmp_path, tables, job):
+    assert run(f"{job} @data @start --clusters 3") == 0
+    assert sorted(output_lines(tmp_path / "start")) == ["0.5,1.0", "10.5,1.0", "40.5,1.0"]
+    assert run("kmeans @points @start @out") == 0
+    assert sorted(output_lines(tmp_path / "out")) == ["(10.0,0.15000000000000002)", "(2.0,2.0)"]
+
+
+def test_the_cluster_tree_is_saved_with_each_nodes_mean_and_size(spark, run, tmp_path, tables):
+    assert run("cluster-tree @data @out --clusters 3") == 0
+    tree, points = (spark.read.parquet(f"{tmp_path}/out/{name}") for name in ("tree", "points"))
+    nodes = [(0, 194.5 / 9, 9), (1, 6.5, 5), (1, 40.5, 4), (2, 0.5, 2), (2, 10.5, 3)]
+    assert rows_of(tree.selectExpr("length(path)", "x", "n")) == nodes
+    assert rows_of(points.groupBy("leaf").count()) == rows_of(tree.where("cid IS NOT NULL").select("path", "n"))
+
+
+def test_a_stopped_convergence_run_continues_from_its_last_step(run, tmp_path, tables, monkeypatch):
+    monkeypatch.setattr(lloyd, "step", failing_once(lloyd.step, after=2))
+    with pytest.raises(InterruptedError):
+        run("kmeans-converge @data @state @out")
+    assert run("kmeans-converge @data @state @out") == 0
+    assert output_lines(tmp_path / "out") == ["6.5,1.0", "40.5,1.0"]
+    assert lloyd.step.call_count == len(list((tmp_path / "state").glob("model-*"))) + 1
+
+
+def test_grouped_points_and_partitions_are_kept_by_command(spark, run, tmp_path, tables):
+    assert run("label-points @data @clusters") == 0
+    assert rows_of(spark.read.parquet(f"{tmp_path}/clusters/points/cid=1").select("x")) == [(40,), (40,), (41,), (41,)]
+    assert run("export-partitions @data @partitions --seeds-per-split 1") == 0
+    assert rows_of(spark.read.parquet(f"{tmp_path}/partitions/edges/src_centroid=1")) == [(1, 2, 1)]
 
 
 def test_a_ready_made_query_is_run_by_name(spark, run, tmp_path, awkward_data, capsys):
@@ -121,9 +177,9 @@ def test_the_ranking_of_a_small_graph_with_tied_counts(run, tmp_path):
     assert output_lines(tmp_path / "out") == ["8,7", "12,6", "11,4", "10,3", "13,3", "14,3", "15,3", "9,2"]
 
 
-def test_validation_quarantines_faulty_lines_with_their_place(spark, run, tmp_path, capsys):
-    assert run("validate edge_lines @edges @quarantine") == 0
-    report = sorted(line.split("\t")[2:] for line in capsys.readouterr().out.splitlines())
+def test_validation_quarantines_faulty_lines_with_their_place(spark, run, tmp_path):
+    assert run("validate edge_lines @edges @quarantine @out") == 0
+    report = sorted(line.split("\t")[2:] for line in output_lines(tmp_path / "out"))
     assert report == [["bad_number", "1", "2"], ["empty", "1", "7"], ["missing_field", "1", "6"], ["ok", "5", "0"]]
     quarantined = spark.read.parquet(str(tmp_path / "quarantine")).select("line_no", "verdict", "line")
     assert rows_of(quarantined) == [(2, "bad_number", "x,3"), (6, "missing_field", "4,"), (7, "empty", "")]
@@ -169,6 +225,15 @@ def test_each_file_contributes_its_own_seeds(run, tmp_path):
     assert sorted(output_lines(tmp_path / "out")) == ["(5,3)", "(9,2)"]
 
 
+@pytest.mark.parametrize("partitions", ["1", "8"])
+def test_a_first_line_that_starts_with_a_byte_order_mark_is_rejected_in_every_file(spark, tmp_path, partitions):
+    lines = [(1, 0, "\ufeff1,2"), (1, 1, "3,4"), (2, 5, "\ufeff5,6"), (2, 6, "7,8")]
+    data_dir = write_dataset(tmp_path, {"adjacency_lines": lines})
+    with configured(spark, {**CLUSTER_PLANS, "spark.sql.shuffle.partitions": partitions}):
+        assert rows_of(partitioning.graph_partition_per_split_job(spark, data_dir)) == [(3, 2), (7, 2)]
+        assert rows_of(partitioning.graph_partition_job(spark, data_dir)) == [(3, 2), (7, 2)]
+
+
 def test_a_partitioning_that_dies_mid_round_resumes_without_redoing_earlier_rounds(spark, run, tmp_path, monkeypatch):
     command = "partition @graph @rounds @out --seeds-per-split 2 --rounds 4"
     saved = partition.saved_rounds(spark, str(tmp_path / "rounds"))
