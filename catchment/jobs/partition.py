@@ -29,7 +29,8 @@ def saved_rounds(spark: SparkSession, intermediate: str) -> Snapshots:
 
 def save_seeding(saved: Snapshots, listed: DataFrame, seeds: DataFrame, origin: str = "") -> DataFrame:
     """Save and return round 0. ``origin`` describes the input, so that a restart can check that it matches."""
-    saved.save(0, traversal.with_unreached(traversal.seed_labels(seeds), listed), {"origin": origin})
+    state = traversal.with_unreached(traversal.seed_labels(seeds), listed)
+    saved.save(0, state, {"origin": origin}, frontier=F.count("depth"))
     return saved.load(0)
 
 
@@ -37,8 +38,10 @@ def continue_to(saved: Snapshots, edges: DataFrame, last_round: int) -> DataFram
     """Go on from the last complete round, saving each new one, and return the state after ``last_round``."""
     with EdgeIndex(edges) as index:
         for done in range(saved.latest(), last_round):
-            state = Counted(saved.load(done), saved.notes(done)["count"])
-            saved.save(done + 1, traversal.advance(state, index, done + 1))
+            notes, depth = saved.notes(done), done + 1
+            state = Counted(saved.load(done), notes["count"])
+            advanced = traversal.advance(state, notes.get("frontier", state.count), index, depth)
+            saved.save(depth, advanced, frontier=F.count_if(F.col("depth") == depth))
     return saved.load(last_round)
 
 

@@ -5,15 +5,28 @@ seed on a tie. Its ``depth`` is that number of hops. Both are null for a vertex
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from catchment.operators.graph.chains import spread_over_chains
 from catchment.operators.graph.edges import EdgeIndex
 from catchment.operators.joins import lookup_join
 from catchment.operators.ordering import Keys, first_n_per_group
-from catchment.plans.lineage import Counted, Stored, broadcast_if_small, concatenate, materialize, supersede
+from catchment.plans.lineage import (
+    Counted,
+    Stored,
+    broadcast_if_small,
+    concatenate,
+    is_small,
+    materialize,
+    materialized,
+    supersede,
+)
+
+# Joins some rows with a large stored table.
+Lookup = Callable[[Counted], DataFrame]
 
 STATE_SCHEMA = "id bigint, centroid bigint, depth int"
 
@@ -23,9 +36,8 @@ UNASSIGNED = -1
 SEEDS_PER_SPLIT = 10
 ROUNDS = 8
 
-# After this many rounds a search drops the edges into settled vertices, so that a long thin tail is
-# followed over what is left of the graph and not over all of it.
-_ROUNDS_PER_LEG = 16
+# Labels spread layer by layer for this many rounds, which settle the bulk of most graphs.
+_LAYERED_ROUNDS = 16
 
 
 def pick_seeds(
@@ -61,15 +73,29 @@ def closest_label(candidates: DataFrame) -> DataFrame:
     return best.select("id", "best.centroid", "best.depth")
 
 
-def advance(state: Counted, index: EdgeIndex, depth: int) -> DataFrame:
+def advance(state: Counted, frontier_size: int, index: EdgeIndex, depth: int) -> DataFrame:
     """The whole state after the round that reaches ``depth``, given the whole state before it.
 
-    Only the vertices labelled in the round before send their label, and a label once held never changes.
+    Only the ``frontier_size`` vertices labelled in the round before send their label, and a label once held never
+    changes. A small frontier leaves the edges in place, and few offers leave a large state in place.
     """
-    frontier = state.rows.where(f"depth = {depth - 1}")
-    offers = index.follow(frontier, state.count).selectExpr("id", "centroid AS offer", "depth + 1 AS depth")
+    if not frontier_size:
+        return state.rows
+    spark = state.rows.sparkSession
+    sent = index.follow(state.rows.where(f"depth = {depth - 1}"), frontier_size)
+    offers = sent.selectExpr("id", "centroid AS offer", "depth + 1 AS depth")
+    if is_small(spark, frontier_size) and not is_small(spark, state.count):
+        best = materialize(offers.groupBy("id", "depth").agg(F.min("offer").alias("offer")))
+        offers = best.rows
+        if is_small(spark, best.count):
+            touched, others = (state.rows.join(F.broadcast(offers.select("id")), "id", how) for how in ("semi", "anti"))
+            return others.union(_accept(touched, offers))
+    return _accept(state.rows, offers)
+
+
+def _accept(state: DataFrame, offers: DataFrame) -> DataFrame:
     return (
-        state.rows.unionByName(offers, allowMissingColumns=True)
+        state.unionByName(offers, allowMissingColumns=True)
         .groupBy("id")
         .agg(F.expr("coalesce(min(centroid), min(offer)) AS centroid"), F.expr("min(depth) AS depth"))
     )
@@ -82,25 +108,12 @@ def explore(edges: DataFrame, start: DataFrame, inherit: Sequence[Column], round
     senders that reach a vertex first. Each round sends from the newest layer only and stores only the next
     layer. The search ends early once a layer is empty, which is the only end if ``rounds`` is None.
     """
-    remaining = math.inf if rounds is None else rounds
-    layers = _search(edges, materialize(start), inherit, min(remaining, _ROUNDS_PER_LEG))
-    earlier_legs, pruned = [], None
-    while layers[-1].count and (remaining := remaining - _ROUNDS_PER_LEG) > 0:
-        settled = concatenate(layers)
-        still_open = lookup_join(edges, Counted(settled.rows.selectExpr("id AS dst"), settled.count), "dst", "anti")
-        pruned = supersede(pruned, still_open) if pruned else materialize(still_open)
-        edges = pruned.rows
-        *done, frontier = layers
-        earlier_legs.append(supersede(done, concatenate(done).rows))
-        layers = _search(edges, frontier, inherit, min(remaining, _ROUNDS_PER_LEG))
-    if pruned:
-        pruned.discard()
-    return concatenate(earlier_legs + layers)
-
-
-def _search(edges: DataFrame, frontier: Stored, inherit: Sequence[Column], rounds: int) -> list[Stored]:
-    """``frontier`` and the layers that follow it. No edge may lead to a vertex of an earlier layer."""
-    layers = [frontier]
+    return concatenate(_search(edges, start, inherit, math.inf if rounds is None else rounds))
+
+
+def _search(edges: DataFrame, start: DataFrame, inherit: Sequence[Column], rounds: float) -> list[Stored]:
+    """``start`` and the layers that follow it."""
+    layers = [materialize(start)]
     with EdgeIndex(edges) as index:
         while layers[-1].count and len(layers) <= rounds:
             offers = index.follow(layers[-1].rows, layers[-1].count)
@@ -112,8 +125,20 @@ def _search(edges: DataFrame, frontier: Stored, inherit: Sequence[Column], round
 
 
 def spread_labels(edges: DataFrame, seeds: DataFrame, rounds: int | None = ROUNDS) -> Counted:
-    """``id``, ``centroid`` and ``depth`` of every vertex, listed or not, that the seeds reach."""
-    return explore(edges, seed_labels(seeds), [F.expr("min(centroid) AS centroid")], rounds)
+    """``id``, ``centroid`` and ``depth`` of every vertex, listed or not, that the seeds reach.
+
+    What lies beyond the first layers is searched without the edges into settled vertices, and with each chain
+    of vertices that have a single in-neighbour taken as one edge.
+    """
+    limit = math.inf if rounds is None else rounds
+    layers = _search(edges, seed_labels(seeds), [F.expr("min(centroid) AS centroid")], min(limit, _LAYERED_ROUNDS))
+    settled = concatenate(layers)
+    if limit <= _LAYERED_ROUNDS or not layers[-1].count:
+        return settled
+    still_open = lookup_join(edges, Counted(settled.rows.selectExpr("id AS dst"), settled.count), "dst", "anti")
+    with materialized(still_open) as remainder:
+        deep = spread_over_chains(remainder.rows, layers[-1].rows)
+    return concatenate([*layers, deep if rounds is None else supersede(deep, deep.rows.where(f"depth <= {rounds}"))])
 
 
 def contested_vertices(edges: DataFrame, seeds: DataFrame, rounds: int | None = ROUNDS) -> DataFrame:
@@ -140,23 +165,24 @@ def seed_paths(edges: DataFrame, seeds: DataFrame, rounds: int = ROUNDS) -> Data
     return reached.selectExpr("id", "centroid", "try_element_at(path, -2) AS parent", "path")
 
 
-def improved_labels(labels: Counted, new_edges: DataFrame, all_edges: DataFrame, rounds: int = ROUNDS) -> Stored:
-    """The labels that appear or change when ``new_edges`` join a graph for which ``labels`` were right.
+def improved_labels(offers: DataFrame, labels_of: Lookup, edges_from: Lookup, rounds: int = ROUNDS) -> Stored:
+    """The labels that appear or change once new edges have made ``offers`` in a graph whose labels were right.
 
-    More edges can only lower a vertex's pair of depth and label. So it is enough to offer the known labels
-    over the new edges, and then to pass on each improvement over all edges until none is left.
+    More edges can only lower a vertex's pair of depth and label, so it is enough to pass on each improvement until
+    none is left. ``labels_of`` joins distinct ``id`` values with their earlier labels, and ``edges_from`` joins
+    rows with distinct ``src`` with all their edges. Only these two touch the rest of the graph.
     """
-
-    def improvements(index: EdgeIndex, senders: Counted, known: DataFrame) -> Stored:
-        offers = index.follow(senders.rows.where(f"depth < {rounds}"), senders.count)
-        best = closest_label(offers.selectExpr("id", "centroid", "depth + 1 AS depth"))
-        held = known.selectExpr("id AS held_id", "centroid AS held_centroid", "depth AS held_depth")
-        no_better = "id = held_id AND (held_depth < depth OR held_depth = depth AND held_centroid <= centroid)"
-        return materialize(best.join(held, F.expr(no_better), "anti"))
-
-    with EdgeIndex(new_edges) as index:
-        waves = [improvements(index, labels, labels.rows)]
-    with EdgeIndex(all_edges) as index:
-        while waves[-1].count and len(waves) < rounds:
-            waves.append(improvements(index, waves[-1], labels.rows.unionByName(concatenate(waves).rows)))
-    return supersede(waves, closest_label(concatenate(waves).rows))
+    waves = []
+    while True:
+        with materialized(closest_label(offers.where(f"depth <= {rounds}"))) as best:
+            known = labels_of(Counted(best.rows.select("id"), best.count))
+            if waves:
+                known = known.unionByName(concatenate(waves).rows)
+            held = known.selectExpr("id AS held_id", "centroid AS held_centroid", "depth AS held_depth")
+            no_better = "id = held_id AND (held_depth < depth OR held_depth = depth AND held_centroid <= centroid)"
+            better = materialize(best.rows.join(held, F.expr(no_better), "anti"), shallowest=F.min("depth"))
+        waves.append(better)
+        if not better.count or better.metrics["shallowest"] == rounds:
+            return supersede(waves, closest_label(concatenate(waves).rows))
+        sent = edges_from(Counted(better.rows.withColumnRenamed("id", "src"), better.count))
+        offers = sent.selectExpr("dst AS id", "centroid", "depth + 1 AS depth")

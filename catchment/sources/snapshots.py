@@ -2,10 +2,11 @@
 
 import json
 import re
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from catchment import folders
@@ -42,17 +43,23 @@ class Snapshots:
         numbers = sorted((int(match[1]) for match in matches if match), reverse=True)
         return next(filter(self.is_complete, numbers), None)
 
-    def save(self, number: int, rows: DataFrame, notes: Mapping[str, Any] | None = None) -> None:
-        """Write a snapshot, along with small JSON ``notes``. A complete one is never written again."""
+    def save(self, number: int, rows: DataFrame, notes: Mapping[str, Any] | None = None, **metrics: Column) -> None:
+        """Write a snapshot, along with small JSON ``notes`` and the aggregates ``metrics`` of its rows."""
+        noted = dict(notes or {})
+        with self.writing(number, noted) as path:
+            noted |= write_counted(rows.to(self._schema), path, **metrics)
+
+    @contextmanager
+    def writing(self, number: int, notes: Mapping[str, Any]) -> Iterator[str]:
+        """Yield a snapshot's folder to fill, and then mark it complete. A complete one is never written again."""
         if self.is_complete(number):
             raise FileExistsError(f"{self.path(number)} is already complete")
         folders.set_aside(self._spark, self.path(number))
-        counted = write_counted(rows.to(self._schema), self.path(number))
-        marker = json.dumps({**(notes or {}), "count": counted["count"]})
-        folders.write_note(self._spark, f"{self.path(number)}/{_MARKER}", marker)
+        yield self.path(number)
+        folders.write_note(self._spark, f"{self.path(number)}/{_MARKER}", json.dumps(notes))
 
     def notes(self, number: int) -> dict[str, Any]:
-        """The notes saved with a snapshot, and its row ``count``."""
+        """The notes and metrics saved with a snapshot, and its row ``count``."""
         return json.loads(folders.read_note(self._spark, f"{self.path(number)}/{_MARKER}"))
 
     def load(self, number: int) -> DataFrame:

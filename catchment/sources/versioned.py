@@ -4,7 +4,7 @@ Versions count up from 0 without gaps. Writing a version that exists does nothin
 replayed after a stop is harmless. Nothing written is ever changed, so readers always see a whole version.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 from typing import Any
 
@@ -16,6 +16,9 @@ from catchment.sources.snapshots import Snapshots
 # An upsert table is written out in full at every multiple of this version, which bounds the work of a read.
 _REWRITE_EVERY = 8
 
+# An append table merges this many folders of equal span into one.
+_FOLDERS_PER_MERGE = 4
+
 
 class _VersionedTable:
     def __init__(self, spark: SparkSession, folder: str, schema: str):
@@ -41,20 +44,49 @@ class _VersionedTable:
 
 
 class AppendTable(_VersionedTable):
-    """A table to which each version adds rows."""
+    """A table to which each version adds rows.
+
+    The folder of every 4th version also holds the rows of the 3 before it, that of every 16th those of the 15
+    before it, and so on. So a read opens, and a row is written to, only logarithmically many folders. ``combine``
+    reduces rows that are merged or read, for a table in which later rows outdo earlier ones.
+    """
+
+    def __init__(
+        self, spark: SparkSession, folder: str, schema: str, combine: Callable[[DataFrame], DataFrame] | None = None
+    ):
+        super().__init__(spark, folder, schema)
+        self._combine = combine or (lambda rows: rows)
 
     def append(self, rows: DataFrame, version: int) -> None:
         """Add ``rows`` as ``version``, unless that was done before."""
         if self._is_due(version):
-            self._versions.save(version, rows)
-
-    def added(self, version: int) -> DataFrame:
-        """The rows that ``version`` added."""
-        return self._versions.load(version)
+            if merged := set(self._folders(version - 1)) - set(self._folders(version)):
+                rows = self._combine(self._versions.load_all(merged).unionByName(rows))
+            self._save(version, rows)
 
     def read(self, version: int | None = None) -> DataFrame:
         """All rows as of ``version``, by default the current one."""
-        return self._versions.load_all(range((self.version() if version is None else version) + 1))
+        return self._combine(self._versions.load_all(self._folders(self.version() if version is None else version)))
+
+    def superseded(self) -> list[str]:
+        """The folders that neither the current version nor its replay needs, for a retention job to remove."""
+        last = self.version()
+        needed = {*self._folders(last), *self._folders(last - 1)}
+        return [self._versions.path(version) for version in range(last) if version not in needed]
+
+    def _save(self, version: int, rows: DataFrame) -> None:
+        self._versions.save(version, rows)
+
+    @staticmethod
+    def _folders(version: int) -> list[int]:
+        """The versions whose folders together hold each row up to ``version`` once."""
+        numbers, span = [], 1
+        while version >= 0:
+            while (version + 1) % (span * _FOLDERS_PER_MERGE) == 0:
+                span *= _FOLDERS_PER_MERGE
+            numbers.append(version)
+            version -= span
+        return numbers
 
 
 class UpsertTable(_VersionedTable):

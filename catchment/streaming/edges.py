@@ -1,5 +1,7 @@
 """Streams over arriving edges: ``src``, ``dst``, ``seen_at`` and ``batch_no``."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -7,9 +9,11 @@ from pyspark.sql.streaming import StreamingQuery
 from catchment.functions.times import utc_day
 from catchment.operators.graph import traversal
 from catchment.operators.graph.edges import whole_edges
+from catchment.operators.joins import lookup_join
 from catchment.operators.ordering import first_n_per_group
-from catchment.plans.lineage import is_small, materialized
-from catchment.sources.versioned import AppendTable, UpsertTable
+from catchment.plans.lineage import Counted, Stored, is_small, materialize, supersede
+from catchment.sources.history import KeyedHistory
+from catchment.sources.versioned import UpsertTable
 from catchment.streaming.runner import for_each_batch, for_each_update
 
 _PAIR = ["src", "dst"]
@@ -60,6 +64,18 @@ class DailyTopNodes:
         return first_n_per_group(counts, ["day"], [F.desc("cnt"), "node"], self._n)
 
 
+def _unseen(pairs: DataFrame, seen: KeyedHistory, keys: list[str], batch_id: int) -> Stored:
+    """Those of the distinct ``pairs`` that no earlier batch has put into ``seen``, which is bucketed by ``keys``."""
+    stored = materialize(pairs)
+    if batch_id == 0:
+        return stored
+    probes = stored.rows.select(*keys)
+    known = seen.join(Counted(probes if keys == _PAIR else probes.distinct(), stored.count), batch_id - 1)
+    if is_small(pairs.sparkSession, stored.count):
+        known = known.join(F.broadcast(stored.rows), _PAIR, "semi")
+    return supersede(stored, stored.rows.join(known, _PAIR, "anti"))
+
+
 class DistinctEdges:
     """Appends to ``table`` each ``src``, ``dst`` pair when it first arrives, with its ``first_batch_no``.
 
@@ -69,7 +85,7 @@ class DistinctEdges:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._folder = folder
-        self.table = AppendTable(spark, f"{folder}/table", "src bigint, dst bigint, first_batch_no int")
+        self.table = KeyedHistory(spark, f"{folder}/table", "src bigint, dst bigint, first_batch_no int", _PAIR)
 
     def start(self, edges: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or continue the stream."""
@@ -78,23 +94,25 @@ class DistinctEdges:
     def _add_unseen(self, arrived: DataFrame, batch_id: int) -> None:
         if self.table.has(batch_id):
             return
-        with materialized(arrived.groupBy(*_PAIR).agg(F.min("batch_no").alias("first_batch_no"))) as pairs:
-            seen = self.table.read(batch_id - 1)
-            if is_small(arrived.sparkSession, pairs.count):
-                # A small batch picks its few known pairs out of the table, which then needs no shuffle.
-                seen = seen.join(F.broadcast(pairs.rows), _PAIR, "semi")
-            self.table.append(pairs.rows.join(seen, _PAIR, "anti"), batch_id)
+        pairs = arrived.groupBy(*_PAIR).agg(F.min("batch_no").alias("first_batch_no"))
+        new = _unseen(pairs, self.table, _PAIR, batch_id)
+        self.table.append(new.rows, batch_id)
+        new.discard()
 
 
 class PartitionLabels:
-    """Keeps ``table`` current: ``id``, ``centroid`` and ``depth`` of what the seeds reach over all edges so far."""
+    """Keeps ``table`` current: ``id``, ``centroid`` and ``depth`` of what the seeds reach over all edges so far.
+
+    ``edges`` has each distinct edge once. A batch looks up only the labels and edges that its own edges affect,
+    and stores only the labels that change.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, seeds: DataFrame, rounds: int = traversal.ROUNDS):
         self._folder = folder
         self._seeds = seeds
         self._rounds = rounds
-        self.edges = AppendTable(spark, f"{folder}/edges", "src bigint, dst bigint")
-        self.table = UpsertTable(spark, f"{folder}/table", traversal.STATE_SCHEMA, ["id"])
+        self.edges = KeyedHistory(spark, f"{folder}/edges", "src bigint, dst bigint", ["src"])
+        self.table = KeyedHistory(spark, f"{folder}/table", traversal.STATE_SCHEMA, ["id"], traversal.closest_label)
 
     def start(self, edges: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or continue the stream."""
@@ -103,12 +121,21 @@ class PartitionLabels:
     def _extend(self, arrived: DataFrame, batch_id: int) -> None:
         if self.table.has(batch_id):
             return
-        self.edges.append(arrived, batch_id)
-        new_edges = self.edges.added(batch_id)
+        new = _unseen(arrived.distinct(), self.edges, ["src"], batch_id)
+        self.edges.append(new.rows, batch_id)
         if batch_id == 0:
-            self.table.upsert(traversal.spread_labels(new_edges, self._seeds, self._rounds).rows, batch_id)
-            return
-        with materialized(self.table.read(batch_id - 1)) as known:
-            changes = traversal.improved_labels(known, new_edges, self.edges.read(batch_id), self._rounds)
-        self.table.upsert(changes.rows, batch_id)
-        changes.discard()
+            self.table.append(traversal.spread_labels(new.rows, self._seeds, self._rounds).rows, batch_id)
+        else:
+            changes = self._improvements(new.rows, batch_id)
+            self.table.append(changes.rows, batch_id)
+            changes.discard()
+        new.discard()
+
+    def _improvements(self, new_edges: DataFrame, batch_id: int) -> Stored:
+        labels_of = partial(self.table.join, version=batch_id - 1)
+        sources = materialize(new_edges.selectExpr("src AS id").distinct())
+        senders = supersede(sources, traversal.closest_label(labels_of(sources)).withColumnRenamed("id", "src"))
+        offers = lookup_join(new_edges, senders, "src").selectExpr("dst AS id", "centroid", "depth + 1 AS depth")
+        changes = traversal.improved_labels(offers, labels_of, partial(self.edges.join, version=batch_id), self._rounds)
+        senders.discard()
+        return changes

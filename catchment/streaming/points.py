@@ -50,8 +50,9 @@ class PointLabeller:
 class OnlineKMeans:
     """Moves each centroid to the mean of all points that it has received, after every delivery.
 
-    A point is assigned once, by the centroids as they stood before its delivery. The result depends on the
-    order of the deliveries, so each ``batch_no`` must arrive whole and after all lower ones.
+    A point is assigned once, by the centroids as they stood before its delivery. The model keeps those
+    positions until a higher ``batch_no`` arrives, so a delivery may span any number of batches. A point that comes
+    after a later delivery has begun is taken as part of that one.
     """
 
     def __init__(self, spark: SparkSession, folder: str, start: Centroids):
@@ -70,24 +71,28 @@ class OnlineKMeans:
         return model.centroids.to_frame(self._spark, n=model.counts)
 
     def _current(self) -> SavedModel:
-        untrained = {"batch_id": None, "batch_no": None, "sums": np.zeros_like(self._start.positions).tolist()}
+        positions = self._start.positions
+        untrained = {"delivery": None, "assigning": positions.tolist(), "sums": np.zeros_like(positions).tolist()}
         return self._history.latest() or SavedModel(0, self._start, np.zeros(len(self._start), np.int64), untrained)
 
     def _learn(self, arrived: DataFrame, batch_id: int) -> None:
         model = self._current()
-        with cached(arrived):
-            for batch_no in sorted(row.batch_no for row in arrived.select("batch_no").distinct().collect()):
-                if model.number == 0 or batch_no > model.notes["batch_no"]:
-                    step = lloyd.step(PointBlocks.of(arrived.where(F.col("batch_no") == batch_no)), model.centroids)
-                    model = _absorb(model, step, batch_id, batch_no)
+        with cached(arrived.sortWithinPartitions("batch_no")) as points:
+            for (batch_no,) in points.select("batch_no").distinct().orderBy("batch_no").toLocalIterator():
+                # A batch that is replayed after a stop skips the deliveries that it had got through.
+                if model.number == 0 or [batch_id, batch_no] > model.notes["progress"]:
+                    model = _absorb(model, points.where(F.col("batch_no") == batch_no), batch_id, batch_no)
                     self._history.save(model)
-                elif model.notes["batch_id"] != batch_id:
-                    raise ValueError(f"points of delivery {batch_no} came after delivery {model.notes['batch_no']}")
 
 
-def _absorb(model: SavedModel, step: lloyd.Step, batch_id: int, batch_no: int) -> SavedModel:
+def _absorb(model: SavedModel, points: DataFrame, batch_id: int, batch_no: int) -> SavedModel:
+    """The model after some ``points`` of the delivery ``batch_no``."""
+    ids, positions, notes = model.centroids.ids, model.centroids.positions, model.notes
+    if notes["delivery"] is None or batch_no > notes["delivery"]:
+        notes = notes | {"delivery": batch_no, "assigning": positions.tolist()}
+    step = lloyd.step(PointBlocks.of(points), Centroids(ids, np.reshape(notes["assigning"], positions.shape)))
     counts = model.counts + step.counts
-    sums = np.reshape(model.notes["sums"], step.sums.shape) + step.sums
-    positions = np.divide(sums, counts[:, None], out=model.centroids.positions.copy(), where=counts[:, None] > 0)
-    notes = {"batch_id": batch_id, "batch_no": batch_no, "sums": sums.tolist()}
-    return SavedModel(model.number + 1, Centroids(model.centroids.ids, positions), counts, notes)
+    sums = np.reshape(notes["sums"], step.sums.shape) + step.sums
+    means = np.divide(sums, counts[:, None], out=positions.copy(), where=counts[:, None] > 0)
+    notes = notes | {"progress": [batch_id, batch_no], "sums": sums.tolist()}
+    return SavedModel(model.number + 1, Centroids(ids, means), counts, notes)

@@ -1,28 +1,32 @@
 """Joining employees and departments while both keep arriving."""
 
+from contextlib import ExitStack
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from catchment.operators.joins import union_tagged
 from catchment.operators.staff import pair_up
+from catchment.plans.lineage import Counted, materialized
+from catchment.sources.history import KeyedHistory
 from catchment.sources.layouts import DEPARTMENT, EMPLOYEE
 from catchment.sources.versioned import AppendTable
 from catchment.streaming.runner import for_each_batch
 
-_RECORDS = "dno bigint, tag int, employee struct<name: string, address: string>, department struct<name: string>"
-
 
 class StaffPairs:
     """Appends to ``table`` each match (``dno``, ``ename``, ``dname``, ``address``) once both its lines are there.
 
     A partner may come at any time, so nothing can ever be forgotten. A stream-stream join would hold all rows
-    of a hot department in one partition of its state. Here the records go to a table instead, and each batch
-    is joined with it by the batch join, which splits hot keys.
+    of a hot department in one partition of its state. Here the records go to bucketed tables instead. A batch
+    picks out their rows with its own numbers, and meets those in the batch join, which splits hot keys.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._folder = folder
-        self._records = AppendTable(spark, f"{folder}/records", _RECORDS)
+        self._employees = KeyedHistory(spark, f"{folder}/employees", "dno bigint, name string, address string", ["dno"])
+        self._departments = KeyedHistory(spark, f"{folder}/departments", "dno bigint, name string", ["dno"])
         self.table = AppendTable(spark, f"{folder}/table", "dno bigint, ename string, dname string, address string")
 
     def start(self, employees: DataFrame, departments: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -37,15 +41,18 @@ class StaffPairs:
     def _match(self, arrived: DataFrame, batch_id: int) -> None:
         if self.table.has(batch_id):
             return
-        self._records.append(arrived, batch_id)
-        new = self._records.added(batch_id)
-        pairs = _pairs(new, self._records.read(batch_id))
-        if batch_id > 0:
-            pairs = pairs.union(_pairs(self._records.read(batch_id - 1), new))
-        self.table.append(pairs, batch_id)
-
-
-def _pairs(employees_from: DataFrame, departments_from: DataFrame) -> DataFrame:
-    employees = employees_from.where("tag = 0").select("dno", "employee.*")
-    departments = departments_from.where("tag = 1").select("dno", "department.*")
-    return pair_up(employees, departments, with_address=True)
+        with materialized(arrived) as new, ExitStack() as scratch:
+            employees = new.rows.where("tag = 0").select("dno", "employee.*")
+            departments = new.rows.where("tag = 1").select("dno", "department.*")
+            self._employees.append(employees, batch_id)
+            self._departments.append(departments, batch_id)
+
+            def earlier(history: KeyedHistory, partners: DataFrame) -> DataFrame:
+                numbers = Counted(partners.select("dno").distinct(), new.count)
+                return scratch.enter_context(materialized(history.join(numbers, batch_id - 1))).rows
+
+            sides = [(employees, departments)]
+            if batch_id > 0:
+                all_departments = departments.union(earlier(self._departments, employees))
+                sides = [(employees, all_departments), (earlier(self._employees, departments), departments)]
+            self.table.append(reduce(DataFrame.union, (pair_up(*both, with_address=True) for both in sides)), batch_id)

@@ -3,9 +3,12 @@
 import random
 from collections import Counter
 from itertools import combinations, pairwise
+from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import functions as F
 
+from catchment.jobs import partition
 from catchment.operators.graph import (
     adjacency,
     balanced,
@@ -18,9 +21,11 @@ from catchment.operators.graph import (
 )
 from catchment.operators.graph.edges import EdgeIndex
 from catchment.operators.graph.pagerank import pagerank
-from catchment.plans.lineage import materialize
+from catchment.plans import lineage
+from catchment.plans.lineage import Counted, materialize
+from catchment.settings import BROADCAST_ROWS
 from tests import brute_force
-from tests.support import final_plan, rows_of
+from tests.support import configured, final_plan, rows_of
 
 # Vertex 3 is equally near to the seeds 1 and 2, vertex 6 is nearer to 2, and no seed reaches 8 or 9.
 TWO_SEED_GRAPH = [(1, 3), (1, 3), (2, 3), (2, 4), (3, 3), (3, 5), (4, 2), (4, 6), (5, 6), (6, 7), (8, 1)]
@@ -63,12 +68,45 @@ def test_repeated_and_reserved_ids_use_up_places_among_the_seeds(spark):
 
 
 def test_a_long_search_sheds_settled_edges_and_loses_nothing(spark, cluster_plans, monkeypatch):
-    monkeypatch.setattr(traversal, "_ROUNDS_PER_LEG", 3)
+    monkeypatch.setattr(traversal, "_LAYERED_ROUNDS", 3)
     pairs = random_edges(1) + list(pairwise([0, *range(100, 110), 0])) + [(105, 101)] * 50
     labels = traversal.spread_labels(edges_of(spark, pairs), ids(spark, [0, 1, 2]), rounds=None)
     assert rows_of(labels.rows) == brute_force.labels(pairs, [0, 1, 2], 99)
 
 
+def test_a_chain_of_a_thousand_edges_takes_tens_of_rounds(spark, monkeypatch):
+    chain, shortcut, ring = range(1001), [30, *range(2000, 2040), 500], [3000, 3001, 3002, 3000]
+    pairs = [*pairwise(chain), *pairwise(shortcut), *pairwise(ring), (3001, 900), (700, 700), (800, 600), (-5, 1)]
+    monkeypatch.setattr(lineage, "write_counted", Mock(wraps=lineage.write_counted))
+    labels = traversal.spread_labels(edges_of(spark, pairs), ids(spark, [0, -5]), rounds=None)
+    assert rows_of(labels.rows) == brute_force.labels(pairs, [0, -5], 1000)
+    assert lineage.write_counted.call_count < 45
+
+
+@pytest.mark.parametrize(("seed", "rounds"), [(3, None), (4, 6)])
+def test_collapsed_chains_give_the_labels_of_a_plain_search(spark, monkeypatch, seed, rounds):
+    monkeypatch.setattr(traversal, "_LAYERED_ROUNDS", 1)
+    pairs = random_edges(seed, vertices=300, edges=450)
+    labels = traversal.spread_labels(edges_of(spark, pairs), ids(spark, range(8)), rounds)
+    assert rows_of(labels.rows) == brute_force.labels(pairs, range(8), rounds or 300)
+
+
+def test_a_saved_round_with_a_small_frontier_moves_neither_the_edges_nor_a_large_state(spark, tmp_path):
+    pairs = [*TWO_SEED_GRAPH, (7, 5_000), *((vertex, vertex + 1) for vertex in range(100, 2_000))]
+    edges, saved = edges_of(spark, pairs), partition.saved_rounds(spark, str(tmp_path))
+    partition.save_seeding(saved, spark.range(2_000), ids(spark, [1, 2]))
+    with configured(spark, {BROADCAST_ROWS.key: "50", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        with EdgeIndex(edges) as index:
+            plan = final_plan(traversal.advance(Counted(saved.load(0), 2_000), saved.notes(0)["frontier"], index, 1))
+            assert not index._is_laid_out()
+        partition.continue_to(saved, edges, 5)
+        state = partition.continue_to(saved, edges.where(F.raise_error("the edges were read").isNull()), 7)
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert plan.index("LeftAnti") < plan.index("Exchange hashpartitioning") < plan.index("LeftSemi")
+    assert [saved.notes(number)["frontier"] for number in range(8)] == [2, 2, 2, 1, 1, 0, 0, 0]
+    assert rows_of(traversal.assigned(state)) == brute_force.labels(pairs, [1, 2], 7) and state.count() == 2_001
+
+
 def test_contested_vertices_match_separate_searches(spark):
     pairs, seeds = random_edges(2, edges=140), range(6)
     hops = {seed: brute_force.hops_from(seed, brute_force.successors(pairs), 8) for seed in seeds}
@@ -84,7 +122,12 @@ def test_contested_vertices_match_separate_searches(spark):
 def test_a_new_edge_relabels_everything_downstream_within_the_limit(spark):
     old, new = [(1, 10), (10, 11), (11, 12), (12, 13), (13, 14), (2, 20), (20, 21)], [(2, 11), (1, 20)]
     labels = traversal.spread_labels(edges_of(spark, old), ids(spark, [1, 2]), 3)
-    changes = traversal.improved_labels(labels, edges_of(spark, new), edges_of(spark, old + new), 3)
+    changes = traversal.improved_labels(
+        spark.createDataFrame([(dst, src, 1) for src, dst in new], traversal.STATE_SCHEMA),
+        lambda wanted: labels.rows.join(wanted.rows, "id"),
+        lambda senders: edges_of(spark, old + new).join(senders.rows, "src"),
+        3,
+    )
     assert rows_of(changes.rows) == [(11, 2, 1), (12, 2, 2), (13, 2, 3), (20, 1, 1), (21, 1, 2)]
 
 

@@ -1,5 +1,7 @@
 """Scratch storage, snapshots, versioned tables and running sums."""
 
+import re
+from collections import Counter
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -10,9 +12,11 @@ from catchment import folders
 from catchment.operators.averages import sums_per_delivery
 from catchment.operators.running_sums import RunningSums
 from catchment.plans import lineage
+from catchment.settings import BROADCAST_ROWS
+from catchment.sources.history import KeyedHistory
 from catchment.sources.snapshots import Snapshots
 from catchment.sources.versioned import AppendTable, UpsertTable
-from tests.support import configured, failing_once, rows_of
+from tests.support import configured, failing_once, final_plan, rows_of
 
 
 def test_lineage_is_cut_in_the_configured_checkpoint_folder(spark, tmp_path):
@@ -59,6 +63,27 @@ def test_an_append_table_takes_each_version_once_and_in_order(spark, tmp_path):
         table.append(spark.range(1), 3)
 
 
+def test_a_history_is_joined_in_place_and_its_hot_key_is_spread(spark, tmp_path, cluster_plans):
+    rows = spark.range(3_000).selectExpr("if(id % 3 = 0, 0, id) AS key", "id AS value")
+    history = KeyedHistory(spark, str(tmp_path), "key bigint, value bigint", ["key"])
+    for version in range(5):
+        history.append(rows.where(f"value % 5 = {version}"), version)
+    probes = spark.range(0, 300, 2).toDF("key")
+
+    joined = history.join(lineage.Counted(probes.distinct(), 150), 4)
+    assert rows_of(joined) == rows_of(rows.join(probes, "key"))
+    scans = re.findall(r"SortMergeJoin(.*?)FileScan", final_plan(joined), re.DOTALL)
+    assert len(scans) == 2 and not any("Exchange" in between for between in scans)
+    loads = Counter(joined.where("key = 0").select(F.spark_partition_id()).collect())
+    assert max(loads.values()) < 500
+    assert not spark.catalog.listTables(pattern="catchment_buckets*")
+
+    with configured(spark, {BROADCAST_ROWS.key: "10"}):
+        hot, rare, none = (history.join(lineage.Counted(probes.where(f"key = {key}"), 1), 4) for key in (0, 4, 1))
+        assert (hot.count(), rare.collect(), none.collect()) == (1_000, [(4, 4)], [])
+        assert len(rare.inputFiles()) == 2 < len(history.read().inputFiles())
+
+
 def test_an_upsert_table_shows_the_newest_row_per_key_across_a_full_rewrite(spark, tmp_path):
     table, expected = UpsertTable(spark, str(tmp_path), "id bigint, seen int", ["id"]), {}
     for version in range(11):

@@ -1,6 +1,9 @@
 """Streams must give the batch answer whatever the batching, and after dying at the worst moment."""
 
+import random
 from datetime import UTC, date, datetime
+from itertools import batched
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -136,5 +139,41 @@ def test_online_kmeans_takes_each_delivery_once_even_within_a_replayed_batch(spa
     die_and_restart(lambda: stream.start(arrivals), writes_before=1)
     assert rows_of(stream.centroids()) == [(0, 4.0, 0.0, 3), (1, 10.0, 0.0, 0)]
 
-    with pytest.raises(StreamingQueryException, match="delivery 2 came after delivery 3"):
-        stream.start(points.deliver((4, 0.0, 0.0, 2))).awaitTermination()
+
+def test_online_kmeans_gives_the_same_rows_for_a_delivery_that_spans_batches(spark, tmp_path, die_and_restart):
+    points = Inbox(spark, tmp_path / "inbox", SCHEMAS["points"])
+    stream = OnlineKMeans(spark, str(tmp_path / "stream"), TWO_CENTROIDS)
+    # The point at 6 would go to centroid 0 if the first part of its own delivery had moved that to 4.
+    points.deliver((1, 4.0, 0.0, 1))
+    arrivals = points.deliver((2, 6.0, 0.0, 1), (3, 2.0, 0.0, 2))
+    die_and_restart(lambda: stream.start(arrivals), writes_before=1)
+    assert rows_of(stream.centroids()) == [(0, 3.0, 0.0, 2), (1, 6.0, 0.0, 1)]
+
+    stream.start(points.deliver((4, 4.5, 0.0, 1))).awaitTermination()
+    assert rows_of(stream.centroids()) == [(0, 3.5, 0.0, 3), (1, 6.0, 0.0, 1)]
+
+
+def test_twelve_deliveries_give_the_batch_answers_from_few_folders(spark, tmp_path, cluster_plans):
+    chance = random.Random(3)
+    pairs = [(chance.choice([0, chance.randrange(150)]), chance.randrange(150)) for _ in range(360)]
+    inboxes = [
+        Inbox(spark, tmp_path / "inbox" / str(place), schema)
+        for place, schema in enumerate([SCHEMAS["graph_edges"], "line string", "line string"])
+    ]
+    for day, delivery in enumerate(batched(pairs, 30)):
+        arrivals = inboxes[0].deliver(*[(src, dst, None, day) for src, dst in delivery])
+        employees = inboxes[1].deliver(*[(f"e{dst},{src},Road",) for src, dst in delivery])
+        departments = inboxes[2].deliver(*[(f"d{src},{dst}",) for src, dst in delivery])
+
+    distinct, staff = DistinctEdges(spark, str(tmp_path / "distinct")), StaffPairs(spark, str(tmp_path / "staff"))
+    labels = PartitionLabels(spark, str(tmp_path / "labels"), spark.range(3), rounds=3)
+    for query in [distinct.start(arrivals), labels.start(arrivals), staff.start(employees, departments)]:
+        query.awaitTermination()
+
+    assert rows_of(distinct.table.read()) == sorted((*pair, pairs.index(pair) // 30) for pair in set(pairs))
+    assert rows_of(labels.table.read()) == brute_force.labels(pairs, range(3), 3)
+    assert rows_of(labels.edges.read()) == sorted({(src, dst) for src, dst in pairs if src != dst})
+    matches = [(dno, f"e{name}", f"d{other}", "Road") for dno, name in pairs for other, own in pairs if own == dno]
+    assert rows_of(staff.table.read()) == sorted(matches)
+    for table in (distinct.table, labels.table, labels.edges, staff.table):
+        assert table.version() == 11 and len({Path(file).parent for file in table.read().inputFiles()}) == 3
