@@ -1,7 +1,7 @@
 """List operations that are safe on empty lists."""
 
 import json
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -25,3 +25,13 @@ def or_empty(values: Column | str) -> Column:
 def constant_array(numbers: Iterable[float], element_type: str) -> Column:
     """A literal list of numbers. It reaches Spark as one string, which is quick however long the list is."""
     return F.split(F.lit(",".join(map(json.dumps, numbers))), ",").cast(f"array<{element_type}>")
+
+
+def range_number(value: Column, firsts: Sequence[float]) -> Column:
+    """The place of the last of the ascending ``firsts`` that is at most ``value``, or else 0, by binary search."""
+    bounds, steps = constant_array(firsts, "double"), [1 << power for power in range(len(firsts).bit_length())]
+    return F.aggregate(
+        constant_array(reversed(steps), "int"),
+        F.lit(0),
+        lambda place, step: F.when(F.get(bounds, place + step) <= value, place + step).otherwise(place),
+    )

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from catchment.functions.formatting import delimited, key_value
 from catchment.jobs.run import Run, running
-from catchment.operators.ordering import sort_evenly
 from catchment.operators.staff import pair_up
 from catchment.plans.lineage import cached, materialize
 from catchment.sources.catalog import TextTable
@@ -12,10 +11,11 @@ from catchment.sources.layouts import DEPARTMENT, EMPLOYEE
 from catchment.sources.text import read_lines, scan_untyped
 
 
-def _pairs(spark: SparkSession, run: Run, employees: str, departments: str) -> DataFrame:
+def _pairs(spark: SparkSession, run: Run, employees: str, departments: str, by_number: bool = False) -> DataFrame:
     return pair_up(
         run.accept("employees", read_lines(spark, employees), EMPLOYEE),
         run.accept("departments", read_lines(spark, departments), DEPARTMENT),
+        by_number=by_number,
     )
 
 
@@ -24,9 +24,8 @@ def join_keyed(
 ) -> DataFrame:
     """Join on the department number, and write dno<TAB>ename dname lines in ascending dno order."""
     with running(spark, output, strict=strict, replace=replace) as run:
-        # Stored first, because a sort runs its input twice: once to sample it and once in earnest.
-        pairs = materialize(_pairs(spark, run, employees, departments)).rows
-        run.write(sort_evenly(pairs, ["dno"]), key_value("dno", delimited("ename", "dname", separator=" ")))
+        pairs = _pairs(spark, run, employees, departments, by_number=True)
+        run.write(pairs, key_value("dno", delimited("ename", "dname", separator=" ")))
     return pairs
 
 
@@ -76,4 +75,5 @@ def join_tables(
     for table, path in ((left, employees), (right, departments)):
         table.recreate()
         table.load(path)
-    return pair_up(left.read(), right.read()).select("ename", "dname")
+    parsed = (materialize(table.read().select("dno", "name")).rows for table in (left, right))
+    return pair_up(*parsed).select("ename", "dname")

@@ -16,6 +16,8 @@ from catchment.operators.graph import spectral
 from catchment.operators.graph.edges import EdgeIndex, listed_or_looped, neighbour_table
 from catchment.operators.ordering import with_position, with_position_in_group
 from catchment.plans.lineage import Counted, materialize, supersede
+from catchment.plans.skew import HotKeys
+from catchment.settings import SLICE_ROWS
 from catchment.sources.tables import small_table
 
 
@@ -27,14 +29,14 @@ def balanced_partitions(
     Every partition's size is within ``slack`` of the mean size, rounded outwards to whole vertices.
     """
     with neighbour_table(edges) as neighbours, EdgeIndex(neighbours.rows) as index:
-        embedding = spectral.embed(listed_or_looped(listed, edges), neighbours, k, seed=seed)
+        embedding = spectral.embed(listed_or_looped(listed, edges), neighbours, index, k, seed=seed)
         communities = spectral.cluster(embedding, k, seed).withColumnRenamed(embedding.axes[-1], "side")
         placed = materialize(communities.select("id", "community", "side"), sizes=_totals_by("community", k))
         limits = math.floor(placed.count / k * (1 - slack)), math.ceil(placed.count / k * (1 + slack))
         state = supersede(placed, _even_out(placed.rows, np.array(placed.metrics["sizes"]), limits))
         for turn in range(rounds):
-            wishes = supersede(state, _wishes(state, index, k, seed + turn))
-            state = supersede(wishes, _grant(wishes.rows, k, limits))
+            wishes = supersede(state, _wishes(state, index, k, seed + turn), routes=_totals_by("route", k * k))
+            state = supersede(wishes, _grant(wishes.rows, np.reshape(wishes.metrics["routes"], (k, k)), limits))
     return state.rows
 
 
@@ -69,7 +71,8 @@ def _even_out(communities: DataFrame, sizes: np.ndarray, limits: tuple[int, int]
 def _wishes(state: Counted, index: EdgeIndex, k: int, seed: int) -> DataFrame:
     """Each vertex's ``partition``, the ``target`` that it would rather be in, and the edges it would ``gain``.
 
-    A random quarter of the vertices sits out, so that two neighbours do not trade places for ever.
+    ``route`` numbers the pair of partitions. A random quarter of the vertices sits out, so that two neighbours
+    do not trade places for ever.
     """
     heard = index.follow(state.rows, state.count).selectExpr("id", "partition AS neighbour", "weight")
     return (
@@ -83,19 +86,21 @@ def _wishes(state: Counted, index: EdgeIndex, k: int, seed: int) -> DataFrame:
             "if(gain > 0 AND plays, int(array_position(ties, array_max(ties))) - 1, partition) AS target",
             "gain",
         )
+        .withColumn("route", F.expr(f"partition * {k} + target"))
     )
 
 
-def _grant(wishes: DataFrame, k: int, limits: tuple[int, int]) -> DataFrame:
-    """Move, between each two partitions, as many vertices as the quota allows; those that gain most go first."""
-    wanted = np.zeros((k, k), np.int64)
-    for partition, target, count in wishes.groupBy("partition", "target").count().collect():
-        wanted[partition, target] = count
-    allowed = {"route": np.arange(k * k), "quota": _quotas(wanted, *limits).ravel()}
-    quotas = small_table(wishes.sparkSession, "route int, quota bigint", allowed)
+def _grant(wishes: DataFrame, wanted: np.ndarray, limits: tuple[int, int]) -> DataFrame:
+    """Of the moves ``wanted`` between each two partitions, make as many as the quota allows, the best gains first."""
+    spark = wishes.sparkSession
+    allowed = {"route": np.arange(wanted.size), "quota": _quotas(wanted, *limits).ravel()}
+    quotas = small_table(spark, "route int, quota bigint", allowed)
+    slices = -(-(wanted - np.diag(wanted.diagonal())).ravel() // SLICE_ROWS.of(spark))
+    busy = {"_hot_key": np.flatnonzero(slices > 1), "_slices": slices[slices > 1]}
+    hot = HotKeys("route", small_table(spark, "_hot_key int, _slices bigint", busy) if slices.max() > 1 else None)
 
-    movers = wishes.where("target != partition").withColumn("route", F.expr(f"partition * {k} + target"))
-    queued = with_position_in_group(movers, "route", [F.desc("gain"), "id"]).join(F.broadcast(quotas), "route")
+    movers = wishes.where("target != partition")
+    queued = with_position_in_group(movers, "route", [F.desc("gain"), "id"], hot=hot).join(F.broadcast(quotas), "route")
     staying = wishes.where("target = partition").select("id", "partition")
     return staying.union(queued.selectExpr("id", "if(position <= quota, target, partition) AS partition"))
 

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from catchment.operators.joins import lookup_join
-from catchment.operators.ordering import sort_evenly
 from catchment.plans.lineage import Counted, is_small, materialized
 from catchment.plans.skew import HotKeys, find_hot_keys
 
@@ -44,10 +43,10 @@ def symmetrize(edges: DataFrame) -> DataFrame:
 def neighbour_table(edges: DataFrame) -> AbstractContextManager[Counted]:
     """During the block, a stored table of :func:`links` in both directions, with their edges counted as ``weight``.
 
-    It is in order of ``dst``, so a task that follows it can combine all that it sends to one vertex.
+    It is in no order: an :class:`EdgeIndex` lays it out, once, if the loop needs that.
     """
     pairs = symmetrize(edges).selectExpr("low_id AS src", "high_id AS dst", "forward_edges + backward_edges AS weight")
-    return materialized(sort_evenly(both_ways(pairs), ["dst"]))
+    return materialized(both_ways(pairs))
 
 
 def listed_or_looped(listed: DataFrame, edges: DataFrame) -> DataFrame:

@@ -33,8 +33,10 @@ class Embedding:
     axes: list[str]
 
 
-def embed(vertices: DataFrame, neighbours: Counted, dimensions: int, rounds: int = 12, seed: int = 0) -> Embedding:
-    """Place ``vertices`` and those of a neighbour table so that well-connected ones lie close together.
+def embed(
+    vertices: DataFrame, neighbours: Counted, index: EdgeIndex, dimensions: int, rounds: int = 12, seed: int = 0
+) -> Embedding:
+    """Place ``vertices`` and those of an indexed neighbour table so that well-connected ones lie close together.
 
     Subspace iteration: random coordinates are multiplied by the regularized, normalized adjacency matrix
     ``rounds`` times, each time by sending them along the edges and summing them up.
@@ -45,11 +47,10 @@ def embed(vertices: DataFrame, neighbours: Counted, dimensions: int, rounds: int
     extra_degree = _REGULARIZATION * neighbours.count / max(state.count, 1)
 
     positions = state.rows
-    with EdgeIndex(neighbours.rows.drop("weight")) as index:
-        for done in range(1, rounds + 1) if neighbours.count else ():
-            state = supersede(state, _multiplied(Counted(positions, state.count), axes, index, extra_degree))
-            due = done == rounds or done % _ORTHONORMALIZE_EVERY == 0
-            positions = _orthonormal(state.rows, axes) if due else state.rows
+    for done in range(1, rounds + 1) if neighbours.count else ():
+        state = supersede(state, _multiplied(Counted(positions, state.count), axes, index, extra_degree))
+        due = done == rounds or done % _ORTHONORMALIZE_EVERY == 0
+        positions = _orthonormal(state.rows, axes) if due else state.rows
     return Embedding(_unit_length(positions, axes), axes)
 
 
@@ -96,6 +97,6 @@ def cluster(embedding: Embedding, k: int, seed: int = 0) -> DataFrame:
 
 def spectral_clusters(listed: DataFrame, edges: DataFrame, k: int = 10, rounds: int = 12, seed: int = 0) -> DataFrame:
     """Every vertex's ``id`` and ``community``, from 0 to ``k`` - 1. Direction and repeats are ignored."""
-    with neighbour_table(edges) as neighbours:
-        embedding = embed(listed_or_looped(listed, edges), neighbours, k, rounds, seed)
+    with neighbour_table(edges) as neighbours, EdgeIndex(neighbours.rows.drop("weight")) as index:
+        embedding = embed(listed_or_looped(listed, edges), neighbours, index, k, rounds, seed)
     return cluster(embedding, k, seed).select("id", "community")

@@ -1,12 +1,20 @@
 """Equi-joins that stay balanced when one key holds much of the data."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from catchment.functions.arrays import constant_array, range_number
 from catchment.plans.lineage import Counted, is_small
 from catchment.plans.skew import HotKeys, find_hot_keys, heaviest
 from catchment.settings import SHUFFLE_PARTITIONS, SLICE_ROWS
 
+_CELL = ["_down", "_across"]
+
+# The larger side of a key that is just hot is expected at least this many times in the sample.
+_SAMPLED_PER_HOT_SIDE = 10
+
 
 def inner_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """Every pair of a left and a right row with equal, non-null ``key``.
@@ -15,27 +23,58 @@ def inner_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     pair of slices meets in a task of its own. Adaptive execution cannot do this, since it sees only the
     size of the inputs and a key that repeats on both sides multiplies.
     """
-    grid = _grid(left, right, key)
+    left, right, grid = _sliced(left, right, key)
     if grid is None:
         return left.join(right, key)
-    down = HotKeys(key, grid.selectExpr("_hot_key", "_down AS _slices"))
-    across = HotKeys(key, grid.selectExpr("_hot_key", "ceil(_slices / _down) AS _slices"))
-    left = across.replicate(down.scatter(left, "_down"), "_across")
-    right = down.replicate(across.scatter(right, "_across"), "_down")
-    cell = [key, "_down", "_across"]
+    cell = [key, *_CELL]
     if not grid.where("least(lefts, rights) > 1").isEmpty():
         # The output dwarfs the inputs, so the cells must be dealt out even if the inputs look small.
         left, right = (side.repartition(SHUFFLE_PARTITIONS.of(side.sparkSession), *cell) for side in (left, right))
-    return left.join(right, cell).drop("_down", "_across")
+    return left.join(right, cell).drop(*_CELL)
+
+
+def sorted_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """:func:`inner_join` in ascending order of a numeric ``key``. Only the inputs are shuffled, never the pairs.
+
+    Both inputs are cut into the same ranges, each of which is merged in order. A hot key's cells span several.
+    """
+    left, right, grid = _sliced(left, right, key)
+    cell = [] if grid is None else _CELL
+    place = F.col(key).cast("double") + (F.pmod(F.xxhash64(*cell), F.lit(1 << 20)) / (1 << 20) if cell else 0)
+    ranges = SHUFFLE_PARTITIONS.of(left.sparkSession)
+    shares = constant_array((number / ranges for number in range(ranges)), "double")
+    places = left.select(place.alias("place")).union(right.select(place))
+    (firsts,) = places.agg(F.percentile_approx("place", shares, max(1_000, 10 * ranges))).first()
+    left, right = (
+        side.withColumn("_range", range_number(place, firsts or [0])).repartitionById(ranges, "_range")
+        for side in (left, right)
+    )
+    joined = left.join(right.hint("merge"), ["_range", key, *cell])
+    return joined.sortWithinPartitions("_range", key).drop("_range", *cell)
+
+
+def _sliced(left: DataFrame, right: DataFrame, key: str) -> tuple[DataFrame, DataFrame, DataFrame | None]:
+    """Both sides with each row in its cells of the grid, and the grid. Without hot keys there is none."""
+    grid = _grid(left, right, key)
+    if grid is not None:
+        down = HotKeys(key, grid.selectExpr("_hot_key", "_down AS _slices"))
+        across = HotKeys(key, grid.selectExpr("_hot_key", "ceil(_slices / _down) AS _slices"))
+        left = across.replicate(down.scatter(left, "_down"), "_across")
+        right = down.replicate(across.scatter(right, "_across"), "_down")
+    return left, right, grid
 
 
 def _grid(left: DataFrame, right: DataFrame, key: str) -> DataFrame | None:
-    """For each hot key, its number of grid cells, and the number of left slices that copies the least."""
+    """For each hot key, its number of grid cells, and the number of left slices that copies the least.
+
+    The sizes come from a sample. A key with more matches than a slice has over the root of that on one side.
+    """
+    rate = min(1.0, _SAMPLED_PER_HOT_SIDE / math.sqrt(SLICE_ROWS.of(left.sparkSession)))
     sides = left.select(key, F.lit(True)).union(right.select(key, F.lit(False))).toDF("_hot_key", "is_left")
-    sizes = (
-        sides.where("_hot_key IS NOT NULL")
-        .groupBy("_hot_key")
-        .agg(F.expr("double(count_if(is_left)) AS lefts"), F.expr("double(count_if(NOT is_left)) AS rights"))
+    sample = sides.where("_hot_key IS NOT NULL").sample(rate, seed=0)
+    sizes = sample.groupBy("_hot_key").agg(
+        F.expr(f"greatest(count_if(is_left) / {rate}D, 1) AS lefts"),
+        F.expr(f"greatest(count_if(NOT is_left) / {rate}D, 1) AS rights"),
     )
     cells = F.expr(f"ceil(lefts * rights / {SLICE_ROWS.of(left.sparkSession)})")
     hot = heaviest(sizes.withColumn("_slices", cells))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from catchment.functions.arrays import constant_array
 from catchment.functions.tasks import place_in_partition
-from catchment.plans.lineage import materialize
+from catchment.plans.lineage import checkpointed, materialize
 from catchment.plans.skew import HotKeys, find_hot_keys, fingerprint
 
 Keys = Sequence[Column | str]
@@ -25,12 +25,23 @@ def with_position(rows: DataFrame, order: Keys, name: str = "position") -> DataF
     Each sorted range numbers its own rows, and is shifted by the sizes of the ranges before it. The ranges
     are stored, because Spark would draw other boundaries if it sorted again.
     """
-    located = {"_range": F.spark_partition_id(), "_place": place_in_partition()}
-    ranges = materialize(sort_evenly(rows, order).withColumns(located)).rows
+    return _numbered(materialize(_ranges(rows, order)).rows, name)
+
+
+def sorted_with_position(rows: DataFrame, order: Keys, name: str = "position") -> DataFrame:
+    """Like :func:`with_position`, but the rows also come in that order, from the same single sort."""
+    return _numbered(checkpointed(_ranges(rows, order)), name)
+
+
+def _ranges(rows: DataFrame, order: Keys) -> DataFrame:
+    return sort_evenly(rows, order).withColumns({"_range": F.spark_partition_id(), "_place": place_in_partition()})
+
+
+def _numbered(ranges: DataFrame, name: str) -> DataFrame:
     sizes = dict(ranges.groupBy("_range").count().collect())
     starts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=1)
     position = constant_array(starts, "bigint")[F.col("_range")] + F.col("_place")
-    return ranges.select(*rows.columns, position.alias(name))
+    return ranges.select("*", position.alias(name)).drop(ranges["_range"], ranges["_place"])
 
 
 def with_position_in_group(

@@ -6,17 +6,22 @@ A number may repeat on either side, and may lack a partner on the other.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from catchment.operators.joins import inner_join, lookup_join
+from catchment.operators.joins import inner_join, lookup_join, sorted_join
 from catchment.operators.ordering import with_position
 from catchment.plans.lineage import materialize
 
 
-def pair_up(employees: DataFrame, departments: DataFrame, *, with_address: bool = False) -> DataFrame:
-    """``dno``, ``ename``, ``dname`` and, if asked, ``address`` for each employee and department that match."""
+def pair_up(
+    employees: DataFrame, departments: DataFrame, *, with_address: bool = False, by_number: bool = False
+) -> DataFrame:
+    """``dno``, ``ename``, ``dname`` and, if asked, ``address`` for each employee and department that match.
+
+    With ``by_number`` they come in ascending ``dno`` order. The inputs are sampled first, so they should be stored.
+    """
     extra = ["address"] if with_address else []
     left = employees.selectExpr("dno", "name AS ename", *extra)
     right = departments.selectExpr("dno", "name AS dname")
-    return inner_join(left, right, "dno").select("dno", "ename", "dname", *extra)
+    return (sorted_join if by_number else inner_join)(left, right, "dno").select("dno", "ename", "dname", *extra)
 
 
 def headcount_ranking(employees: DataFrame, departments: DataFrame) -> DataFrame:

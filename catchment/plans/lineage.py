@@ -104,6 +104,14 @@ def supersede(old: Stored | Sequence[Stored], rows: DataFrame, **metrics: Column
     return new
 
 
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once, into a checkpoint in shared storage. Unlike a table, it keeps partitions and order."""
+    spark = rows.sparkSession
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(scratch_folder(spark, "checkpoints").path)
+    return rows.checkpoint()
+
+
 def concatenate(parts: Sequence[Stored]) -> Counted:
     """Stored tables of one schema, read by a single scan."""
     first = parts[0].rows

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from catchment.jobs import ranking as jobs
 from catchment.operators.graph import degrees
 from catchment.operators.graph.pagerank import pagerank as pagerank_scores
-from catchment.operators.ordering import with_position
+from catchment.operators.ordering import sorted_with_position
 from catchment.queries.dataset import Dataset
 from catchment.sources.layouts import INTEGER, RecordLayout
-from catchment.sources.text import line_order, read_lines
+from catchment.sources.text import read_numbered_lines
 
 _NODE_AND_COUNT = RecordLayout(node=INTEGER, cnt=INTEGER)
 
@@ -24,8 +24,8 @@ def in_degree_ranking_job(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     output = data.new_folder()
     jobs.rank_files(spark, data.as_files("edge_lines"), output)
-    written = _NODE_AND_COUNT.lenient(read_lines(spark, output))
-    return with_position(written, line_order()).select("position", "node", "cnt")
+    written = _NODE_AND_COUNT.lenient(read_numbered_lines(spark, output, across_files=True))
+    return written.selectExpr("line_no + 1 AS position", "node", "cnt")
 
 
 def in_degree_ranking_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +37,7 @@ def in_degree_ranking_table_job(spark: SparkSession, data_dir: str) -> DataFrame
 def order_by_desc(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sources sorted by their number of outgoing edges, largest first, each with its ``position``."""
     out_degrees = degrees.in_degrees(Dataset(spark, data_dir).edges(), "src")
-    return with_position(out_degrees, [F.desc("cnt"), "node"]).orderBy("position")
+    return sorted_with_position(out_degrees, [F.desc("cnt"), "node"])
 
 
 def in_degree_top_nodes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from catchment.jobs.average import average_per_key
 from catchment.operators import averages
 from catchment.operators.bags import bag_pieces
-from catchment.operators.ordering import with_position
+from catchment.operators.ordering import sorted_with_position
 from catchment.operators.running_sums import RunningSums
 from catchment.queries.dataset import Dataset
 from catchment.queries.deliveries import merge_last_delivery_twice
@@ -28,7 +28,7 @@ def group_avg(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The means in ascending key order, each with its ``position``."""
-    return with_position(group_avg(spark, data_dir), ["key_id"]).orderBy("position")
+    return sorted_with_position(group_avg(spark, data_dir), ["key_id"])
 
 
 def group_count(spark: SparkSession, data_dir: str) -> DataFrame:

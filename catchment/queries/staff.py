@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from catchment.jobs import join as jobs
 from catchment.operators import bags, joins, staff
+from catchment.plans.lineage import materialize
 from catchment.queries.dataset import Dataset
 from catchment.sources.layouts import DEPARTMENT, EMPLOYEE, TEXT, RecordLayout
 from catchment.sources.text import read_lines, scan_lenient
@@ -24,7 +25,7 @@ def _members(data: Dataset) -> tuple[DataFrame, DataFrame]:
 def join_inner(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pair of an employee and a department with the same number."""
     data = Dataset(spark, data_dir)
-    return staff.pair_up(data.employees(), data.departments(), with_address=True)
+    return staff.pair_up(materialize(data.employees()).rows, materialize(data.departments()).rows, with_address=True)
 
 
 def join_keyed_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,8 +12,6 @@ from catchment.functions.formatting import delimited, key_value
 from catchment.functions.tasks import place_in_partition
 from catchment.operators.joins import lookup_join
 from catchment.plans.lineage import materialize
-from catchment.plans.skew import fingerprint
-from catchment.settings import SHUFFLE_PARTITIONS
 
 _BYTE_ORDER_MARK = "\ufeff"
 
@@ -51,12 +49,11 @@ def write_key_value(
 def write_grouped(rows: DataFrame, path: str, group: str, *, replace: bool = False) -> None:
     """Write Parquet with one ``<group>=<value>`` subfolder per group, so that each can be read alone.
 
-    The rows are cut into ranges of equal size, so a small group gets one file and a large one many tasks.
+    The rows are computed and shuffled once. Adaptive execution then sees each group's true size, so a small group
+    gets one file and a large one many tasks.
     """
-    ranges = SHUFFLE_PARTITIONS.of(rows.sparkSession)
-    spread = rows.withColumn("_spread", fingerprint(rows)).repartitionByRange(ranges, group, "_spread")
     with publishing(rows.sparkSession, path, replace=replace) as draft:
-        spread.drop("_spread").write.partitionBy(group).parquet(draft)
+        rows.hint("rebalance", group).write.partitionBy(group).parquet(draft)
 
 
 def restore_files(lines: DataFrame, path: str, *, replace: bool = False) -> None:

@@ -27,14 +27,16 @@ def line_order() -> list[Column | str]:
     return [F.length("file"), "file", "block", "sequence"]
 
 
-def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_numbered_lines(spark: SparkSession, path: str, *, across_files: bool = False) -> DataFrame:
     """One row per line: ``file_id``, the file's address; ``line_no``, from 0 in each file; and ``line``.
 
     Lines are counted per block and only those counts are summed up, so a huge file is numbered in parallel.
+    With ``across_files`` the numbers run on from each file to the next by name.
     """
     lines = materialize(read_lines(spark, path)).rows
     blocks = lines.groupBy("file", "block").agg(F.count("*").alias("size"), F.min("sequence").alias("first"))
-    before = F.sum("size").over(Window.partitionBy("file").orderBy("block")) - F.col("size")
+    earlier = Window.orderBy(*line_order()[:-1]) if across_files else Window.partitionBy("file").orderBy("block")
+    before = F.sum("size").over(earlier) - F.col("size")
     shifts = materialize(blocks.select("file", "block", (before - F.col("first")).alias("shift")))
     return lines.join(broadcast_if_small(shifts.rows, shifts.count), ["file", "block"]).selectExpr(
         "file AS file_id", "sequence + shift AS line_no", "line"

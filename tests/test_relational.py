@@ -45,6 +45,24 @@ def test_a_multiplying_key_is_spread_even_when_its_inputs_could_be_broadcast(spa
         assert largest_task_share(joins.inner_join(left, right, "key")) < 0.5
 
 
+def test_a_sorted_join_shuffles_only_its_inputs_and_spreads_a_hot_key(spark, cluster_plans, skewed):
+    extremes = spark.sql(f"SELECT explode(array({-(2**63)}L, {2**63 - 2}L, {2**63 - 1}L, NULL)) AS key, 0L AS v")
+    left, right = skewed.union(extremes), spark.range(600).selectExpr("id DIV 2 AS key", "id AS w").union(extremes)
+    joined = joins.sorted_join(left, right, "key")
+    pairs = joined.collect()
+    assert sorted(pairs) == rows_of(left.join(right, "key")) and pairs == sorted(pairs, key=lambda row: row.key)
+    above, below = final_plan(joined).split("SortMergeJoin")
+    assert "Exchange" not in above and below.count(" Exchange ") == 2
+    assert largest_task_share(joined) < 0.5
+
+
+def test_sorted_positions_need_no_second_sort(spark, cluster_plans, skewed):
+    numbered = ordering.sorted_with_position(skewed, ["key"])
+    keys = sorted(row.key for row in skewed.collect())
+    assert numbered.select("position", "key").collect() == list(enumerate(keys, start=1))
+    assert "Exchange" not in final_plan(numbered)
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "anti"])
 def test_a_large_lookup_is_shuffled_and_its_hot_key_is_spread(spark, cluster_plans, skewed, how):
     lookup = spark.range(0, 3_000, 2).selectExpr("id AS key", "id + 1 AS found")

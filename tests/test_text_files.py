@@ -133,9 +133,18 @@ def test_a_failed_write_leaves_the_earlier_output_and_no_draft(spark, tmp_path):
     assert output_lines(tmp_path / "output") == ["old"]
 
 
-def test_a_hot_group_is_written_by_several_tasks_and_reads_alone(spark, tmp_path):
-    rows = spark.range(3_000).selectExpr("id", "if(id < 2000, 0, id % 5) AS part")
-    sinks.write_grouped(rows, str(tmp_path / "output"), "part")
+def test_a_hot_group_is_computed_once_written_by_several_tasks_and_reads_alone(spark, tmp_path):
+    evaluations = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            evaluations.add(len(batch))
+            yield batch
+
+    rows = spark.range(0, 3_000, 1, 8).mapInArrow(count, "id bigint").selectExpr("id", "if(id < 2000, 0, id % 5) part")
+    with configured(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k"}):
+        sinks.write_grouped(rows, str(tmp_path / "output"), "part")
+    assert evaluations.value == 3_000
     assert len(list(tmp_path.glob("output/part=0/part-*"))) > 3
     assert spark.read.parquet(str(tmp_path / "output" / "part=3")).count() == 200
 
