@@ -77,11 +77,11 @@ class PieceEncoder:
         self._joinable[:, _CONTINUATION_BYTES] = True
         for pair in {pair for piece in self._ids for pair in pairwise(piece.encode())}:
             self._joinable[pair] = True
-        self._cache = SegmentCache(lambda segments: map(self._merge, segments))
+        self._cache = SegmentCache.one_by_one(self._merge)
 
     def encode(self, texts: list[str]) -> pa.ListArray:
         """The ids of each text. Raises :class:`ValueError` if the library gives others for any of them."""
-        serialized = self._cache.encode(self._segments(self.library.normalize(texts)))
+        serialized = self._cache.texts(self._segments(self.library.normalize(texts)))
         ids = [self._fuse_unknown(np.frombuffer(own, np.int32)) for own in serialized.to_pylist()]
         expected = self.library.encode(texts, num_threads=1, return_type="numpy")
         if not all(map(np.array_equal, ids, expected)):

@@ -18,10 +18,8 @@ import hashlib
 import json
 import zlib
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
-from itertools import accumulate, batched, chain, groupby, pairwise
+from itertools import accumulate, chain, groupby, pairwise
 from operator import itemgetter
-from pathlib import Path
 from urllib.parse import quote
 
 import numpy as np
@@ -32,12 +30,11 @@ from pyarrow.fs import FileSystem, LocalFileSystem, SubTreeFileSystem
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from catchment import folders
 from catchment.functions.arrays import constant_array
-from catchment.llm.batches import SLICE_BYTES, TextFunction, ids_and_texts, map_texts, runs, slices
-from catchment.llm.vocabulary import SegmentCache
+from catchment.llm.batches import SLICE_BYTES, ids_and_texts, map_texts, runs, slices
+from catchment.llm.encoding import Encoding
 from catchment.plans.lineage import materialized
 from catchment.settings import SHUFFLE_PARTITIONS
 
@@ -46,66 +43,10 @@ INDEX_SCHEMA = "doc_id bigint, start bigint, n_tokens bigint, file string, offse
 # The dictionary is meant for short documents, and learns only from texts of at most this many bytes.
 _SHORT_TEXT_BYTES = 8192
 
-_WORDS_PER_CALL = 200
-
-# A tokenizer that ignores white space encodes this text as it does its words.
-_SPACING_PROBE = " It's  a\ttest,\r\nof 12 3\v́e \fΟΣ . .\n"
-
 # Hadoop's names for stores that Arrow knows under another.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
-@dataclass(frozen=True)
-class Encoding:
-    """How texts become serialized id arrays. Make one with :meth:`load`."""
-
-    tokenizer_json: str
-    end_id: int
-    dtype: str
-    by_word: bool
-
-    @classmethod
-    def load(cls, tokenizer_path: str, end_id: int, *, by_word: bool = False) -> "Encoding":
-        """Use a file of the tokenizers library, add no special tokens, and close each document with ``end_id``.
-
-        With ``by_word`` each distinct word is encoded once per task, which is several times faster. That is for
-        tokenizers that split at white space and drop it; one that fails a trial of this is refused.
-        """
-        tokenizer = Tokenizer.from_str(Path(tokenizer_path).read_text(encoding="utf-8"))
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        whole = tokenizer.encode(_SPACING_PROBE, add_special_tokens=False)
-        parts = tokenizer.encode(_SPACING_PROBE.split(), is_pretokenized=True, add_special_tokens=False)
-        if by_word and whole.ids != parts.ids:
-            raise ValueError(f"{tokenizer_path} does not ignore white space, so it cannot encode word by word")
-        dtype = "<u2" if max(end_id, *tokenizer.get_vocab().values()) < 1 << 16 else "<u4"
-        return cls(tokenizer.to_str(), end_id, dtype, by_word)
-
-    def serializer(self) -> TextFunction:
-        """A function that gives one column: the serialized ids of each text."""
-        tokenizer = Tokenizer.from_str(self.tokenizer_json)
-        end = np.array([self.end_id], self.dtype).tobytes()
-
-        def encode_words(words: list[str]) -> Iterator[bytes]:
-            for some in batched(words, _WORDS_PER_CALL):
-                encoded = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-                ids = np.array(encoded.ids, self.dtype).tobytes()
-                bounds = np.searchsorted(encoded.word_ids, np.arange(len(some) + 1)) * len(end)
-                yield from [ids[start:stop] for start, stop in pairwise(bounds.tolist())]
-
-        cache = SegmentCache(encode_words)
-
-        def serialize(texts: pa.StringArray) -> list[list[bytes]]:
-            if self.by_word:
-                arrays = cache.encode(pc.ascii_split_whitespace(texts)).to_pylist()
-            else:
-                encoded = (tokenizer.encode(text, add_special_tokens=False) for text in texts.to_pylist())
-                arrays = [np.array(own.ids, self.dtype).tobytes() for own in encoded]
-            return [[ids + end for ids in arrays]]
-
-        return serialize
-
-
 def write_tokens(
     docs: DataFrame,
     path: str,

@@ -1,16 +1,13 @@
 """What the tokenizing operators share: finding vocabulary files, and encoding each repeated segment once."""
 
 import os
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.compute as pc
 
-_CACHE_BYTES = 96 << 20
-
-# What Python takes for a cache entry, and for each character of its segment together with that character's ids.
-_ENTRY_BYTES, _CHARACTER_BYTES = 130, 4
+_CACHE_BYTES = 16 << 20
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -24,24 +21,33 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 class SegmentCache:
     """Encodes texts that are cut into segments which do not affect each other's ids.
 
-    ``encode`` gives the serialized ids of each segment in a list. It sees only segments that are not in the
+    ``encode`` gives the serialized ids of each of some segments. It sees only segments that are not in the
     cache, which is emptied whenever it outgrows a fixed size.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]]):
+    def __init__(self, encode: Callable[[pa.StringArray], pa.BinaryArray]):
         self._encode = encode
-        self._known: dict[str, bytes] = {}
-        self._size = 0
+        self._clear()
+
+    @classmethod
+    def one_by_one(cls, encode: Callable[[str], bytes]) -> "SegmentCache":
+        """A cache in front of a function of a single segment."""
+        return cls(lambda segments: pa.array(list(map(encode, segments.to_numpy(zero_copy_only=False))), pa.binary()))
 
-    def encode(self, texts: pa.ListArray) -> pa.BinaryArray:
+    def texts(self, texts: pa.ListArray) -> pa.BinaryArray:
         """The serialized ids of each text, given as the list of its segments."""
-        if self._size > _CACHE_BYTES:
-            self._known, self._size = {}, 0
-        known = self._known
-        segments = texts.values.dictionary_encode()
-        distinct = segments.dictionary.to_numpy(zero_copy_only=False).tolist()
-        new = [segment for segment in distinct if segment not in known]
-        known.update(zip(new, self._encode(new), strict=True))
-        self._size += _ENTRY_BYTES * len(new) + _CHARACTER_BYTES * sum(map(len, new))
-        encoded = pa.array([known[segment] for segment in distinct], pa.binary()).take(segments.indices)
-        return pc.binary_join(pa.ListArray.from_arrays(texts.offsets, encoded), b"")
+        return pc.binary_join(pa.ListArray.from_arrays(texts.offsets, self.segments(texts.values)), b"")
+
+    def segments(self, segments: pa.StringArray) -> pa.BinaryArray:
+        """The serialized ids of each segment."""
+        if self._known.nbytes + self._ids.nbytes > _CACHE_BYTES:
+            self._clear()
+        # Segments are numbered in order of first appearance, so the known ones keep their numbers.
+        known = len(self._known)
+        numbered = pa.concat_arrays([self._known, segments]).dictionary_encode()
+        self._ids = pa.concat_arrays([self._ids, self._encode(numbered.dictionary[known:])])
+        self._known = numbered.dictionary
+        return self._ids.take(numbered.indices[known:])
+
+    def _clear(self) -> None:
+        self._known, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
