@@ -64,6 +64,7 @@ _HELP = {
     "seeds_per_split": "how many of each split's first vertices become seeds",
     "rounds": "how many hops the labels spread",
     "split": "what counts as one input split",
+    "split_bytes": "cut each file or folder into splits of this size, and into two at least",
     "separator": "text between the two names",
     "table": "name of the table",
     "employee_table": "name of the employee table",
@@ -84,7 +85,7 @@ def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Paramete
     else:
         command.add_argument(
             option,
-            type=parameter.annotation if parameter.annotation in (int, float) else str,
+            type={int: int, int | None: int, float: float}.get(parameter.annotation, str),
             choices=get_args(parameter.annotation) if get_origin(parameter.annotation) is Literal else None,
             default=parameter.default,
             help=text if parameter.default is None else f"{text} (default: {parameter.default!r})",

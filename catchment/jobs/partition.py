@@ -16,7 +16,7 @@ from catchment.plans.lineage import Counted, materialize
 from catchment.sources.layouts import ADJACENCY
 from catchment.sources.sinks import write_grouped
 from catchment.sources.snapshots import Snapshots
-from catchment.sources.text import line_order, read_lines
+from catchment.sources.text import line_order, read_lines, with_byte_splits
 
 # An input split is one file, or one folder whose part files are read in the order of their names.
 Split = Literal["file", "folder"]
@@ -46,13 +46,17 @@ def continue_to(saved: Snapshots, edges: DataFrame, last_round: int) -> DataFram
 
 
 def _read_graph(
-    spark: SparkSession, run: Run, graph: str, seeds_per_split: int, split: Split
+    spark: SparkSession, run: Run, graph: str, seeds_per_split: int, split: Split, split_bytes: int | None = None
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
-    adjacency = run.accept("graph", read_lines(spark, graph), ADJACENCY, "file", "block", "sequence")
+    lines = read_lines(spark, graph).withColumn("bytes", F.octet_length("line") + 1)
+    checked = run.check("graph", lines, ADJACENCY, "file", "block", "sequence", "bytes")
     split_id = {"file": F.col("file"), "folder": F.regexp_extract("file", "^.*/", 0)}[split]
-    heads = adjacency.drop("adjacent").withColumn("split_id", split_id)
-    seeds = traversal.pick_seeds(heads, seeds_per_split, order=line_order())
-    return heads.select("id"), explode_lists(adjacency).select("src", "dst"), seeds
+    heads = checked.drop("adjacent").withColumn("split_id", split_id)
+    if split_bytes is not None:
+        heads = with_byte_splits(heads, "split_id", split_bytes).withColumn("split_id", F.struct("split_id", "split"))
+    seeds = traversal.pick_seeds(heads.where("is_accepted"), seeds_per_split, order=line_order())
+    adjacency = checked.where("is_accepted")
+    return adjacency.select("id"), explode_lists(adjacency).select("src", "dst"), seeds
 
 
 def partition_with_saved_rounds(
@@ -99,15 +103,19 @@ def partition(
     seeds_per_split: int = 5,
     rounds: int = 6,
     split: Split = "file",
+    split_bytes: int | None = None,
     strict: bool = False,
     replace: bool = False,
 ) -> DataFrame:
     """Partition a graph without keeping the rounds, and write one (label,size) line per label.
 
+    With ``split_bytes``, each file is cut into splits of that size, and into two at least, so that a larger file
+    gives more partitions. Rejected lines count towards the size, and every line ends in one byte.
+
     Returns ``centroid`` and ``size``, with the unreached vertices under -1.
     """
     with running(spark, output, strict=strict, replace=replace) as run:
-        listed, edges, seeds = _read_graph(spark, run, graph, seeds_per_split, split)
+        listed, edges, seeds = _read_graph(spark, run, graph, seeds_per_split, split, split_bytes)
         labels = traversal.spread_labels(edges, seeds, rounds)
         sizes = materialize(partition_sizes(traversal.with_unreached(labels.rows, listed))).rows
         run.write(sizes, bracketed("centroid", "size"))

@@ -33,6 +33,10 @@ class Run:
         The other lines go to the side output, or fail the job in strict mode. The text is parsed once: its
         typed form stays cached until the job ends.
         """
+        return self.check(name, lines, layout, *keep).where("is_accepted").drop("is_accepted")
+
+    def check(self, name: str, lines: DataFrame, layout: Layout, *keep: str) -> DataFrame:
+        """Like :meth:`accept`, but with a row for every line, and ``is_accepted`` to tell them apart."""
         is_rejected = F.col("verdict") != OK
         fault = F.when(is_rejected, F.to_json(F.struct("file", *keep, "verdict", "line"))).alias("_fault")
         checked = self._caches.enter_context(cached(layout.check(lines).select(*keep, *layout.columns, fault)))
@@ -43,7 +47,7 @@ class Run:
                 raise RejectedLinesError(f"{count} rejected line(s) in {name}, such as {example}")
         # Faults are sparse; without rebalancing, every input block would leave a tiny file.
         faults.hint("rebalance").write.text(f"{self._draft}/{_REJECTED}/{name}")
-        return checked.where("_fault IS NULL").drop("_fault")
+        return checked.withColumn("is_accepted", F.isnull("_fault")).drop("_fault")
 
     def write(self, rows: DataFrame, line: Column) -> None:
         """Write the job's result, one line per row."""

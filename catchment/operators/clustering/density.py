@@ -18,7 +18,7 @@ def density_peaks(points: DataFrame, k: int = 100, cell_size: float = 2.0) -> Da
     Points are counted in square cells, which are ordered by count descending and then by index. A cell is
     a peak if it comes before each of its eight neighbours, and its centroid is the mean of its points.
     """
-    indexes = [_cell_index(axis, cell_size).alias(name) for axis, name in (("x", "i"), ("y", "j"))]
+    indexes = [cell_index(axis, cell_size).alias(name) for axis, name in (("x", "i"), ("y", "j"))]
     cells = materialize(
         points.groupBy(*indexes).agg(F.avg("x").alias("x"), F.avg("y").alias("y"), F.count("*").alias("n"))
     )
@@ -34,7 +34,7 @@ def density_peaks(points: DataFrame, k: int = 100, cell_size: float = 2.0) -> Da
     return peaks.rows.selectExpr("bigint(position - 1) AS cid", "x", "y", "n")
 
 
-def _cell_index(axis: str, cell_size: float) -> Column:
+def cell_index(axis: str, cell_size: float) -> Column:
     """The floor of a coordinate in cells, as a double, since the built-in ``floor`` saturates at 64 bits."""
     scaled = F.col(axis) / cell_size
     return F.when(F.abs(scaled) < 2.0**53, F.floor(scaled).cast("double")).otherwise(scaled)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from catchment.functions.numbers import is_finite_vector
 from catchment.jobs import kmeans as jobs
 from catchment.jobs import models
-from catchment.operators.clustering import lloyd, mixture, variants
+from catchment.operators.clustering import dbscan, lloyd, mixture, variants
 from catchment.operators.clustering.blocks import XY, PointBlocks
 from catchment.operators.clustering.centroids import MAX_CENTROIDS, Centroids
 from catchment.operators.ordering import number_few
@@ -18,6 +18,9 @@ from catchment.queries.dataset import Dataset
 _VECTOR_CLUSTERS = 10
 _VECTOR_LENGTH = 64
 
+# Divided by the number of points this is the squared radius, so a neighbourhood stays as full in larger data.
+_DENSITY_AREA = 10_000
+
 
 def _with_stored_line_numbers(data: Dataset, model: DataFrame) -> DataFrame:
     """Replace ``cid``, a line's place in the centroid file, by its ``line_no``, which may have gaps."""
@@ -137,6 +140,12 @@ def gaussian_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixture.fit_mixture(data.points(), data.centroids())
 
 
+def density_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clusters by density, which need no count or start, with the noise that k-means would absorb set apart."""
+    points = Dataset(spark, data_dir).points()
+    return dbscan.density_clusters(points, _DENSITY_AREA / max(points.count(), 1))
+
+
 def grid_start_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to 100 starting centroids at the densest spots of the points, also written as a centroid file."""
     return models.grid_centroids(spark, data_dir, Dataset(spark, data_dir).new_folder("centroids"))

@@ -44,6 +44,13 @@ def graph_partition_per_split_job(spark: SparkSession, data_dir: str) -> DataFra
     return jobs.partition(spark, data.as_ordered_files("adjacency_lines"), data.new_folder(), split="folder")
 
 
+def graph_partition_byte_splits_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same with each file cut into splits of 32 KiB, so that larger files give more partitions."""
+    data = Dataset(spark, data_dir)
+    graph = data.as_ordered_files("adjacency_lines")
+    return jobs.partition(spark, graph, data.new_folder(), split="folder", split_bytes=32_768)
+
+
 def graph_partition_resume_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vertex's final state, from a job that ends after round 4 and is started again from there."""
     data = Dataset(spark, data_dir)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from catchment.functions.arrays import head, tail
 from catchment.jobs import convert
-from catchment.operators.graph import adjacency, components, degrees, distances, edges
+from catchment.operators.graph import adjacency, components, degrees, distances, edges, strong, triangles
 from catchment.queries.dataset import Dataset
 
 
@@ -77,6 +77,18 @@ def connected_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return components.connected_components(data.listed(), data.edges(), data.seeds())
 
 
+def strongly_connected_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups of vertices that all reach each other, within which labels can spread both ways."""
+    data = Dataset(spark, data_dir)
+    return strong.strong_components(data.listed(), data.edges())
+
+
+def vertex_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vertex's triangles and clustering coefficient, which tell tightly knit groups from mere hubs."""
+    data = Dataset(spark, data_dir)
+    return triangles.vertex_triangles(data.listed(), data.edges())
+
+
 def landmark_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """A distance index: the hops, up to eight, from each of the ten sources with the most distinct targets."""
     graph = Dataset(spark, data_dir).edges()

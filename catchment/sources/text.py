@@ -43,6 +43,24 @@ def read_numbered_lines(spark: SparkSession, path: str, *, across_files: bool =
     )
 
 
+def with_byte_splits(lines: DataFrame, whole: str, split_bytes: int) -> DataFrame:
+    """Add the number of each line's ``split``, to stored rows of :func:`read_lines` with their size as ``bytes``.
+
+    The column ``whole`` tells which file, or sequence of files, a line is part of. Each is cut every
+    ``split_bytes``, or in half if that is less. A line belongs to the split in which the line before it ends.
+    Sizes are summed per block, so a huge file is cut in parallel, and in the same way however Spark reads it.
+    """
+    if split_bytes < 1:
+        raise ValueError("split_bytes must be positive")
+    sizes = lines.groupBy(whole, "file", "block").agg(F.sum("bytes").alias("bytes"))
+    before = F.sum("bytes").over(Window.partitionBy(whole).orderBy(*line_order()[:-1])) - F.col("bytes")
+    size = F.expr(f"greatest(least(sum(bytes) OVER (PARTITION BY {whole}) DIV 2, {split_bytes}), 1) AS size")
+    blocks = materialize(sizes.select("file", "block", before.alias("before"), size))
+    start = "before + sum(bytes) OVER (PARTITION BY file, block ORDER BY sequence) - bytes"
+    located = lines.join(broadcast_if_small(blocks.rows, blocks.count), ["file", "block"])
+    return located.selectExpr(*lines.columns, f"greatest({start} - 1, 0) DIV size AS split")
+
+
 def read_short_file(spark: SparkSession, path: str, max_lines: int) -> DataFrame:
     """``file``, ``line_no`` from 0 and ``line`` of a side input. Reading more than ``max_lines`` fails."""
     lines = number_few(read_lines(spark, path), line_order(), max_lines, f"lines in {path}")

@@ -1,7 +1,7 @@
 """The plainest possible versions of the algorithms, on local values, to compare the distributed ones with."""
 
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 
 import numpy as np
 
@@ -44,6 +44,8 @@ def hops_from(start: int, following: dict[int, set[int]], limit: int) -> dict[in
     hops, layer = {start: 0}, {start}
     for depth in range(1, limit + 1):
         layer = {dst for src in layer for dst in following[src]} - hops.keys()
+        if not layer:
+            break
         hops |= dict.fromkeys(layer, depth)
     return hops
 
@@ -55,3 +57,25 @@ def labels(edges: Iterable[Edge], seeds: Iterable[int], rounds: int) -> list[tup
         for vertex, depth in hops_from(seed, following, rounds).items():
             offers[vertex].append((depth, seed))
     return sorted((vertex, *reversed(min(offered))) for vertex, offered in offers.items())
+
+
+def strong_components(edges: Iterable[Edge], vertices: Collection[int]) -> list[tuple[int, int, int]]:
+    """Sorted rows of id, smallest id and number of the vertices that it both reaches and is reached by."""
+    following = successors(edges)
+    reach = {vertex: hops_from(vertex, following, len(vertices)) for vertex in vertices}
+    mutual = {vertex: [other for other in reach[vertex] if vertex in reach[other]] for vertex in vertices}
+    return sorted((vertex, min(members), len(members)) for vertex, members in mutual.items())
+
+
+def density_clusters(points: dict[int, np.ndarray], squared_radius: float) -> list[tuple]:
+    """Sorted rows of id, kind and cluster, from the distances of all pairs."""
+    ids, positions = np.array(list(points)), np.array(list(points.values()))
+    close = squared_distances(positions, positions) <= squared_radius
+    is_core = close.sum(axis=1) >= 5
+    cores_near = {own: set(ids[row & is_core].tolist()) for own, row in zip(points, close)}
+    cluster = {}
+    for core in sorted(ids[is_core].tolist()):
+        if core not in cluster:
+            cluster |= dict.fromkeys(hops_from(core, cores_near, len(ids)), core)
+    kinds = {own: "core" if own in cluster else "border" if cores else "noise" for own, cores in cores_near.items()}
+    return sorted((own, kinds[own], min(map(cluster.get, cores), default=None)) for own, cores in cores_near.items())

@@ -11,6 +11,7 @@ from catchment.operators.clustering import assignment, density, hierarchy, kerne
 from catchment.operators.clustering import centroids as centroids_module
 from catchment.operators.clustering.blocks import PointBlocks, usable_points
 from catchment.operators.clustering.centroids import Centroids, ModelHistory
+from catchment.operators.clustering.dbscan import density_clusters
 from catchment.operators.clustering.sums import merge_partial_sums
 from catchment.sources.tables import load_table
 from tests import brute_force
@@ -209,3 +210,14 @@ def test_a_sample_has_its_exact_size_and_weights_that_treat_all_partitions_alike
     assert np.bincount(sample[:, 0].astype(int), weights) == pytest.approx([20_000] * 4, rel=0.2)
     few = PointBlocks.of(points_at(spark, [(1, 1)] * 3))
     assert few.sample(lambda block: block[:, 0], 3)[1].tolist() == [1, 1, 1]
+
+
+def test_density_clusters_match_all_pairs_also_where_cells_touch_only_at_inner_points(spark):
+    random = np.random.default_rng(3)
+    corner = np.array([(0.01, 0.01), (0.02, 0.02), (0.49, 0.01), (0.01, 0.49), (0.4, 0.4)])
+    touching, apart = np.vstack([corner, 1.5 - corner]) + 50, np.vstack([corner * 0.9, 1.5 - corner * 0.9]) + 60
+    scattered = np.vstack([random.normal(size=(400, 2)), random.uniform(-12, 12, (600, 2)).round(1)])
+    points = np.vstack([scattered, touching, apart, [(1e150, -0.0), (1e150, 0.0)] * 3, [(1e150, 2.0)]])
+    found = rows_of(density_clusters(points_at(spark, points), 1.0))
+    assert found == brute_force.density_clusters(dict(enumerate(points)), 1.0)
+    assert [cluster for _, _, cluster in found[1000:1020:5]] == [1000, 1000, 1010, 1015]

@@ -17,6 +17,7 @@ from catchment.operators.graph import (
     distances,
     partitions,
     spectral,
+    strong,
     traversal,
 )
 from catchment.operators.graph.edges import EdgeIndex
@@ -160,6 +161,14 @@ def test_a_long_chain_is_one_component_after_few_levels(spark):
     assert rows_of(found) == [*((vertex, 0, 300, 2) for vertex in range(300)), (999, 999, 1, 0)]
 
 
+def test_rings_and_chains_are_shortened_without_changing_the_strong_components(spark, monkeypatch):
+    monkeypatch.setattr(strong, "_FIRST_PATIENCE", 4)
+    both_ways = [*pairwise(range(200, 215)), *pairwise(range(214, 199, -1))]
+    pairs = [*random_edges(5, 30, 60), *pairwise([*range(100, 120), 100, *range(300, 310), 200]), *both_ways]
+    found = strong.strong_components(ids(spark, [999]), edges_of(spark, pairs))
+    assert rows_of(found) == brute_force.strong_components(pairs, {999, *(end for pair in pairs for end in pair)})
+
+
 def test_pagerank_shares_out_the_score_of_dead_ends(spark):
     scores = dict(pagerank(ids(spark, [3]), edges_of(spark, [(1, 2)]), rounds=1).collect())
     base = 0.15 / 3 + 0.85 * (2 / 3) / 3

@@ -225,6 +225,14 @@ def test_each_file_contributes_its_own_seeds(run, tmp_path):
     assert sorted(output_lines(tmp_path / "out")) == ["(5,3)", "(9,2)"]
 
 
+@pytest.mark.parametrize("block_bytes", ["35", "1m"])
+def test_a_file_is_cut_into_splits_by_its_bytes_and_not_by_sparks_blocks(spark, run, tmp_path, block_bytes):
+    write_text(tmp_path / "long", ["bad", *map(str, range(101, 130))])
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": block_bytes}):
+        assert run("partition-sizes @long @out --seeds-per-split 1 --split-bytes 40") == 0
+    assert sorted(output_lines(tmp_path / "out")) == ["(-1,26)", "(101,1)", "(111,1)", "(121,1)"]
+
+
 @pytest.mark.parametrize("partitions", ["1", "8"])
 def test_a_first_line_that_starts_with_a_byte_order_mark_is_rejected_in_every_file(spark, tmp_path, partitions):
     lines = [(1, 0, "\ufeff1,2"), (1, 1, "3,4"), (2, 5, "\ufeff5,6"), (2, 6, "7,8")]

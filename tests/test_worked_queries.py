@@ -4,7 +4,7 @@ import math
 import re
 from collections import Counter, defaultdict
 from concurrent.futures import ThreadPoolExecutor
-from itertools import accumulate
+from itertools import accumulate, combinations
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +12,8 @@ import pytest
 
 from catchment.queries.catalogue import all_queries
 from tests import brute_force
-from tests.datasets import HIGHEST, LOWEST, awkward_tables
+from tests.datasets import HIGHEST, LOWEST, awkward_tables, write_dataset
+from tests.exact_queries import EXACT_QUERIES
 from tests.support import assert_same_table
 
 TABLES = awkward_tables()
@@ -157,6 +158,18 @@ def graph_symmetrize():
     return [(low, high, counts[low, high], counts[high, low]) for low, high in pairs]
 
 
+@worked
+def vertex_triangles():
+    for vertex, neighbours in NEIGHBOURS.items():
+        closed = [other in NEIGHBOURS[one] for one, other in combinations(neighbours, 2)]
+        yield vertex, len(neighbours), sum(closed), sum(closed) / max(len(closed), 1)
+
+
+@worked
+def strongly_connected_components():
+    return brute_force.strong_components(EDGES, VERTICES)
+
+
 def is_integer(field: str) -> bool:
     return bool(re.fullmatch("[+-]?[0-9]+", field)) and LOWEST <= int(field) <= HIGHEST
 
@@ -174,6 +187,19 @@ def adjacency_merge_lists():
         yield vertex, adjacent, len(adjacent), len(lists)
 
 
+@worked
+def graph_partition_byte_splits_job():
+    splits = defaultdict(list)
+    for file_id, lines in grouped((file_id, line) for file_id, _, line in sorted(TABLES["adjacency_lines"])).items():
+        *starts, total = accumulate((len(line.encode()) + 1 for line in lines), initial=0)
+        for start, ids in zip(starts, map(adjacency_ids, lines)):
+            splits[file_id, max(0, (start - 1) // min(total // 2, 32_768))] += filter(None, [ids])
+    lists = [ids for own in splits.values() for ids in own]
+    seeds = {ids[0] for own in splits.values() for ids in own[:5]} - {-1}
+    reached = brute_force.labels([(ids[0], dst) for ids in lists for dst in ids[1:]], seeds, 6)
+    return Counter(({ids[0]: -1 for ids in lists} | {vertex: label for vertex, label, _ in reached}).values()).items()
+
+
 def finite(rows) -> dict[int, np.ndarray]:
     return {key: np.array(values) for key, values in sorted(rows) if None not in values and np.isfinite(values).all()}
 
@@ -262,6 +288,11 @@ def centroid_nearest_points():
         yield from ((cid, place, key, distance) for place, (distance, key) in enumerate(nearest, 1))
 
 
+@worked
+def density_clusters():
+    return brute_force.density_clusters(POINTS, 10_000 / len(POINTS))
+
+
 def staff(table: str, width: int) -> list[tuple]:
     """File, line number, dno, name and any address of the accepted lines."""
     split = ((place, line.split(",")[:width]) for *place, line in TABLES[table])
@@ -306,3 +337,8 @@ def test_the_query_gives_the_rows_of_its_definition(results, name):
     actual, expected = results[name].result(), list(WORKED[name]())
     assert expected
     assert_same_table(actual, pa.Table.from_struct_array(pa.array(expected, pa.struct(actual.schema))))
+
+
+@pytest.mark.parametrize("name", sorted(WORKED.keys() - {query.__name__ for query in EXACT_QUERIES}))
+def test_empty_tables_give_no_rows(spark, tmp_path, name):
+    assert all_queries()[name](spark, write_dataset(tmp_path, {})).collect() == []
