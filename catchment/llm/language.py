@@ -66,7 +66,9 @@ def fit_languages(labelled: DataFrame, *, order: int = 4, sample_bytes: int = 8
                     yield pa.record_batch({"lang": pa.repeat(lang, len(grams)), "gram": grams, "n": counts})
 
     usable = labelled.where(F.col("lang").isNotNull() & (whole_text() != "")).select("lang", "text")
-    sizes = usable.groupBy("lang").agg(F.count("*").alias("documents"), F.sum(F.octet_length("text")).alias("bytes"))
+    sizes = usable.groupBy("lang").agg(
+        F.count("*").alias("documents"), F.sum(F.octet_length("text")).alias("bytes"), F.min(_draw()).alias("lowest")
+    )
     with materialized(sizes) as languages:
         if languages.count > min(MAX_LANGUAGES, sample_bytes):
             raise ValueError(f"{languages.count} languages are too many to learn")
@@ -80,11 +82,17 @@ def fit_languages(labelled: DataFrame, *, order: int = 4, sample_bytes: int = 8
     return LanguageModel(tuple(names), tuple(trees), order)
 
 
+def _draw() -> Column:
+    return F.pmod(F.xxhash64("text"), F.lit(_DRAWS)) / _DRAWS
+
+
 def _sample(sized: DataFrame, share: int) -> DataFrame:
-    """At most ``share`` bytes of ``text`` per ``lang``, given each language's ``documents`` and ``bytes``."""
-    draw = F.pmod(F.xxhash64("text"), F.lit(_DRAWS)) / _DRAWS
-    thinned = sized.where(draw < 2 * share / F.col("bytes") + _SPARE_DOCUMENTS / F.col("documents"))
-    earlier = Window.partitionBy("lang").orderBy(draw, "text").rowsBetween(Window.unboundedPreceding, -1)
+    """At most ``share`` bytes of ``text`` per ``lang``, given its ``documents``, ``bytes`` and ``lowest`` draw.
+
+    Counting from the lowest draw keeps a language whose documents are all copies of a few texts.
+    """
+    thinned = sized.where(_draw() - F.col("lowest") < F.expr(f"{2 * share} / bytes + {_SPARE_DOCUMENTS} / documents"))
+    earlier = Window.partitionBy("lang").orderBy(_draw(), "text").rowsBetween(Window.unboundedPreceding, -1)
     room = share - F.coalesce(F.sum(F.octet_length("text")).over(earlier), F.lit(0))
     fitting = thinned.select("lang", "text").distinct().withColumn("room", room).where("room > 0")
     return fitting.selectExpr("lang", "substring(binary(text), 1, int(room)) AS text")

@@ -91,9 +91,9 @@ def test_the_first_language_wins_a_tie_and_no_language_is_undetermined(spark):
 
 
 def test_the_sample_is_bounded_and_does_not_depend_on_partitions(spark):
-    docs = documents(spark, [*LABELLED, (99, prose(1, 50_000), "cc")])
+    docs = documents(spark, [*LABELLED, (99, prose(1, 50_000), "cc"), *[(100, "one text only", "dd")] * 5000])
     models = [fit_languages(own, sample_bytes=90) for own in (docs, docs.repartition(5))]
-    assert models[0].languages == ("aa", "bb", "cc")
+    assert models[0].languages == ("aa", "bb", "cc", "dd")
     assert all(len(tree._levels[-1].grams) <= 30 for tree in models[0].trees)
     assert rows_of(identify_languages(docs, models[0])) == rows_of(identify_languages(docs, models[1]))
 

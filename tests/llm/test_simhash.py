@@ -12,7 +12,7 @@ from xxhash import xxh64_intdigest
 from catchment.llm import queries
 from catchment.llm.bit_slices import close_pairs, spanning_links
 from catchment.llm.simhash import drop_near_duplicates, find_near_duplicates, fingerprints, group_fingerprints
-from tests.llm.support import ODD_TEXTS, by_id, documents, prose, stored_documents, with_clashing_columns, words_of
+from tests.llm.support import ODD_TEXTS, documents, prose, stored_documents, with_clashing_columns, words_of
 from tests.support import rows_of
 
 
