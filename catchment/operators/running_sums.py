@@ -12,7 +12,7 @@ from catchment.sources.versioned import UpsertTable
 class RunningSums:
     """A stored table of ``key``, the double columns ``sums``, a count ``n`` and ``last_batch_no``.
 
-    The numbers of the merged deliveries are committed together with the sums. So a delivery counts once
+    The numbers of the merged deliveries are committed, as ranges, with the sums. So a delivery counts once
     however often and in whatever order it is submitted, and a stopped merge leaves the table as it was.
     """
 
@@ -28,10 +28,9 @@ class RunningSums:
         ``summarize`` reduces rows to the sums and ``n`` per ``batch_no`` and key.
         """
         version = self._table.version()
-        merged = self._table.notes(version).get("deliveries", [])
-        partial = materialize(
-            summarize(rows.where(~F.col("batch_no").isin(merged))), deliveries=F.collect_set("batch_no")
-        )
+        merged = _as_ranges(self._table.notes(version).get("deliveries", []))
+        is_new = " AND ".join(f"batch_no NOT BETWEEN {first} AND {last}" for first, last in merged) or "true"
+        partial = materialize(summarize(rows.where(is_new)), deliveries=F.collect_set("batch_no"))
         added = sorted(partial.metrics["deliveries"])
         if added:
             touched = broadcast_if_small(partial.rows.select(self._key), partial.count)
@@ -45,10 +44,20 @@ class RunningSums:
                     F.max("last_batch_no").alias("last_batch_no"),
                 )
             )
-            self._table.upsert(totals, version + 1, {"deliveries": merged + added})
+            self._table.upsert(totals, version + 1, {"deliveries": _as_ranges(merged + added)})
         partial.discard()
         return added
 
     def read(self) -> DataFrame:
         """The current sums."""
         return self._table.read()
+
+
+def _as_ranges(deliveries: Sequence[int | list[int]]) -> list[list[int]]:
+    """Distinct numbers, and pairs of a first and a last number, as the fewest such pairs."""
+    ranges = []
+    for first, last in sorted([own, own] if isinstance(own, int) else own for own in deliveries):
+        if ranges and ranges[-1][1] + 1 == first:
+            first = ranges.pop()[0]
+        ranges.append([first, last])
+    return ranges
