@@ -24,7 +24,7 @@ from catchment.llm.columns import whole_text
 from catchment.llm.cuckoo import CuckooFilter
 from catchment.llm.selection import keep_representatives
 from catchment.operators.joins import lookup_join
-from catchment.plans.lineage import Counted, Stored, materialize
+from catchment.plans.lineage import Counted, materialize
 from catchment.settings import SHUFFLE_PARTITIONS
 
 _INDEX_FIELDS = pa.schema(
@@ -39,6 +39,11 @@ _INDEX_FIELDS = pa.schema(
     }
 )
 
+_GROUP = ["digest", "keep_id", "group_size"]
+
+# Shards reach tasks by a hash, so it takes many of them to give each task an even load.
+_SHARDS_PER_TASK = 32
+
 # The memory for a shard on average and for a task's own filter at most, and what an entry takes besides content.
 _SHARD_BYTES, _TASK_BYTES, _ENTRY_BYTES = 8 << 20, 16 << 20, 400
 
@@ -59,7 +64,9 @@ def find_duplicates(docs: DataFrame) -> DataFrame:
     located = _normalised(docs).select("doc_id", "digest", F.octet_length("content").alias("bytes"))
     digests = materialize(located, bytes=F.sum("bytes"))
     index = _update(_arrivals(docs), digests.count * _ENTRY_BYTES + (digests.metrics["bytes"] or 0))
-    return _verdicts(digests.rows, index)
+    repeated = materialize(index.where("group_size > 1").select(*_GROUP))
+    grouped = lookup_join(digests.rows.drop("bytes"), repeated, "digest", "left")
+    return _verdicts(grouped.withColumn("keep_id", F.coalesce("keep_id", "doc_id")).fillna({"group_size": 1}))
 
 
 def drop_duplicates(docs: DataFrame) -> DataFrame:
@@ -72,7 +79,7 @@ def insert_documents(docs: DataFrame, index: DataFrame | None = None) -> DataFra
     changes, size = _arrivals(docs), _memory(docs, "text")
     if index is not None:
         changes, size = changes.unionByName(_asking(index, _RESTORE)), size + _memory(index, "content")
-    return _update(changes, size).rows
+    return materialize(_update(changes, size)).rows
 
 
 def delete_digests(index: DataFrame, digests: DataFrame) -> DataFrame:
@@ -83,12 +90,14 @@ def delete_digests(index: DataFrame, digests: DataFrame) -> DataFrame:
     valid = digests.where(F.col("text_sha256").rlike(r"^\p{XDigit}{64}\z"))
     requests = _asking(valid.select(F.unhex("text_sha256").alias("digest")).distinct(), _DELETE)
     changes = _asking(index, _RESTORE).unionByName(requests, allowMissingColumns=True)
-    return _update(changes, _memory(index, "content")).rows
+    return materialize(_update(changes, _memory(index, "content"))).rows
 
 
 def look_up(docs: DataFrame, index: DataFrame) -> DataFrame:
     """The columns of :func:`find_duplicates`, as ``index`` has them. A text that is not live has a group of 0."""
-    return _verdicts(materialize(_normalised(docs).drop("content")).rows, Counted(index, index.count()))
+    digests = materialize(_normalised(docs).drop("content")).rows
+    grouped = lookup_join(digests, Counted(index.select(*_GROUP), index.count()), "digest", "left")
+    return _verdicts(grouped.fillna({"group_size": 0}))
 
 
 def _normalised(docs: DataFrame) -> DataFrame:
@@ -96,15 +105,9 @@ def _normalised(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("bigint"), content).withColumn("digest", F.unhex(F.sha2("content", 256)))
 
 
-def _verdicts(digests: DataFrame, index: Counted) -> DataFrame:
-    groups = Counted(index.rows.select("digest", "keep_id", "group_size"), index.count)
-    return lookup_join(digests.select("doc_id", "digest"), groups, "digest", "left").selectExpr(
-        "doc_id",
-        "keep_id",
-        "coalesce(group_size, 0) AS group_size",
-        "group_size IS NOT NULL AND doc_id <=> keep_id AS kept",
-        "lower(hex(digest)) AS text_sha256",
-    )
+def _verdicts(grouped: DataFrame) -> DataFrame:
+    kept = "group_size > 0 AND doc_id <=> keep_id AS kept"
+    return grouped.selectExpr("doc_id", "keep_id", "group_size", kept, "lower(hex(digest)) AS text_sha256")
 
 
 def _memory(rows: DataFrame, content: str) -> int:
@@ -169,9 +172,9 @@ def _arrivals(docs: DataFrame) -> DataFrame:
     return _asking(_normalised(docs).mapInArrow(combine, from_arrow_schema(_INDEX_FIELDS)), _INSERT)
 
 
-def _update(changes: DataFrame, size: int) -> Stored:
-    """Take each change to its shard, and store the shards. Their number doubles as the index's ``size`` does."""
-    at_least = max(size // _SHARD_BYTES, 4 * SHUFFLE_PARTITIONS.of(changes.sparkSession))
+def _update(changes: DataFrame, size: int) -> DataFrame:
+    """The index after each change is applied to its shard. The shards double in number as its ``size`` does."""
+    at_least = max(size // _SHARD_BYTES, _SHARDS_PER_TASK * SHUFFLE_PARTITIONS.of(changes.sparkSession))
     shards = 1 << at_least.bit_length()
 
     def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -191,4 +194,4 @@ def _update(changes: DataFrame, size: int) -> Stored:
 
     routed = changes.withColumn("shard", F.pmod(F.xxhash64("digest"), F.lit(shards))).repartition("shard")
     ordered = routed.sortWithinPartitions("shard", "action")
-    return materialize(ordered.mapInArrow(apply, from_arrow_schema(_INDEX_FIELDS)))
+    return ordered.mapInArrow(apply, from_arrow_schema(_INDEX_FIELDS))
