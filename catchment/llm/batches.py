@@ -6,7 +6,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -19,6 +19,16 @@ SLICE_BYTES = 2 << 20
 TextFunction = Callable[[pa.StringArray], Sequence]
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have the session send Python a few slices' worth of bytes at a time, unless it has a limit of its own.
+
+    Spark's default batches take some 100 MB per task outside the heap, which a small executor may not have.
+    """
+    key = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(key, None) is None:
+        spark.conf.set(key, 2 * SLICE_BYTES)
+
+
 def runs(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Cut a sequence into runs whose ``sizes``, leaving out the last of each run, add up to less than ``limit``."""
     before = np.cumsum(sizes, dtype=np.int64) - sizes
@@ -36,7 +46,9 @@ def slices(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.Record
     """The rows of ``batches``, in slices with about :data:`SLICE_BYTES` in ``column``. No row is cut."""
     for batch in batches:
         sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
-        yield from (batch[rows] for rows in runs(sizes, SLICE_BYTES))
+        for rows in runs(sizes, SLICE_BYTES):
+            yield batch[rows]
+            pa.default_memory_pool().release_unused()
 
 
 def ids_and_texts(docs: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from catchment.folders import publishing
 from catchment.llm import boilerplate, language, mixing, pieces, simhash
+from catchment.llm.batches import prefer_small_batches
 from catchment.llm.columns import WORD, pack, unpack
 from catchment.llm.queries import PIECE_MODEL, is_held_out, standard_mix
 from catchment.llm.vocabulary import tokenizer_file
@@ -27,6 +28,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     A document with a null ``lang`` is judged like any other, and ``lang`` is left as it is.
     """
+    prefer_small_batches(spark)
     return language.keep_languages(docs, language.fit_languages(docs.where(~is_held_out())))
 
 
@@ -43,6 +45,7 @@ def remove_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def keep_one_near_duplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, that with the smallest id, of each group of near duplicates. Null and empty texts form one."""
+    prefer_small_batches(spark)
     return simhash.drop_near_duplicates(docs, shingle_words=3, radius=3)
 
 
@@ -56,6 +59,7 @@ def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
     ``decoded_sha256`` is the digest of the text that the ids decode to.
     """
+    prefer_small_batches(spark)
     return pieces.encode_documents(docs, tokenizer_file(PIECE_MODEL), decode=True).selectExpr(
         "doc_id", "ids", "bigint(size(ids)) AS n_tokens", "sha2(decoded, 256) AS decoded_sha256"
     )
