@@ -28,6 +28,9 @@ _SYMBOL = "[#*$%&|<>]"
 # A word's place in its text takes the lowest bits of a 64-bit number, and a hash the others.
 _PLACE_BITS = 31
 
+# A prime that tells a bigram's first token from its second, and is small enough never to overflow.
+_BIGRAM_FACTOR = 1_000_003
+
 # A token is a run of ASCII punctuation, or a run of other characters within a word.
 _TOKEN = r"[^\s\p{Punct}]+|\p{Punct}+"
 
@@ -115,10 +118,14 @@ def _repeated_words(own_words: Column) -> Column:
     def window(at: Column) -> Column:
         return F.struct(F.concat_ws(" ", *(own_words[at + step] for step in range(3))).alias("words"), at.alias("at"))
 
-    def hash_and_place(word: Column, at: Column) -> Column:
-        return F.shiftleft(F.xxhash64(word, own_words[at + 1], own_words[at + 2]), _PLACE_BITS).bitwiseOR(at)
+    def hashes_and_places(hashes: Column) -> Column:
+        def combined(own: Column, at: Column) -> Column:
+            mixed = own.bitwiseXOR(F.shiftright(hashes[at + 1], 15)).bitwiseXOR(F.shiftright(hashes[at + 2], 31))
+            return F.shiftleft(mixed, _PLACE_BITS).bitwiseOR(at)
+
+        return F.transform(F.slice(hashes, 1, F.greatest(F.size(hashes) - 2, F.lit(0))), combined)
 
-    hashed = F.transform(F.slice(own_words, 1, F.greatest(F.size(own_words) - 2, F.lit(0))), hash_and_place)
+    hashed = bind(F.transform(own_words, lambda word: F.xxhash64(word)), hashes_and_places)
     suspects = _with_partner(hashed, lambda one, other: F.shiftright(one.bitwiseXOR(other), _PLACE_BITS) == 0)
     places = F.transform(F.array_distinct(suspects), lambda own: own.bitwiseAND(2**_PLACE_BITS - 1).cast("int"))
     repeats = _with_partner(F.transform(places, window), lambda one, other: one["words"] == other["words"])
@@ -137,13 +144,14 @@ def _with_next(values: Column) -> Column:
 
 
 def _token_pairs(text: Column) -> Column:
-    return _with_next(F.regexp_extract_all(text, F.lit(_TOKEN), 0))
+    """The 32-bit hash of each token, with that of the next."""
+    return _with_next(F.transform(F.regexp_extract_all(text, F.lit(_TOKEN), 0), lambda token: F.crc32(token)))
 
 
 def _buckets(pair: Column, buckets: int) -> list[Column]:
     """The buckets of the unigram and of the bigram that start at a token."""
-    hashes = F.hash(pair["own"]), F.hash(pair["own"], F.lit(0), pair["next"])
-    return [F.pmod(value, F.lit(buckets)) for value in hashes]
+    hashes = pair["own"], pair["own"] * _BIGRAM_FACTOR + F.coalesce(pair["next"], F.lit(1))
+    return [(value % buckets).cast("int") for value in hashes]
 
 
 def _mean_log_ratio(text: Column, model: QualityModel) -> Column:
