@@ -3,8 +3,12 @@
 A text starts as one symbol per character. An agenda holds every pair of adjacent symbols that spells a piece,
 ordered by the piece's score and then by position. The best pair is merged, its new neighbours join the agenda,
 and so on until the agenda is empty. Every text's ids are then compared with the sentencepiece library's own.
+
+Texts are cut into segments that no piece reaches across. The agendas of short segments are the rows of a matrix,
+and are worked off side by side. That of any other segment is a heap.
 """
 
+import sys
 from array import array
 from collections.abc import Iterable, Iterator
 from heapq import heapify, heappop, heappush
@@ -13,6 +17,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
@@ -22,6 +27,8 @@ from catchment.llm.vocabulary import SegmentCache
 # In UTF-8 these bytes continue a character.
 _CONTINUATION_BYTES = slice(0x80, 0xC0)
 
+_SHORT_SEGMENT = 24
+
 
 def encode_documents(docs: DataFrame, model_path: str, *, decode: bool = False) -> DataFrame:
     """``doc_id`` and the ``ids`` of each whole text, without begin or end ids. Nothing is shuffled.
@@ -77,7 +84,8 @@ class PieceEncoder:
         self._joinable[:, _CONTINUATION_BYTES] = True
         for pair in {pair for piece in self._ids for pair in pairwise(piece.encode())}:
             self._joinable[pair] = True
-        self._cache = SegmentCache.one_by_one(self._merge)
+        self._short = _ShortAgendas(self._ids, self._priorities)
+        self._cache = SegmentCache(self._merge_all)
 
     def encode(self, texts: list[str]) -> pa.ListArray:
         """The ids of each text. Raises :class:`ValueError` if the library gives others for any of them."""
@@ -100,6 +108,18 @@ class PieceEncoder:
         segments = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts.astype(np.int32)), pa.py_buffer(data))
         return pa.ListArray.from_arrays(np.searchsorted(cuts, bounds).astype(np.int32), segments)
 
+    def _merge_all(self, segments: pa.StringArray) -> pa.BinaryArray:
+        """The ids of each segment, as 32-bit integers."""
+        texts, lengths = segments.to_numpy(zero_copy_only=False), pc.utf8_length(segments).to_numpy()
+        symbols = self._short.character_ids[np.frombuffer("".join(texts).encode("utf-32-le"), "<u4")]
+        starts = np.cumsum(lengths) - lengths
+        alone = (lengths > _SHORT_SEGMENT) | (np.minimum.reduceat(symbols, starts) < 0)
+        numbers, parts = [np.flatnonzero(alone)], [pa.array(list(map(self._merge, texts[alone])), pa.binary())]
+        for finished, ids in self._short.work_off(symbols, starts, np.where(alone, 0, lengths)):
+            numbers.append(finished)
+            parts.append(pa.array(ids.view(f"V{ids.shape[1] * ids.itemsize}").ravel().tolist(), pa.binary()))
+        return pa.concat_arrays(parts).take(np.argsort(np.concatenate(numbers)))
+
     def _merge(self, segment: str) -> bytes:
         """Work off the agenda of one segment, and return its ids as 32-bit integers."""
         priority_of, length = self._priorities.get, len(segment)
@@ -138,6 +158,56 @@ class PieceEncoder:
         return ids[(ids != self._unknown_id) | (np.diff(ids, prepend=-1) != 0)]
 
 
+class _ShortAgendas:
+    """The agendas of many segments as a matrix, with the id that each adjacent pair would merge into, or -1."""
+
+    def __init__(self, ids: dict[str, int], priorities: dict[str, float]):
+        self._base = max(ids.values()) + 1
+        self._priorities = np.full(self._base + 1, np.inf)
+        self.character_ids = np.full(sys.maxunicode + 1, -1, np.int32)
+        merges = {self._base**2: -1}
+        for piece, number in ids.items():
+            self._priorities[number] = priorities[piece]
+            if len(piece) == 1:
+                self.character_ids[ord(piece)] = number
+            for cut in range(1, len(piece)):
+                if piece[:cut] in ids and piece[cut:] in ids:
+                    merges[ids[piece[:cut]] * self._base + ids[piece[cut:]]] = number
+        self._pairs, self._merged = map(np.array, zip(*sorted(merges.items())))
+
+    def work_off(self, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> Iterator[tuple]:
+        """The numbers of segments and the matrix of their final ids, for one number of ids after the other.
+
+        Each step merges the best pair of every row, which makes the matrix one narrower. Segments of that length
+        then join, and those with an empty agenda leave.
+        """
+        numbers = np.empty(0, np.intp)
+        ids, agenda = np.empty((0, _SHORT_SEGMENT), np.int32), np.empty((0, _SHORT_SEGMENT - 1), np.intp)
+        for width in range(_SHORT_SEGMENT, 0, -1):
+            joining = np.flatnonzero(lengths == width)
+            fresh = symbols[starts[joining, None] + np.arange(width)]
+            numbers, ids = np.concatenate([numbers, joining]), np.vstack([ids, fresh])
+            agenda = np.vstack([agenda, self._merger(fresh[:, :-1], fresh[:, 1:])])
+            busy = (agenda >= 0).any(axis=1)
+            yield numbers[~busy], ids[~busy]
+            if width == 1:
+                return
+
+            numbers, ids, agenda = numbers[busy], ids[busy], agenda[busy]
+            rows, best = np.arange(len(ids)), self._priorities[agenda].argmin(axis=1)
+            ids[rows, best] = agenda[rows, best]
+            ids = ids[np.arange(width) != best[:, None] + 1].reshape(len(rows), width - 1)
+            agenda = agenda[np.arange(width - 1) != best[:, None]].reshape(len(rows), width - 2)
+            for neighbour in (best - 1, best):
+                row = np.flatnonzero((neighbour >= 0) & (neighbour < width - 2))
+                agenda[row, neighbour[row]] = self._merger(ids[row, neighbour[row]], ids[row, neighbour[row] + 1])
+
+    def _merger(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        pairs = left.astype(np.int64) * self._base + right
+        places = np.searchsorted(self._pairs, pairs)
+        return np.where(self._pairs[places] == pairs, self._merged[places], -1)
+
+
 def _decode(library: SentencePieceProcessor, ids: pa.ListArray) -> pa.StringArray:
     lists = ids.to_numpy(zero_copy_only=False)
     return pa.array([library.decode(own) if len(own) else "" for own in lists], pa.string())
