@@ -6,7 +6,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -51,9 +51,13 @@ def slices(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.Record
             pa.default_memory_pool().release_unused()
 
 
+def _valid_text() -> Column:
+    return F.make_valid_utf8(whole_text())
+
+
 def ids_and_texts(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``text`` alone, with null as the empty text and broken UTF-8 as U+FFFD."""
-    return docs.select(F.col("doc_id").cast("bigint"), F.make_valid_utf8(whole_text()).alias("text"))
+    return docs.select(F.col("doc_id").cast("bigint"), _valid_text().alias("text"))
 
 
 def map_texts(docs: DataFrame, prepare: Callable[[], TextFunction], columns: str) -> DataFrame:
@@ -70,3 +74,19 @@ def map_texts(docs: DataFrame, prepare: Callable[[], TextFunction], columns: str
             yield pa.record_batch([part["doc_id"], *function(part["text"])], schema=fields)
 
     return ids_and_texts(docs).mapInArrow(task, schema)
+
+
+def text_column(function: TextFunction, columns: str) -> Column:
+    """A struct of the ``columns`` that ``function`` makes of ``text``, read as in :func:`ids_and_texts`.
+
+    The rest of a row waits in the JVM, so unlike those of :func:`map_texts` the results need no join to reach it.
+    """
+    schema = StructType.fromDDL(columns)
+    fields = to_arrow_schema(schema)
+
+    @F.arrow_udf(schema)
+    def of_texts(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for part in slices((pa.record_batch({"text": texts}) for texts in arrays), "text"):
+            yield pa.record_batch(list(function(part["text"])), schema=fields).to_struct_array()
+
+    return of_texts(_valid_text())

@@ -10,9 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from catchment.llm import ppm
-from catchment.llm.batches import map_texts, slices
-from catchment.llm.columns import whole_text
-from catchment.llm.selection import drop_documents
+from catchment.llm.batches import map_texts, slices, text_column
+from catchment.llm.columns import pack, unpack, whole_text
 from catchment.plans.lineage import materialized
 
 UNDETERMINED = "und"
@@ -25,6 +24,8 @@ _SPARE_DOCUMENTS = 64
 
 _DRAWS = 1 << 53
 
+_PREDICTION = "lang_pred string, score double, bits_per_byte double"
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -106,7 +107,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     without languages, is ``und`` with score 0 and null bits. Every row gives one row, also a repeated one or one
     with a null ``doc_id``, and no column but ``text`` affects a prediction.
     """
-    return map_texts(docs, lambda: model.predict, "lang_pred string, score double, bits_per_byte double")
+    return map_texts(docs, lambda: model.predict, _PREDICTION)
 
 
 def is_recognised(min_score: float = 0.5, max_bits_per_byte: float = 8.0) -> Column:
@@ -117,7 +118,10 @@ def is_recognised(min_score: float = 0.5, max_bits_per_byte: float = 8.0) -> Col
 def keep_languages(docs: DataFrame, model: LanguageModel, accept: Column | None = None) -> DataFrame:
     """The rows of ``docs`` whose prediction satisfies ``accept``, by default :func:`is_recognised`.
 
-    All columns stay as they are. See :func:`catchment.llm.selection.drop_documents` for null and repeated ids.
+    ``accept`` sees the columns of :func:`identify_languages`, and a row for which it is null goes. All columns stay
+    as they are. Each row is judged by its own text, also where ids are null or repeat. The table is read once and
+    nothing is shuffled, however many rows go.
     """
-    accepted = F.coalesce(is_recognised() if accept is None else accept, F.lit(False))
-    return drop_documents(docs, identify_languages(docs, model).where(~accepted))
+    predicted = pack(docs, doc_id=F.col("doc_id"), prediction=text_column(model.predict, _PREDICTION))
+    judged = predicted.select("row", "doc_id", "prediction.*")
+    return unpack(judged.where(is_recognised() if accept is None else accept))

@@ -8,16 +8,6 @@ from catchment.operators.joins import lookup_join
 from catchment.plans.lineage import Counted, materialize
 
 
-def drop_documents(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` is not in ``rejected``. Few rejections cost no shuffle of the texts.
-
-    Rows that share an id share its fate, and null counts as one id.
-    """
-    key = F.struct(F.col("doc_id").cast("bigint").alias("doc_id"))
-    gone = materialize(rejected.select(key.alias("key")).distinct())
-    return unpack(lookup_join(pack(docs, key=key), gone, "key", "anti"))
-
-
 def keep_representatives(docs: DataFrame, groups: DataFrame, representative: str) -> DataFrame:
     """One row of ``docs`` for each group, given each document's ``doc_id`` and ``representative`` in ``groups``.
 

@@ -106,6 +106,15 @@ def test_the_filter_drops_what_no_language_explains(spark, cluster_plans):
     assert set(by_id(keep_languages(docs, model, F.col("lang_pred") == "und"))) == {7, 8, None}
 
 
+def test_the_filter_judges_each_row_once_by_its_own_text_without_a_shuffle(spark, cluster_plans):
+    model = fit_languages(documents(spark, LABELLED))
+    known = [(1, "kalo miren"), (None, "kalo miren"), (None, "kalo miren"), (2, prose(1, 400_000, SYLLABLES["aa"]))]
+    kept = keep_languages(documents(spark, [(1, "123"), (None, None), *known, (2, "")], partitions=1), model)
+    assert [row[:2] for row in kept.collect()] == known
+    plan = final_plan(kept)
+    assert "Exchange" not in plan and plan.count("of_texts(") == 1
+
+
 def test_the_query_is_accurate_on_held_out_documents(spark, corpus):
     result, docs = by_id(queries.language_predictions(spark, corpus)), stored_documents(corpus)
     assert {own: row.held_out for own, row in result.items()} == {
