@@ -29,13 +29,21 @@ _CONTENT = r"(?s)[^\x20\x09-\x0D](?:.*[^\x20\x09-\x0D])?"
 
 
 def remove_boilerplate(
-    docs: DataFrame, *, site: Column | str = "source", min_sites: int = MIN_SITES, lg_registers: int = LG_REGISTERS
+    docs: DataFrame,
+    *,
+    site: Column | str = "source",
+    min_sites: int = MIN_SITES,
+    lg_registers: int = LG_REGISTERS,
+    keep_first: bool = False,
 ) -> DataFrame:
     """``docs`` with every line that occurs on at least ``min_sites`` distinct sites removed from ``text``.
 
     Adds ``n_lines``, counted before the removal, and ``removed_lines``, the ascending numbers from 0 of the lines
-    that went; columns with these names are replaced. The other lines stay exactly as they were. No occurrence is
-    spared, so a text that is wholly mirrored on enough sites becomes empty.
+    that went; columns with these names are replaced. The other lines stay exactly as they were.
+
+    By default no occurrence is spared, so a text that is wholly mirrored on enough sites vanishes from the corpus.
+    With ``keep_first`` each line stays in the document with the smallest id, null first, and one mirror survives.
+    Of different texts under that id, a hash of the text picks one.
 
     Every row gives one row, also one with a null ``doc_id``. A null text stays null and, like an empty one, has no
     lines. All null sites count as one site. Repeats within a document or a site, repeated rows among them, do
@@ -46,6 +54,9 @@ def remove_boilerplate(
     with materialized(_occurrences(docs, key, site)) as lines:
         boilerplate = widespread_lines(lines.rows, min_sites, lg_registers)
         hits = lookup_join(lines.rows.drop("site"), boilerplate, "line_hash")
+        if keep_first:
+            boilerplate = supersede(boilerplate, hits.groupBy("line_hash").agg(F.min("key").alias("first")))
+            hits = lookup_join(lines.rows.drop("site"), boilerplate, "line_hash").where("key != first")
         numbers = hits.groupBy("key").agg(F.sort_array(F.collect_set("number")).alias("removed"))
         cuts = supersede(boilerplate, numbers, lines=F.sum(F.size("removed")))
 

@@ -1,5 +1,7 @@
 """Removing widespread lines, against hand-made cases and SQL."""
 
+from collections import Counter
+
 from pyspark.sql import functions as F
 
 from catchment.llm import queries, queries_sql
@@ -32,6 +34,21 @@ def test_only_lines_on_enough_distinct_sites_go(spark, cluster_plans):
     assert_no_python(cleaned)
 
 
+def test_the_first_document_can_keep_each_line(spark, cluster_plans):
+    cases = [
+        (2, "a", "own words\nmenu", "own words\nmenu"),
+        (5, "a", "title\nstory\nmenu\ntitle", "title\nstory\ntitle"),
+        (5, "a", "title\nstory\nmenu\ntitle", "title\nstory\ntitle"),
+        (6, "b", "title\nstory\nmenu", ""),
+        (7, None, "title\nstory\ncomment\nnotice", "comment"),
+        (None, "b", "notice", "notice"),
+        (1, "b", None, None),
+    ]
+    docs = documents(spark, [(doc_id, text, None, site) for doc_id, site, text, _ in cases])
+    cleaned = remove_boilerplate(docs.withColumn("first", F.lit(0)), min_sites=2, keep_first=True)
+    assert Counter(row[:2] for row in cleaned.collect()) == Counter((own[0], own[3]) for own in cases)
+
+
 def test_exact_counts_put_right_what_the_sketches_get_wrong(spark):
     lines = spark.range(1, 900).selectExpr("id AS line_hash", "explode(sequence(1, id)) AS n")
     occurrences = lines.selectExpr("line_hash", "concat(line_hash, '.', n) AS site")
