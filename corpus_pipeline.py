@@ -35,9 +35,10 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def remove_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that five or more sources share, and drop the documents that this leaves without a word.
 
+    Each line stays in the first document that has it, so a text that many sources mirror is kept once and not lost.
     ``n_chars`` follows a text that changes. Null and empty texts pass, and a null source counts as one source.
     """
-    cleaned = boilerplate.remove_boilerplate(_operands(docs))
+    cleaned = boilerplate.remove_boilerplate(_operands(docs), keep_first=True)
     untouched = F.size("removed_lines") == 0
     n_chars = F.when(untouched, F.col("row.n_chars")).otherwise(F.char_length("text"))
     return unpack(cleaned.where(untouched | F.col("text").rlike(WORD)), text=F.col("text"), n_chars=n_chars)

@@ -37,7 +37,7 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, tmp_path):
     assert sorted(row.doc_id for row in recognised.collect()) == [0, *range(40), 50, 51, 52]
     assert sorted(row.doc_id for row in cleaned.collect()) == [0, *range(40), 50, 51]
     assert {n: (row.text, row.n_chars) for n, row in by_id(distinct).items()} == {
-        n: (text, len(text)) for n, text in enumerate(texts)
+        n: (text, len(text)) for n, text in enumerate([f"{texts[0]}\n{footer}", *texts[1:]])
     }
     assert all(row in distinct.collect() for row in mixed.limit(3).collect())
     assert set(Counter(row.doc_id for row in mixed.collect()).values()) == {1, 2}
@@ -46,6 +46,13 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, tmp_path):
     assert rows_of(encoded.select("doc_id", "ids")) == expected
 
 
+def test_a_text_that_many_sources_mirror_is_kept_once(spark, tmp_path):
+    story = "\n".join(prose(n, 30) for n in range(4))
+    mirrors = documents(spark, [(n, story, "aa", source) for n, source in enumerate("abcdefg", 3)])
+    kept = corpus_pipeline.remove_shared_lines(spark, mirrors, str(tmp_path))
+    assert rows_of(kept) == [(3, story, "aa", "a", len(story))]
+
+
 def test_the_whole_pipeline_keeps_most_documents_and_repeats_none_more_than_twice(spark, corpus):
     copies = Counter(row.doc_id for row in corpus_pipeline.run(spark, corpus).where("n_tokens > 0").collect())
     assert len(copies) > 750 and max(copies.values()) == 2
