@@ -71,7 +71,8 @@ def fit(
     Returns ``cid``, ``x``, ``y`` and the ``n`` points that each got in the last step.
     """
     with running(spark, output, strict=strict, replace=replace) as run:
-        fitted = lloyd.fit(*_inputs(spark, run, points, centroids), steps).to_frame(spark)
+        accepted, start = _inputs(spark, run, points, centroids)
+        fitted = lloyd.fit(accepted, start, steps, once_read=run.release_inputs).to_frame(spark)
         run.write(_one_file(fitted, "cid"), bracketed(*XY))
     return fitted
 

@@ -31,7 +31,7 @@ class Run:
         """The typed columns, and the columns ``keep``, of the well-formed ``lines`` of the input ``name``.
 
         The other lines go to the side output, or fail the job in strict mode. The text is parsed once: its
-        typed form stays cached until the job ends.
+        typed form stays cached until the job ends or calls :meth:`release_inputs`.
         """
         return self.check(name, lines, layout, *keep).where("is_accepted").drop("is_accepted")
 
@@ -49,6 +49,10 @@ class Run:
         faults.hint("rebalance").write.text(f"{self._draft}/{_REJECTED}/{name}")
         return checked.withColumn("is_accepted", F.isnull("_fault")).drop("_fault")
 
+    def release_inputs(self) -> None:
+        """Free the cached inputs. Any part that is needed again, as after losing an executor, is parsed anew."""
+        self._caches.close()
+
     def write(self, rows: DataFrame, line: Column) -> None:
         """Write the job's result, one line per row."""
         as_text(rows, line).write.mode("append").text(self._draft)

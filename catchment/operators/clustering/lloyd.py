@@ -102,20 +102,33 @@ def single_step_keeping_empty(points: DataFrame, start: Centroids) -> DataFrame:
     return outcome.means().to_frame(points.sparkSession, n=outcome.counts, position=outcome.start.descending_places())
 
 
-def run_steps(blocks: PointBlocks, start: Centroids, steps: int = STEPS) -> list[Step]:
-    """A fixed number of steps. The lowest id wins a tie, and a centroid without points is gone for good."""
+def run_steps(
+    blocks: PointBlocks, start: Centroids, steps: int = STEPS, once_read: Callable[[], None] | None = None
+) -> list[Step]:
+    """A fixed number of steps. The lowest id wins a tie, and a centroid without points is gone for good.
+
+    ``once_read`` is called after the first pass, from when on cached blocks do without what they were made from.
+    """
     if steps < 1:
         raise ValueError("k-means needs at least one step")
     history = [step(blocks, start)]
+    if once_read:
+        once_read()
     while len(history) < steps:
         history.append(step(blocks, history[-1].moved()))
     return history
 
 
-def fit(points: DataFrame, start: Centroids, steps: int = STEPS, columns: Sequence[str] = XY) -> Step:
+def fit(
+    points: DataFrame,
+    start: Centroids,
+    steps: int = STEPS,
+    columns: Sequence[str] = XY,
+    once_read: Callable[[], None] | None = None,
+) -> Step:
     """Run :func:`run_steps` on a table of finite points, which is read once, and return the last step."""
     with PointBlocks.of(points, columns).cached() as blocks:
-        return run_steps(blocks, start, steps)[-1]
+        return run_steps(blocks, start, steps, once_read)[-1]
 
 
 def fit_summary(points: np.ndarray, weights: np.ndarray, start: Centroids, steps: int) -> Centroids:

@@ -275,3 +275,19 @@ def test_exported_partitions_can_be_read_one_at_a_time(spark, tmp_path):
     partition.export_partitions(listed, edges, traversal.spread_labels(edges, spark.range(1, 2)), str(tmp_path / "out"))
     assert rows_of(spark.read.parquet(f"{tmp_path}/out/edges/src_centroid=-1")) == [(3, 2, 1), (3, 4, -1)]
     assert rows_of(spark.read.parquet(f"{tmp_path}/out/vertices")) == [(1, 1, 0), (2, 1, 1), (3, -1, None)]
+
+
+def test_kmeans_caches_only_the_packed_points_after_its_first_step(spark, run, monkeypatch):
+    def cached_tables() -> set[int]:
+        return set(spark.sparkContext._jsc.getPersistentRDDs())
+
+    def counting_step(*args):
+        outcome = step(*args)
+        held.append(len(cached_tables() - before))
+        return outcome
+
+    step, held, before = lloyd.step, [], cached_tables()
+    monkeypatch.setattr(lloyd, "step", counting_step)
+    assert run("kmeans @points @centroids @out") == 0
+    assert held == [3, 1, 1, 1, 1]
+    assert cached_tables() <= before
