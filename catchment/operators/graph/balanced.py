@@ -6,16 +6,20 @@ those limits allow.
 """
 
 import math
+from collections.abc import Callable
+from functools import partial
 from itertools import accumulate, permutations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from catchment.operators.graph import spectral
 from catchment.operators.graph.edges import EdgeIndex, listed_or_looped, neighbour_table
+from catchment.operators.graph.link_blocks import LinkBlocks, needs_blocks, placed
 from catchment.operators.ordering import with_position, with_position_in_group
-from catchment.plans.lineage import Counted, materialize, supersede
+from catchment.plans.lineage import Counted, materialize, materialized, supersede
 from catchment.plans.skew import HotKeys
 from catchment.settings import SLICE_ROWS
 from catchment.sources.tables import small_table
@@ -28,18 +32,46 @@ def balanced_partitions(
 
     Every partition's size is within ``slack`` of the mean size, rounded outwards to whole vertices.
     """
+    if needs_blocks(edges):
+        with placed(listed, edges) as graph, graph.blocks() as blocks, materialized(blocks.vertices()) as vertices:
+            embedding = spectral.embed_in_blocks(vertices, blocks, k, seed=seed)
+            return _balance(embedding, partial(_heard_in_blocks, blocks, vertices.rows, k), k, slack, rounds, seed)
     with neighbour_table(edges) as neighbours, EdgeIndex(neighbours.rows) as index:
         embedding = spectral.embed(listed_or_looped(listed, edges), neighbours, index, k, seed=seed)
-        communities = spectral.cluster(embedding, k, seed).withColumnRenamed(embedding.axes[-1], "side")
-        placed = materialize(communities.select("id", "community", "side"), sizes=_totals_by("community", k))
-        limits = math.floor(placed.count / k * (1 - slack)), math.ceil(placed.count / k * (1 + slack))
-        state = supersede(placed, _even_out(placed.rows, np.array(placed.metrics["sizes"]), limits))
-        for turn in range(rounds):
-            wishes = supersede(state, _wishes(state, index, k, seed + turn), routes=_totals_by("route", k * k))
-            state = supersede(wishes, _grant(wishes.rows, np.reshape(wishes.metrics["routes"], (k, k)), limits))
+        return _balance(embedding, partial(_heard, index), k, slack, rounds, seed)
+
+
+def _balance(
+    embedding: spectral.Embedding, hear: Callable[[Counted], DataFrame], k: int, slack: float, rounds: int, seed: int
+) -> DataFrame:
+    communities = spectral.cluster(embedding, k, seed).withColumnRenamed(embedding.axes[-1], "side")
+    start = materialize(communities.select("id", "community", "side"), sizes=_totals_by("community", k))
+    limits = math.floor(start.count / k * (1 - slack)), math.ceil(start.count / k * (1 + slack))
+    state = supersede(start, _even_out(start.rows, np.array(start.metrics["sizes"]), limits))
+    for turn in range(rounds):
+        wishes = supersede(state, _wishes(state, hear(state), k, seed + turn), routes=_totals_by("route", k * k))
+        state = supersede(wishes, _grant(wishes.rows, np.reshape(wishes.metrics["routes"], (k, k)), limits))
     return state.rows
 
 
+def _heard(index: EdgeIndex, state: Counted) -> DataFrame:
+    """Rows whose ``weight`` adds up to the edges between each ``id`` and each partition, its ``neighbour``."""
+    return index.follow(state.rows, state.count).selectExpr("id", "partition AS neighbour", "weight")
+
+
+def _heard_in_blocks(blocks: LinkBlocks, vertices: DataFrame, k: int, state: Counted) -> DataFrame:
+    """Like :func:`_heard`, but already added up within each block."""
+
+    def count(block, heard):
+        cells = block.per_link(np.arange(len(block.receivers)) * k) + heard[0].astype(np.int64)[block.slots]
+        ties = np.bincount(cells, block.weights).astype(np.int64)
+        places, partitions = np.divmod(np.flatnonzero(ties), k)
+        return pa.table({"id": block.receivers[places], "neighbour": partitions, "weight": ties[ties > 0]})
+
+    mail = blocks.post(state.rows.join(vertices.select("id", "block").hint("shuffle_hash"), "id"))
+    return blocks.deliver(mail, count, "id bigint, neighbour bigint, weight bigint")
+
+
 def _totals_by(column: str, k: int, amount: str = "1") -> Column:
     """An aggregate that lists, for each value of ``column`` from 0 to ``k`` - 1, the sum of ``amount``."""
     return F.array(*(F.expr(f"coalesce(sum(if({column} = {value}, {amount}, 0)), 0)") for value in range(k)))
@@ -68,13 +100,12 @@ def _even_out(communities: DataFrame, sizes: np.ndarray, limits: tuple[int, int]
     return with_position(communities, ["community", "side", "id"]).selectExpr("id", f"CASE {cases} END AS partition")
 
 
-def _wishes(state: Counted, index: EdgeIndex, k: int, seed: int) -> DataFrame:
+def _wishes(state: Counted, heard: DataFrame, k: int, seed: int) -> DataFrame:
     """Each vertex's ``partition``, the ``target`` that it would rather be in, and the edges it would ``gain``.
 
     ``route`` numbers the pair of partitions. A random quarter of the vertices sits out, so that two neighbours
     do not trade places for ever.
     """
-    heard = index.follow(state.rows, state.count).selectExpr("id", "partition AS neighbour", "weight")
     return (
         state.rows.unionByName(heard, allowMissingColumns=True)
         .groupBy("id")

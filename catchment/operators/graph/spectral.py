@@ -4,6 +4,7 @@ import math
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +13,7 @@ from catchment.operators.clustering.blocks import PointBlocks
 from catchment.operators.clustering.seeding import learn_centroids
 from catchment.operators.graph.degrees import degrees_of_all
 from catchment.operators.graph.edges import EdgeIndex, listed_or_looped, neighbour_table
+from catchment.operators.graph.link_blocks import LinkBlocks, with_hubs_merged
 from catchment.plans.lineage import Counted, materialize, supersede
 
 # This share of the mean degree is added to every degree. Otherwise each small island or dangling chain
@@ -41,8 +43,7 @@ def embed(
     Subspace iteration: random coordinates are multiplied by the regularized, normalized adjacency matrix
     ``rounds`` times, each time by sending them along the edges and summing them up.
     """
-    axes = [f"axis_{axis}" for axis in range(dimensions)]
-    random = [f"xxhash64({seed}, '{axis}', id) / pow(2, 63) AS {axis}" for axis in axes]
+    axes, random = _random_start(dimensions, seed)
     state = materialize(degrees_of_all(vertices, neighbours.rows, "src").selectExpr("id", "degree", *random))
     extra_degree = _REGULARIZATION * neighbours.count / max(state.count, 1)
 
@@ -69,6 +70,47 @@ def _multiplied(positions: Counted, axes: list[str], index: EdgeIndex, extra_deg
     )
 
 
+def embed_in_blocks(
+    vertices: Counted, blocks: LinkBlocks, dimensions: int, rounds: int = 12, seed: int = 0
+) -> Embedding:
+    """:func:`embed` for a large graph, given as ``blocks`` and their ``vertices``.
+
+    The start and the rounds are the same. Sums are taken in double precision, and travel in single precision.
+    """
+    axes, random = _random_start(dimensions, seed)
+    (links,) = vertices.rows.agg(F.expr("coalesce(sum(degree), 0)")).first()
+    layout, extra_degree = blocks.layout, _REGULARIZATION * links / max(vertices.count, 1)
+    scale = f"sqrt(degree + {extra_degree}D)"
+    schema = ", ".join(["id bigint, degree bigint, is_hub boolean", *(f"{axis} float" for axis in axes)])
+
+    # Positions travel divided by the scale, so the roots at both ends of a link come to one division.
+    def multiplied(block, heard):
+        factors = np.where(block.weights > 0, block.per_link(1 / (layout.degrees(block) + extra_degree)), _INERTIA)
+        return np.column_stack([block.sums(axis[block.slots] * factors) for axis in heard]).astype(np.float32)
+
+    def as_rows(block, heard):
+        about = {"id": block.receivers, "degree": layout.degrees(block), "is_hub": layout.is_hub(block.receivers)}
+        return pa.table(about | dict(zip(axes, multiplied(block, heard).T)))
+
+    positions, shares = vertices.rows.selectExpr("id", "degree", "block", *random), []
+    for done in range(0, rounds, _ORTHONORMALIZE_EVERY) if links else ():
+        at_home = positions.join(vertices.rows.drop("degree"), "id") if done else positions
+        mail = blocks.post(at_home.selectExpr("id", "block", *(f"float({axis} / {scale}) AS {axis}" for axis in axes)))
+        for _ in range(min(rounds - done, _ORTHONORMALIZE_EVERY) - 1):
+            mail = blocks.deliver(mail, lambda block, heard: block.send(multiplied(block, heard)))
+        shares = supersede(shares, blocks.deliver(mail, as_rows, schema))
+        whole = with_hubs_merged(shares.rows, degree=F.max("degree"), **{axis: F.sum(axis) for axis in axes})
+        unscaled = whole.selectExpr("id", "degree", *(f"{axis} * {scale} AS {axis}" for axis in axes))
+        positions = _orthonormal(unscaled, axes)
+    return Embedding(_unit_length(positions, axes), axes)
+
+
+def _random_start(dimensions: int, seed: int) -> tuple[list[str], list[str]]:
+    """The names of the axes, and the expressions that give each ``id`` its first coordinates."""
+    axes = [f"axis_{axis}" for axis in range(dimensions)]
+    return axes, [f"xxhash64({seed}, '{axis}', id) / pow(2, 63) AS {axis}" for axis in axes]
+
+
 def _unit_length(positions: DataFrame, axes: list[str]) -> DataFrame:
     length = F.sqrt(F.expr(" + ".join(f"{axis} * {axis}" for axis in axes)))
     unit = [f"if(length > 0, {axis} / length, 0) AS {axis}" for axis in axes]

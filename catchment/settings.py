@@ -23,4 +23,7 @@ SLICE_ROWS = Setting("spark.catchment.sliceRows", 250_000)
 # A narrow table is broadcast only if it was counted and has at most this many rows.
 BROADCAST_ROWS = Setting("spark.catchment.broadcastRows", 1_000_000)
 
+# A large graph is cut into blocks of about this many links, each of which a task holds in memory.
+BLOCK_LINKS = Setting("spark.catchment.blockLinks", 2_000_000)
+
 SHUFFLE_PARTITIONS = Setting("spark.sql.shuffle.partitions", 200)

@@ -78,6 +78,18 @@ def final_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan ==")[0]
 
 
+def with_shuffled_bytes[Result](spark: SparkSession, action: Callable[[], Result]) -> tuple[Result, int]:
+    """What ``action`` returns, and the bytes that a local session writes to shuffles meanwhile."""
+
+    def written() -> int:
+        context = spark.sparkContext._jsc.sc()
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    before = written()
+    return action(), written() - before
+
+
 def run_sql(sql: str, data_dir: Path | str) -> pa.Table:
     """Run SQL in DuckDB, with the Parquet tables of a data folder as views."""
     with duckdb.connect() as connection:
