@@ -13,8 +13,8 @@ from catchment.operators.clustering.blocks import PointBlocks
 from catchment.operators.clustering.seeding import learn_centroids
 from catchment.operators.graph.degrees import degrees_of_all
 from catchment.operators.graph.edges import EdgeIndex, listed_or_looped, neighbour_table
-from catchment.operators.graph.link_blocks import LinkBlocks, with_hubs_merged
-from catchment.plans.lineage import Counted, materialize, supersede
+from catchment.operators.graph.link_blocks import LinkBlocks, needs_blocks, placed, with_hubs_merged
+from catchment.plans.lineage import Counted, materialize, materialized, supersede
 
 # This share of the mean degree is added to every degree. Otherwise each small island or dangling chain
 # would claim an eigenvector of its own.
@@ -139,6 +139,10 @@ def cluster(embedding: Embedding, k: int, seed: int = 0) -> DataFrame:
 
 def spectral_clusters(listed: DataFrame, edges: DataFrame, k: int = 10, rounds: int = 12, seed: int = 0) -> DataFrame:
     """Every vertex's ``id`` and ``community``, from 0 to ``k`` - 1. Direction and repeats are ignored."""
-    with neighbour_table(edges) as neighbours, EdgeIndex(neighbours.rows.drop("weight")) as index:
-        embedding = embed(listed_or_looped(listed, edges), neighbours, index, k, rounds, seed)
+    if needs_blocks(edges):
+        with placed(listed, edges) as graph, graph.blocks() as blocks, materialized(blocks.vertices()) as vertices:
+            embedding = embed_in_blocks(vertices, blocks, k, rounds, seed)
+    else:
+        with neighbour_table(edges) as neighbours, EdgeIndex(neighbours.rows.drop("weight")) as index:
+            embedding = embed(listed_or_looped(listed, edges), neighbours, index, k, rounds, seed)
     return cluster(embedding, k, seed).select("id", "community")

@@ -60,6 +60,14 @@ def test_one_community_that_spans_the_graph_is_still_spread_over_blocks(spark):
     assert len(loads) == 8 and max(loads.values()) < loads.total() / 3
 
 
+def test_spectral_clusters_shuffle_less_than_one_position_per_link_in_all_rounds(spark, graph):
+    with configured(spark, IN_BLOCKS):
+        found, shuffled = with_shuffled_bytes(spark, lambda: rows_of(spectral.spectral_clusters(*graph)))
+    assert [vertex for vertex, _ in found] == VERTICES
+    assert {community for _, community in found} == set(range(10))
+    assert shuffled < 80 * len(PAIRS)
+
+
 def test_balanced_partitions_in_blocks_are_even_and_shuffle_little(spark, graph):
     with configured(spark, IN_BLOCKS):
         found, shuffled = with_shuffled_bytes(spark, lambda: rows_of(balanced.balanced_partitions(*graph)))
