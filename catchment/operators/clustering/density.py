@@ -34,9 +34,9 @@ def density_peaks(points: DataFrame, k: int = 100, cell_size: float = 2.0) -> Da
     return peaks.rows.selectExpr("bigint(position - 1) AS cid", "x", "y", "n")
 
 
-def cell_index(axis: str, cell_size: float) -> Column:
+def cell_index(axis: Column | str, cell_size: float) -> Column:
     """The floor of a coordinate in cells, as a double, since the built-in ``floor`` saturates at 64 bits."""
-    scaled = F.col(axis) / cell_size
+    scaled = (F.col(axis) if isinstance(axis, str) else axis) / cell_size
     return F.when(F.abs(scaled) < 2.0**53, F.floor(scaled).cast("double")).otherwise(scaled)
 
 

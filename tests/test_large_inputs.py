@@ -2,16 +2,19 @@
 
 from collections import Counter
 from itertools import combinations, pairwise
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 
+from catchment.operators.clustering import dbscan
 from catchment.operators.graph import balanced, spectral
 from catchment.operators.graph.edges import EdgeIndex, listed_or_looped, neighbour_table
 from catchment.operators.graph.link_blocks import placed
 from catchment.plans.lineage import materialize, materialized
-from catchment.settings import BLOCK_LINKS, BROADCAST_ROWS
+from catchment.settings import BLOCK_LINKS, BROADCAST_ROWS, SLICE_ROWS
 from catchment.sources.tables import small_table
+from tests import brute_force
 from tests.support import configured, rows_of, with_shuffled_bytes
 
 # 40 cliques of 30, a hub with edges from or to all of them, a tail with a repeated edge, a loop and extreme ids.
@@ -87,3 +90,25 @@ def test_blocks_count_the_edges_to_each_partition_exactly(spark, graph):
         found = rows_of(heard.groupBy("id", "neighbour").sum("weight"))
     ties = Counter((own, partition[other]) for pair in PAIRS for own, other in (pair, pair[::-1]) if own != other)
     assert found == sorted((*key, weight) for key, weight in ties.items())
+
+
+def density_clusters_of(spark, points):
+    columns = {"point_id": np.arange(len(points)), "x": points[:, 0], "y": points[:, 1]}
+    return rows_of(dbscan.density_clusters(small_table(spark, "point_id long, x double, y double", columns), 1.0))
+
+
+def test_density_clusters_across_tiles_match_all_pairs_without_shuffling_pairs(spark):
+    points = np.random.default_rng(1).uniform(-22, 22, (3_000, 2)).round(1)
+    found, shuffled = with_shuffled_bytes(spark, lambda: density_clusters_of(spark, points))
+    assert found == brute_force.density_clusters(dict(enumerate(points)), 1.0)
+    assert shuffled < 60 * len(points)
+
+
+def test_a_crowded_tile_is_clustered_by_joins_and_meets_its_neighbours(spark, monkeypatch):
+    chance = np.random.default_rng(2)
+    points = np.vstack([chance.uniform(-15, 15, (1_400, 2)), chance.normal(3, 0.1, (600, 2))])
+    monkeypatch.setattr(dbscan, "_cluster_by_joins", Mock(wraps=dbscan._cluster_by_joins))
+    with configured(spark, {SLICE_ROWS.key: "500"}):
+        found = density_clusters_of(spark, points)
+    assert found == brute_force.density_clusters(dict(enumerate(points)), 1.0)
+    assert 600 < dbscan._cluster_by_joins.call_args.args[0].count() < 1_200
