@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from catchment.operators.graph.edges import EdgeIndex, mentioned_vertices, reverse
-from catchment.plans.lineage import concatenate, materialize, supersede
+from catchment.operators.graph.link_blocks import needs_blocks, placed, with_hubs_merged
+from catchment.plans.lineage import cached, concatenate, materialize, supersede
 from catchment.sources.tables import small_table
 
 # One bit of a signed 64-bit integer per landmark.
@@ -14,6 +15,9 @@ MAX_LANDMARKS = 63
 _REACH_SKETCH_BITS = 9
 _REACH_SKETCH_ROWS = 16
 
+# A task sorts one sketch per edge of its block, so the blocks are this many times smaller than usual.
+_REACH_FINER = 4
+
 
 def pick_landmarks(edges: DataFrame, n: int = 10) -> list[int]:
     """The ``n`` sources with the most distinct destinations, the smaller id first on a tie."""
@@ -54,6 +58,8 @@ def estimate_reach(listed: DataFrame, edges: DataFrame, hops: int = 3) -> DataFr
     """
     if hops < 1:
         raise ValueError("reach needs at least one hop")
+    if needs_blocks(edges):
+        return _reach_in_blocks(listed, edges, hops)
     # With a loop at every vertex, a vertex keeps what it has by merging its own sketch.
     loops = mentioned_vertices(listed, edges).selectExpr("id AS src", "id AS dst")
     steps = materialize(edges.union(loops).distinct())
@@ -65,3 +71,24 @@ def estimate_reach(listed: DataFrame, edges: DataFrame, hops: int = 3) -> DataFr
             state = supersede(state, heard.groupBy("id").agg(F.hll_union_agg("sketch").alias("sketch")))
     steps.discard()
     return state.rows.select("id", F.hll_sketch_estimate("sketch").alias("reach"))
+
+
+def _reach_in_blocks(listed: DataFrame, edges: DataFrame, hops: int) -> DataFrame:
+    """The same rounds on a large graph. A sketch moves once to each block that needs it, and is merged there."""
+    merged, source = F.hll_union_agg("sketch"), ["block", "src", "is_hub"]
+    with (
+        placed(listed, edges, _REACH_FINER) as graph,
+        cached(graph.layout.deal(graph.edges()).sortWithinPartitions("block", "dst")) as steps,
+    ):
+        # Spark relies on the partitioning of a cache only once it is filled.
+        steps.count()
+        routes = steps.select("dst", "block").distinct()
+        shares = steps.groupBy(*source).agg(F.hll_sketch_agg("dst", _REACH_SKETCH_BITS).alias("sketch"))
+        for _ in range(hops - 1):
+            sketches = shares.selectExpr("src AS dst", "sketch").repartition(graph.layout.count, "dst")
+            copies = sketches.groupBy("dst").agg(merged.alias("sketch")).join(routes.hint("shuffle_hash"), "dst")
+            heard = steps.join(graph.layout.deal(copies).hint("merge"), ["block", "dst"])
+            shares = heard.groupBy(*source).agg(merged.alias("sketch"))
+        sizes = ["src AS id", "is_hub", "hll_sketch_estimate(sketch) AS reach", "if(is_hub, sketch, NULL) AS sketch"]
+        estimates = materialize(shares.selectExpr(*sizes))
+    return with_hubs_merged(estimates.rows, reach=F.hll_sketch_estimate(merged))

@@ -181,7 +181,9 @@ def placed(listed: DataFrame, edges: DataFrame, finer: int = 1) -> Iterator[Plac
     A loop that holds much per link asks for blocks that are ``finer`` times as many, and so smaller.
     """
     layout = _layout_for(listed, edges)
-    final = replace(layout, count=finer * layout.count)
+    # Finer blocks save memory but cut more links, so the bound on their size is not taken below a slice.
+    slices = max(BLOCK_LINKS.of(edges.sparkSession) // SLICE_ROWS.of(edges.sparkSession), 1)
+    final = replace(layout, count=min(finer, slices) * layout.count)
     pairs = edges.select("src", "dst").union(listed.select("id", "id")).selectExpr("bigint(src)", "bigint(dst)")
     with Placement(layout, pairs.dropna().mapInArrow(partial(_deal_by_hash, layout), PARCELS)).blocks() as blocks:
         mail = blocks.each(lambda _, block: _vote(layout, block, _first_labels(layout, block.senders)), PARCELS)

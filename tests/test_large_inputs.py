@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from catchment.operators.clustering import dbscan
-from catchment.operators.graph import balanced, spectral
+from catchment.operators.graph import balanced, distances, spectral
 from catchment.operators.graph.edges import EdgeIndex, listed_or_looped, neighbour_table
 from catchment.operators.graph.link_blocks import placed
 from catchment.plans.lineage import materialize, materialized
@@ -112,3 +112,14 @@ def test_a_crowded_tile_is_clustered_by_joins_and_meets_its_neighbours(spark, mo
         found = density_clusters_of(spark, points)
     assert found == brute_force.density_clusters(dict(enumerate(points)), 1.0)
     assert 600 < dbscan._cluster_by_joins.call_args.args[0].count() < 1_200
+
+
+def test_reach_in_blocks_keeps_its_estimates_and_moves_no_sketch_per_edge(spark, graph):
+    with configured(spark, IN_BLOCKS):
+        found, shuffled = with_shuffled_bytes(spark, lambda: rows_of(distances.estimate_reach(*graph)))
+    following = brute_force.successors(PAIRS)
+    assert [vertex for vertex, _ in found] == VERTICES
+    for vertex, estimate in found:
+        reach = len(brute_force.hops_from(vertex, following, 3))
+        assert abs(estimate - reach) <= (0.2 * reach if reach > 40 else 0)
+    assert shuffled < 50 * len(PAIRS)
