@@ -7,18 +7,28 @@ learn different pairs, so the rest of the graph falls apart, and is coloured aga
 Colours take one round per hop. When that is too slow, vertices with so few edges that joining their in-neighbours
 to their out-neighbours adds none are taken out, a constant share at a time, which shortens chains, rings and
 trees geometrically. Such a vertex is in a component just if it had edges both from it and into it.
+
+A colour crosses an edge many times. So in a large graph, two searches that cross each edge once first find what lies on
+a short cycle with a well-connected vertex, and that is merged into this vertex. Few edges are usually left.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from catchment.operators.graph.edges import EdgeIndex, label_ends, mentioned_vertices
+from catchment.operators.graph.edges import EdgeIndex, label_ends, mentioned_vertices, reverse
+from catchment.operators.graph.traversal import explore
 from catchment.operators.joins import lookup_join
-from catchment.plans.lineage import Stored, concatenate, materialize, materialized, supersede
+from catchment.plans.lineage import Stored, concatenate, is_small, materialize, materialized, supersede
+from catchment.sources.tables import small_table
 
 # The rounds that a colouring may take at first. Each one that gives up doubles the allowance of the next.
 _FIRST_PATIENCE = 32
 
+# The pivot is sought among this many frequent ends of about this many edges, and searched from for this many hops.
+_PIVOT_CANDIDATES = 100
+_PIVOT_SAMPLE = 100_000
+_PIVOT_HOPS = 16
+
 # Each edge as it is seen from either end.
 _ENDS = "inline(array((src AS id, dst AS other, true AS is_out), (dst AS id, src AS other, false AS is_out)))"
 
@@ -27,7 +37,10 @@ def strong_components(listed: DataFrame, edges: DataFrame) -> DataFrame:
     """Every vertex's ``id``, its ``component``, named by the smallest id in it, and the component's ``size``."""
     graph = materialize(edges.where("src != dst").distinct())
     names = [materialize(graph.rows.selectExpr("src AS id", "src AS name").limit(0))]
-    bypassed, patience = [], _FIRST_PATIENCE
+    bypassed, patience, merged = [], _FIRST_PATIENCE, None
+    if graph.count and not is_small(edges.sparkSession, graph.count):
+        merged = _around_pivot(graph)
+        graph = supersede(graph, _contracted(graph.rows, merged))
     while graph.count:
         colours = _colour(graph.rows, patience)
         if colours.metrics["changed"]:
@@ -49,6 +62,9 @@ def strong_components(listed: DataFrame, edges: DataFrame) -> DataFrame:
         neighbours = _named(removed.rows.selectExpr("id AS vertex", "other AS id", "is_out"), names)
         sides = neighbours.groupBy("vertex", "name").agg(F.expr("min(is_out) != max(is_out) AS is_both"))
         names.append(supersede(removed, sides.where("is_both").selectExpr("vertex AS id", "name")))
+    if merged:
+        with_pivot = _named(merged.rows.where("id != pivot").selectExpr("id AS vertex", "pivot AS id"), names)
+        names.append(supersede(merged, with_pivot.selectExpr("vertex AS id", "name")))
 
     members = supersede([graph, *names], _named(mentioned_vertices(listed, edges).distinct(), names)).rows
     summary = members.groupBy("name").agg(F.min("id").alias("component"), F.count("*").alias("size"))
@@ -60,6 +76,25 @@ def _named(rows: DataFrame, names: list[Stored]) -> DataFrame:
     return lookup_join(rows, concatenate(names), "id", "left").withColumn("name", F.expr("nvl(name, xxhash64(id))"))
 
 
+def _around_pivot(graph: Stored) -> Stored:
+    """The ``id`` of each vertex that reaches a well-connected ``pivot``, and is reached by it, within a few hops."""
+    sample = graph.rows.sample(min(1.0, _PIVOT_SAMPLE / graph.count), seed=0).selectExpr(_ENDS)
+    frequent = sample.groupBy("id").count().orderBy(F.desc("count"), "id").limit(_PIVOT_CANDIDATES)
+    ends = graph.rows.selectExpr(_ENDS).join(F.broadcast(frequent), "id", "semi")
+    ways = ends.groupBy("id").agg(F.expr("double(count_if(is_out)) * count_if(NOT is_out) AS ways"))
+    pivot = ways.orderBy(F.desc("ways"), "id").first().id
+    start = small_table(graph.rows.sparkSession, f"id {ends.dtypes[0][1]}, depth int", {"id": [pivot], "depth": [0]})
+    below, above = (explore(way, start, [], _PIVOT_HOPS) for way in (graph.rows, reverse(graph.rows)))
+    both = lookup_join(below.rows.select("id"), above, "id").select("id")
+    return materialize(both.crossJoin(F.broadcast(start.selectExpr("id AS pivot"))))
+
+
+def _contracted(graph: DataFrame, merged: Stored) -> DataFrame:
+    """The graph with each ``merged`` vertex replaced by its ``pivot``."""
+    moved = label_ends(graph, merged, "pivot").selectExpr("nvl(src_pivot, src) AS src", "nvl(dst_pivot, dst) AS dst")
+    return moved.where("src != dst").distinct()
+
+
 def _colour(graph: DataFrame, patience: int) -> Stored:
     """The least hash ``above`` and ``below`` each ``id``. They are final if the metric ``changed`` is 0."""
     ends, changed = graph.selectExpr(_ENDS), F.count_if("changed")

@@ -1,5 +1,6 @@
 """The plans for large inputs give the results of the plain ones, and move far less."""
 
+import random
 from collections import Counter
 from itertools import combinations, pairwise
 from unittest.mock import Mock
@@ -8,7 +9,7 @@ import numpy as np
 import pytest
 
 from catchment.operators.clustering import dbscan
-from catchment.operators.graph import balanced, distances, spectral
+from catchment.operators.graph import balanced, distances, spectral, strong
 from catchment.operators.graph.edges import EdgeIndex, listed_or_looped, neighbour_table
 from catchment.operators.graph.link_blocks import placed
 from catchment.plans.lineage import materialize, materialized
@@ -114,6 +115,19 @@ def test_a_crowded_tile_is_clustered_by_joins_and_meets_its_neighbours(spark, mo
     assert 600 < dbscan._cluster_by_joins.call_args.args[0].count() < 1_200
 
 
+def test_a_giant_strong_component_is_merged_before_it_is_coloured(spark, monkeypatch):
+    chance = random.Random(3)
+    giant = [(chance.randrange(200), chance.randrange(200)) for _ in range(3_000)]
+    pairs = [*giant, *pairwise([5, *range(-20, -12), 6]), *pairwise([7, 300, 301, 302, 300]), (400, 8)]
+    coloured, colour = [], strong._colour
+    monkeypatch.setattr(strong, "_PIVOT_HOPS", 4)
+    monkeypatch.setattr(strong, "_colour", lambda rows, *rest: coloured.append(rows.count()) or colour(rows, *rest))
+    with configured(spark, IN_BLOCKS):
+        found = rows_of(strong.strong_components(*graph_of(spark, pairs)))
+    assert found == brute_force.strong_components(pairs, {*LISTED, *(end for pair in pairs for end in pair)})
+    assert max(coloured) < 20
+
+
 def test_reach_in_blocks_keeps_its_estimates_and_moves_no_sketch_per_edge(spark, graph):
     with configured(spark, IN_BLOCKS):
         found, shuffled = with_shuffled_bytes(spark, lambda: rows_of(distances.estimate_reach(*graph)))
