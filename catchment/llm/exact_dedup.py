exact_duplicate_groups: shuffle digests, then repeated texts

Symptom: Finding exact duplicates shuffled more than the corpus's stored size, 569 MB for 0.51 GB.
Evidence: One exchange carried 253,055 whole texts to the cuckoo filters, though only 12,134 digests repeat and only their texts are ever compared.
Fix: All digests pass the filters without their texts. A broadcast table of bounded size then picks out the texts of the hits, which are verified against their content as before.
Effect: at 0.6 GB of input CPU 369 -> 316 s, shuffle 0.69 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 1.26 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 102 -> 36 MB; at 6 GB of input CPU 1542 -> 1102 s, shuffle 6.96 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 12.24 -> 12.61 GB, longest task 21 -> 16 s, peak JVM execution memory of a task 136 -> 136 MB; with hot keys, at 0.6 GB of input CPU 209 -> 234 s, shuffle 0.20 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.40 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 35 -> 36 MB.

@@ -7,6 +7,7 @@ shards of a few megabytes, each with a cuckoo filter of its live SHA-256 digests
 A text that misses the filter is new. A hit is verified against the digest and the content in that bucket.
 
 Every task first runs its own documents through a filter, so a text with a billion copies sends one row per task.
+Where no index is to be saved, all digests pass the filters without their texts, and the texts of the hits follow.
 """
 
 from collections.abc import Iterable, Iterator
@@ -15,7 +16,7 @@ from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -24,8 +25,8 @@ from catchment.llm.columns import whole_text
 from catchment.llm.cuckoo import CuckooFilter
 from catchment.llm.selection import keep_representatives
 from catchment.operators.joins import lookup_join
-from catchment.plans.lineage import Counted, materialize
-from catchment.settings import SHUFFLE_PARTITIONS
+from catchment.plans.lineage import Counted, materialize, supersede
+from catchment.settings import BROADCAST_ROWS, SHUFFLE_PARTITIONS
 
 _INDEX_FIELDS = pa.schema(
     {
@@ -61,11 +62,12 @@ def find_duplicates(docs: DataFrame) -> DataFrame:
     repeat the id that stays are all marked ``kept``. A null id stays only if its group has no other. Other
     columns are ignored. Should two different texts ever share a digest, the job fails rather than merge them.
     """
-    located = _normalised(docs).select("doc_id", "digest", F.octet_length("content").alias("bytes"))
+    located = _normalised(docs, _text_hash()).withColumn("bytes", F.octet_length("content")).drop("content")
     digests = materialize(located, bytes=F.sum("bytes"))
-    index = _update(_arrivals(docs), digests.count * _ENTRY_BYTES + (digests.metrics["bytes"] or 0))
-    repeated = materialize(index.where("group_size > 1").select(*_GROUP))
-    grouped = lookup_join(digests.rows.drop("bytes"), repeated, "digest", "left")
+    repeated = materialize(_bare_index(digests).where("group_size > 1").select(*_GROUP))
+    grouped = supersede([digests, repeated], lookup_join(digests.rows.drop("bytes"), repeated, "digest", "left")).rows
+    hits = _sifted(docs, grouped.where("group_size > 1"))
+    _verify(hits, digests.count * _ENTRY_BYTES + (digests.metrics["bytes"] or 0))
     return _verdicts(grouped.withColumn("keep_id", F.coalesce("keep_id", "doc_id")).fillna({"group_size": 1}))
 
 
@@ -76,7 +78,7 @@ def drop_duplicates(docs: DataFrame) -> DataFrame:
 
 def insert_documents(docs: DataFrame, index: DataFrame | None = None) -> DataFrame:
     """The index after ``docs`` have joined ``index``, or an empty one. Each row adds one to its group's size."""
-    changes, size = _arrivals(docs), _memory(docs, "text")
+    changes, size = _arrivals(_normalised(docs)), _memory(docs, "text")
     if index is not None:
         changes, size = changes.unionByName(_asking(index, _RESTORE)), size + _memory(index, "content")
     return materialize(_update(changes, size)).rows
@@ -100,9 +102,41 @@ def look_up(docs: DataFrame, index: DataFrame) -> DataFrame:
     return _verdicts(grouped.fillna({"group_size": 0}))
 
 
-def _normalised(docs: DataFrame) -> DataFrame:
+def _normalised(docs: DataFrame, *extras: Column) -> DataFrame:
     content = F.regexp_replace(whole_text(), _LOOSE_SPACE, " ").cast("binary").alias("content")
-    return docs.select(F.col("doc_id").cast("bigint"), content).withColumn("digest", F.unhex(F.sha2("content", 256)))
+    texts = docs.select(F.col("doc_id").cast("bigint"), content, *extras)
+    return texts.withColumn("digest", F.unhex(F.sha2("content", 256)))
+
+
+def _text_hash() -> Column:
+    """A number by which a text is found again, at far less cost than by its digest."""
+    return F.xxhash64(whole_text()).alias("text_hash")
+
+
+def _bare_index(digests: Counted) -> DataFrame:
+    """The index of all ``digests``, with every content left empty."""
+    size = digests.count * _ENTRY_BYTES
+    # Spark would merge partitions by their compressed bytes, and so give a task too many of these narrow rows.
+    tasks = min(size // _TASK_BYTES + 1, SHUFFLE_PARTITIONS.of(digests.rows.sparkSession))
+    return _update(_arrivals(digests.rows.select("doc_id", "digest", F.lit(b"").alias("content"))), size, tasks)
+
+
+def _sifted(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Every document whose ``text_hash`` is in ``wanted``, and by chance some others. No text is shuffled.
+
+    Each hash raises one of 64 flags in one row of a table, which has no more rows than may be broadcast however
+    many hashes there are. The share of other documents that get through is the share of raised flags.
+    """
+    place = F.pmod("text_hash", F.lit(max(1, BROADCAST_ROWS.of(docs.sparkSession))))
+    flag = F.expr("shiftleft(1L, int(shiftrightunsigned(text_hash, 58)))")
+    raised = wanted.groupBy(place.alias("place")).agg(F.bit_or(flag).alias("flags"))
+    is_raised = (place == F.col("place")) & (flag.bitwiseAND(F.col("flags")) != 0)
+    return docs.select("doc_id", "text", _text_hash()).join(F.broadcast(raised), is_raised, "semi")
+
+
+def _verify(docs: DataFrame, size: int) -> None:
+    """Run ``docs`` through the filters with their content, which fails if different texts share a digest."""
+    _update(_arrivals(_normalised(docs)), size).count()
 
 
 def _verdicts(grouped: DataFrame) -> DataFrame:
@@ -151,7 +185,7 @@ def _each_row(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
     return (row for part in slices(batches, "content") for row in part.to_pylist())
 
 
-def _arrivals(docs: DataFrame) -> DataFrame:
+def _arrivals(normalised: DataFrame) -> DataFrame:
     """The groups that each task finds among its own documents. When its memory is full, the smallest move on."""
 
     def combine(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -169,10 +203,10 @@ def _arrivals(docs: DataFrame) -> DataFrame:
                 yield _as_rows(leaving)
         yield _as_rows(live)
 
-    return _asking(_normalised(docs).mapInArrow(combine, from_arrow_schema(_INDEX_FIELDS)), _INSERT)
+    return _asking(normalised.mapInArrow(combine, from_arrow_schema(_INDEX_FIELDS)), _INSERT)
 
 
-def _update(changes: DataFrame, size: int) -> DataFrame:
+def _update(changes: DataFrame, size: int, tasks: int | None = None) -> DataFrame:
     """The index after each change is applied to its shard. The shards double in number as its ``size`` does."""
     at_least = max(size // _SHARD_BYTES, _SHARDS_PER_TASK * SHUFFLE_PARTITIONS.of(changes.sparkSession))
     shards = 1 << at_least.bit_length()
@@ -192,6 +226,7 @@ def _update(changes: DataFrame, size: int) -> DataFrame:
                     _admit(live, row["digest"], group)
             yield _as_rows(live, shards, live.buckets)
 
-    routed = changes.withColumn("shard", F.pmod(F.xxhash64("digest"), F.lit(shards))).repartition("shard")
+    sharded = changes.withColumn("shard", F.pmod(F.xxhash64("digest"), F.lit(shards)))
+    routed = sharded.repartition(tasks, "shard") if tasks else sharded.repartition("shard")
     ordered = routed.sortWithinPartitions("shard", "action")
     return ordered.mapInArrow(apply, from_arrow_schema(_INDEX_FIELDS))

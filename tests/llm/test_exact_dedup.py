@@ -1,6 +1,7 @@
 """Exact deduplication, against a dictionary and SQL."""
 
 from hashlib import sha256
+from unittest.mock import Mock
 
 import pytest
 from hypothesis import given, settings
@@ -11,8 +12,9 @@ from pyspark.sql import functions as F
 from catchment.llm import exact_dedup, queries, queries_sql
 from catchment.llm.cuckoo import SLOTS_PER_BUCKET, CuckooFilter
 from catchment.llm.exact_dedup import delete_digests, drop_duplicates, find_duplicates, insert_documents, look_up
-from tests.llm.support import documents, prose, with_clashing_columns
-from tests.support import assert_same_table, configured, rows_of, run_sql
+from catchment.settings import BROADCAST_ROWS
+from tests.llm.support import ODD_TEXTS, data_folder, documents, prose, with_clashing_columns
+from tests.support import assert_same_table, configured, rows_of, run_sql, with_shuffled_bytes
 
 
 def digest(value) -> bytes:
@@ -100,6 +102,53 @@ def test_a_hit_is_verified_against_the_content(spark):
         insert_documents(docs, forged)
 
 
+@pytest.mark.parametrize("broadcast_rows", ["1000000", "-1"])
+@pytest.mark.parametrize("tasks", [1, 2])
+def test_different_texts_with_one_digest_are_never_merged(spark, monkeypatch, tasks, broadcast_rows):
+    # A collision is made up by giving every text the same digest.
+    monkeypatch.setattr(F, "sha2", lambda content, bits: F.lit(digest("any").hex()))
+    docs = spark.range(0, 2, 1, tasks).selectExpr("nullif(id, 0) AS doc_id", "concat('text ', id) AS text")
+    with configured(spark, {BROADCAST_ROWS.key: broadcast_rows}), pytest.raises(PythonException, match="same digest"):
+        find_duplicates(docs)
+
+
+@pytest.mark.parametrize("broadcast_rows", ["1000000", "20"])
+def test_texts_that_occur_once_are_not_shuffled(spark, broadcast_rows):
+    texts = [prose(n, 1500) for n in range(600)]
+    docs = documents(spark, enumerate([*texts, *texts[:40], *["hot"] * 2000]))
+    _, all_texts = with_shuffled_bytes(spark, docs.repartition("doc_id").collect)
+    with configured(spark, {BROADCAST_ROWS.key: broadcast_rows, "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found, shuffled = with_shuffled_bytes(spark, lambda: rows_of(find_duplicates(docs).select("doc_id", "keep_id")))
+    assert found == list(enumerate([*range(600), *range(40), *[640] * 2000]))
+    assert shuffled < all_texts / 3
+
+
+@pytest.mark.parametrize("broadcast_rows", ["1000000", "-1"])
+@pytest.mark.parametrize("copies", [0, 1, 2])
+def test_odd_texts_and_repeated_rows_equal_the_sql(spark, tmp_path, copies, broadcast_rows):
+    folder = data_folder(tmp_path, list(enumerate(ODD_TEXTS)) * copies)
+    with configured(spark, {BROADCAST_ROWS.key: broadcast_rows}):
+        found = queries.exact_duplicate_groups(spark, folder).toArrow()
+    assert_same_table(found, run_sql(queries_sql.EXACT_DUPLICATE_GROUPS, folder))
+
+
+@pytest.mark.parametrize("limit", [1, 7, 100])
+def test_every_hit_is_verified_however_little_may_be_broadcast(spark, monkeypatch, limit):
+    verify, broadcast = Mock(wraps=exact_dedup._verify), Mock(wraps=F.broadcast)
+    monkeypatch.setattr(exact_dedup, "_verify", verify)
+    monkeypatch.setattr(F, "broadcast", broadcast)
+    hits = [(None, None), (-1, ""), *((n, f"text{' ' * (n % 2 + 1)}{n // 2}") for n in range(400))]
+    with configured(spark, {BROADCAST_ROWS.key: str(limit)}):
+        find_duplicates(documents(spark, [*hits, (400, "once")]))
+    assert set(hits) <= set(rows_of(verify.call_args.args[0].select("doc_id", "text")))
+    assert max(call.args[0].count() for call in broadcast.call_args_list) <= limit
+
+
+def test_every_document_stays_if_no_text_repeats(spark):
+    found = find_duplicates(documents(spark, [(None, "a"), (1, None), (1, "b")]))
+    assert rows_of(found.drop("text_sha256")) == [(None, None, 1, True), (1, 1, 1, True), (1, 1, 1, True)]
+
+
 def test_the_query_equals_its_sql(spark, corpus):
     expected = run_sql(queries_sql.EXACT_DUPLICATE_GROUPS, corpus)
     assert_same_table(queries.exact_duplicate_groups(spark, corpus).toArrow(), expected)
